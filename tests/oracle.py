@@ -32,7 +32,7 @@ def _norm(v):
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
     if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
+        v = v.asDict()
     if isinstance(v, dict):
         return tuple((k, _norm(x)) for k, x in sorted(v.items()))
     if isinstance(v, (list, tuple)):
