@@ -27,3 +27,14 @@ def decode_object(text: Column, schema: StructType) -> Column:
 def is_object(decoded: Column) -> Column:
     """True when the decoded payload was a well-formed JSON object."""
     return decoded.isNotNull() & decoded.getField(CORRUPT).isNull()
+
+
+def text_fields(text: Column, names: list[str]) -> Column:
+    """Decode a JSON object reading every named field as text.
+
+    Declaring the fields as strings means no field value can fail the
+    parse: numbers keep their JSON spelling, nested values their JSON text,
+    JSON null stays null.  Only payloads that are not JSON objects end up
+    in ``_corrupt_record``.  Field names match exactly, case included.
+    """
+    return decode_object(text, StructType([StructField(n, StringType()) for n in names]))
