@@ -161,3 +161,32 @@ j AS (SELECT *, valid AND json_type(CASE WHEN valid THEN v END) = 'OBJECT' AS ok
 SELECT partition, "offset", k AS key, """ + ", ".join(
     f"CASE WHEN ok THEN try_cast(trim(jv ->> '{c}') AS FLOAT) END AS {c}" for c in MESSAGE_FIELDS
 ) + ", CASE WHEN NOT ok THEN v END AS corrupt FROM j"
+
+
+def heart_stream_scoring(spark: SparkSession, root: str) -> DataFrame:
+    """Score cardiology messages as they arrive with the saved SVM.
+
+    The topic is read as a stream from its earliest message; the model is
+    loaded once; messages that are not JSON objects or lack a feature go to
+    a quarantine folder; predictions are appended to a sink folder, and the
+    stream's checkpoint lets it resume without loss or repeats.
+    """
+    from tidewater.sources.topics import topic_subscribe
+    from tidewater.streaming.topics import split_stream
+
+    model = heart_model(spark, root)
+    decoded = decode_cardiology(topic_subscribe(spark, root, "topic_messages", [TOPIC]))
+    good = F.col("corrupt").isNull()
+    for c in FEATURES:
+        good = good & F.col(c).isNotNull()
+    folder = run_folder(spark, "heart_stream_scoring")
+    split_stream(
+        decoded, good,
+        good_cols=["partition", "offset", F.col("key_text").alias("key"),
+                   F.col("prediction").cast("double").alias("prediction")],
+        bad_cols=["partition", "offset", F.col("key_text").alias("key"),
+                  F.col("value").cast("string").alias("value")],
+        sink=f"{folder}/predictions", quarantine=f"{folder}/quarantine",
+        checkpoint=f"{folder}/checkpoint", transform=model.transform,
+    )
+    return spark.read.parquet(f"{folder}/predictions").drop("batch_id")

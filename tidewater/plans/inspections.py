@@ -257,3 +257,25 @@ SELECT coalesce(w.doc_id, c.doc_id) AS doc_id, w.seq,
        CASE WHEN w.doc_id IS NULL THEN c.inspection_date ELSE w.inspection_date END AS inspection_date
 FROM inspections c FULL OUTER JOIN w ON c.doc_id = w.doc_id
 """
+
+
+def inspection_change_stream_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Apply the change feed as a stream, batch by batch, and read the current documents.
+
+    Each micro-batch keeps its highest change per id in the table's change
+    log; reading merges the log with the starting documents by highest
+    ``seq``, so the result is the same for any batch split or replay.
+    """
+    from tidewater.sources.tables import stream_table
+    from tidewater.streaming.documents import merge_change_stream, read_merged
+
+    folder = run_folder(spark, "inspection_change_stream")
+    changes = stream_table(spark, root, "inspection_changes").select("doc_id", "seq", *DOC_FIELDS)
+    merge_change_stream(changes, "doc_id", "seq", f"{folder}/changes", f"{folder}/checkpoint")
+    base = _inspections(spark, root).select("doc_id", *DOC_FIELDS)
+    return read_merged(spark, base, f"{folder}/changes", "doc_id", "seq")
+
+
+INSPECTION_CHANGE_STREAM_MERGE_SQL = (
+    "SELECT * EXCLUDE (result) FROM (" + INSPECTION_UPSERT_SQL + ")"
+)

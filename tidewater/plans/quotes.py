@@ -61,3 +61,80 @@ SELECT CASE WHEN message IS NULL THEN 'unknown' WHEN coalesce(score, 0) > 0 THEN
        count(*) AS count
 FROM s GROUP BY 1
 """
+
+
+RESPONSE_FIELDS = ["url", "status", "fetched_at"]
+
+
+def _enriched_stream(spark: SparkSession, root: str) -> DataFrame:
+    from tidewater.sources.tables import stream_table
+    from tidewater.streaming.quotes import with_fetch_metadata
+
+    stream = with_fetch_metadata(stream_table(spark, root, "quote_responses"), RESPONSE_FIELDS)
+    return sentiment_enrich(decode_message_body(stream), "message")
+
+
+def quote_sentiment_flow(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest responses continuously, add sentiment, store JSON lines, serve the labelled view.
+
+    The stream keeps each response's fetch details in the nested ``fetch``
+    field and appends enriched events to a JSON-lines store with exactly-once
+    file commits; the view is read from the store.
+    """
+    from tidewater.functions.sentiment import polarity_emoji
+    from tidewater.streaming.quotes import jsonl_store_append, jsonl_store_read
+
+    folder = run_folder(spark, "quote_sentiment")
+    events = _enriched_stream(spark, root).select("response_id", "fetch", "message", "sentiment")
+    jsonl_store_append(events, f"{folder}/store", f"{folder}/checkpoint")
+    stored = jsonl_store_read(spark, f"{folder}/store", events.schema)
+    return stored.select(
+        "response_id", F.col("message").alias("quote"), F.col("sentiment.score").alias("score"),
+        F.col("sentiment.polarity").alias("polarity"),
+        polarity_emoji(F.col("sentiment.polarity")).alias("sentiment"),
+    )
+
+
+def quote_push_delivery(spark: SparkSession, root: str) -> DataFrame:
+    """Push every enriched response as one JSON body to a receiver, at least once.
+
+    Bodies are sent from the executors in batches with retries; the
+    receiver here stores each request as a file in a shared folder, and the
+    result is the distinct received bodies, decoded.
+    """
+    from tidewater.streaming.quotes import FolderReceiver, decoded_bodies, json_push_stream
+
+    folder = run_folder(spark, "quote_push")
+    events = _enriched_stream(spark, root).select(
+        "response_id", "message", F.col("sentiment.polarity").alias("polarity")
+    )
+    receiver = FolderReceiver(f"{folder}/received")
+    json_push_stream(events, ["response_id", "message", "polarity"], receiver, f"{folder}/checkpoint")
+    return decoded_bodies(spark, f"{folder}/received", events.schema)
+
+
+QUOTE_SENTIMENT_FLOW_SQL = _DECODED_SQL + f""",
+s AS (
+  SELECT response_id, message,
+         list_sum(list_transform(regexp_extract_all(lower(message), '[\\p{{L}}\\p{{N}}]+'),
+                                 lambda t: coalesce(MAP {{{_WEIGHTS}}}[t], 0))) AS raw_score
+  FROM d
+),
+t AS (
+  SELECT response_id, message AS quote,
+         CASE WHEN message IS NOT NULL THEN CAST(coalesce(raw_score, 0) AS INTEGER) END AS score
+  FROM s
+),
+p AS (
+  SELECT *, CASE WHEN score > 0 THEN 'positive' WHEN score < 0 THEN 'negative'
+                 WHEN score = 0 THEN 'neutral' END AS polarity FROM t
+)
+SELECT response_id, quote, score, polarity,
+       CASE polarity WHEN 'negative' THEN '😡' WHEN 'neutral' THEN '🤨' WHEN 'positive' THEN '🥰'
+                     ELSE '⚠️' END AS sentiment
+FROM p
+"""
+
+QUOTE_PUSH_DELIVERY_SQL = (
+    "SELECT response_id, quote AS message, polarity FROM (" + QUOTE_SENTIMENT_FLOW_SQL + ")"
+)

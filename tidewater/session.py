@@ -67,3 +67,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(jpath)
+
+
+def has_subfolders(spark: SparkSession, path: str, pattern: str = "*") -> bool:
+    """True when ``path`` holds at least one entry matching ``pattern``."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(f"{path}/{pattern}")
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(jpath)
+    return found is not None and len(found) > 0
