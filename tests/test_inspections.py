@@ -84,3 +84,14 @@ def test_doc_insert_laws(spark, sf001):
     assert out.filter(F.col("_id").isNull()).count() == 0
     assert out.drop("_id").exceptAll(src.unionAll(src)).count() == 0
     assert src.unionAll(src).exceptAll(out.drop("_id")).count() == 0
+
+
+def test_risk_classifier_beats_majority(spark, sf001):
+    from tidewater.operators.ml import majority_share
+    out = insp.inspection_risk_classifier(spark, sf001)
+    acc = out.selectExpr("avg(CAST(risk_category = prediction AS DOUBLE))").first()[0]
+    assert acc >= majority_share(out, "risk_category") + 0.05
+    held = {r["doc_id"] for r in out.collect()}
+    from tidewater.functions.split import is_training
+    train_ids = {r["doc_id"] for r in insp._inspections(spark, sf001).filter(is_training("doc_id")).collect()}
+    assert not held & train_ids

@@ -279,3 +279,37 @@ def inspection_change_stream_merge(spark: SparkSession, root: str) -> DataFrame:
 INSPECTION_CHANGE_STREAM_MERGE_SQL = (
     "SELECT * EXCLUDE (result) FROM (" + INSPECTION_UPSERT_SQL + ")"
 )
+
+
+def inspection_model_folder(spark: SparkSession, root: str) -> str:
+    from tidewater.session import stable_folder
+
+    return stable_folder(spark, "models/inspection_risk", root)
+
+
+def inspection_risk_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Train a risk-category classifier on violation descriptions and score held-out documents.
+
+    Words (lower-cased, split on white space) -> hashed term counts ->
+    multinomial logistic regression, fitted on the training split only and
+    saved; the result lists each held-out document's true and predicted
+    category.
+    """
+    from tidewater.operators.ml import (
+        index_to_label,
+        model_load,
+        model_save,
+        pipeline_fit,
+        text_recipe,
+        train_test_split,
+    )
+
+    labelled = _inspections(spark, root).filter(F.col("risk_category").isNotNull()).select(
+        "doc_id", "violation_description", "risk_category"
+    )
+    train, test = train_test_split(labelled, "doc_id")
+    model = pipeline_fit(train, text_recipe("violation_description", "risk_category"))
+    path = inspection_model_folder(spark, root)
+    model_save(model, path)
+    scored = index_to_label(model_load(path), model_load(path).transform(test))
+    return scored.select("doc_id", "risk_category", F.col("predicted_label").alias("prediction"))
