@@ -38,3 +38,15 @@ def text_fields(text: Column, names: list[str]) -> Column:
     in ``_corrupt_record``.  Field names match exactly, case included.
     """
     return decode_object(text, StructType([StructField(n, StringType()) for n in names]))
+
+
+def json_decode(df, col: str, schema: StructType, keep: list[str] = ()):
+    """Message bytes or text -> the schema's fields as top-level columns.
+
+    Extra JSON fields are ignored; a payload that is not a JSON object
+    leaves every field null and is kept in ``_corrupt_record``.
+    """
+    from pyspark.sql import functions as F
+
+    decoded = decode_object(F.col(col).cast("string"), schema)
+    return df.select(*keep, decoded.alias("_j")).select(*keep, "_j.*")

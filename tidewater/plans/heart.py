@@ -172,7 +172,7 @@ def heart_stream_scoring(spark: SparkSession, root: str) -> DataFrame:
     stream's checkpoint lets it resume without loss or repeats.
     """
     from tidewater.sources.topics import topic_subscribe
-    from tidewater.streaming.topics import split_stream
+    from tidewater.streaming.topics import stream_score
 
     model = heart_model(spark, root)
     decoded = decode_cardiology(topic_subscribe(spark, root, "topic_messages", [TOPIC]))
@@ -180,13 +180,12 @@ def heart_stream_scoring(spark: SparkSession, root: str) -> DataFrame:
     for c in FEATURES:
         good = good & F.col(c).isNotNull()
     folder = run_folder(spark, "heart_stream_scoring")
-    split_stream(
-        decoded, good,
-        good_cols=["partition", "offset", F.col("key_text").alias("key"),
-                   F.col("prediction").cast("double").alias("prediction")],
+    stream_score(
+        decoded, good, model,
+        keep=["partition", "offset", F.col("key_text").alias("key")],
+        sink=f"{folder}/predictions", quarantine=f"{folder}/quarantine",
+        checkpoint=f"{folder}/checkpoint",
         bad_cols=["partition", "offset", F.col("key_text").alias("key"),
                   F.col("value").cast("string").alias("value")],
-        sink=f"{folder}/predictions", quarantine=f"{folder}/quarantine",
-        checkpoint=f"{folder}/checkpoint", transform=model.transform,
     )
     return spark.read.parquet(f"{folder}/predictions").drop("batch_id")
