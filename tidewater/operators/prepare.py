@@ -59,19 +59,22 @@ def event_retention(
     by: str,
     ts: str,
     id_col: str,
-    size: Column,
+    size: str,
     now: str,
     max_age: str | None = None,
     max_bytes: int | None = None,
     chunk_seconds: int = 3600,
-    size_name: str = "size",
+    dedupe: bool = True,
 ) -> DataFrame:
     """Trim an event table by age, by total size per ``by`` key, or both.
 
-    Age: keep rows with ``ts >= now - max_age``.  Size: per key, order rows
+    Age: keep rows with ``ts >= now - max_age``; the predicate is applied
+    first so it reaches the scan.  Exact copies of a row then count once
+    when ``dedupe`` is set (a hash aggregate over the projected columns, so
+    callers should project only what they need first).  Size: per key, order rows
     newest first (ties by ``id_col`` descending) and keep a row while the
-    running total of ``size`` up to and including it is at most
-    ``max_bytes``.  The row size is kept as column ``size_name``.
+    running total of the ``size`` column up to and including it is at most
+    ``max_bytes``.
 
     A running total per key is a window over all of the key's rows, so one
     busy key would land in a single task.  Instead the rows of a key are cut
@@ -80,14 +83,16 @@ def event_retention(
     start beyond the budget are dropped before touching the rows, and the
     running total is finished inside (key, chunk) windows.
     """
-    out = df.withColumn(size_name, size.cast("bigint"))
+    out = df
     if max_age is not None:
         out = out.filter(F.col(ts) >= F.lit(now).cast("timestamp") - F.expr(f"INTERVAL {max_age}"))
+    if dedupe:
+        out = out.distinct()
     if max_bytes is None:
         return out
     chunk = F.floor(F.unix_seconds(F.col(ts)) / F.lit(chunk_seconds))
     out = out.withColumn("_chunk", chunk)
-    totals = out.groupBy(by, "_chunk").agg(F.sum(size_name).alias("_chunk_size"))
+    totals = out.groupBy(by, "_chunk").agg(F.sum(size).alias("_chunk_size"))
     newest_first = Window.partitionBy(by).orderBy(F.desc("_chunk")).rowsBetween(
         Window.unboundedPreceding, -1
     )
@@ -98,6 +103,6 @@ def event_retention(
         Window.unboundedPreceding, Window.currentRow
     )
     kept = out.join(offsets, [by, "_chunk"], "inner").withColumn(
-        "_running", F.col("_offset") + F.sum(size_name).over(within)
+        "_running", F.col("_offset") + F.sum(size).over(within)
     )
     return kept.filter(F.col("_running") <= F.lit(max_bytes)).drop("_chunk", "_offset", "_running")

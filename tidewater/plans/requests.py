@@ -53,13 +53,13 @@ def request_retention(spark: SparkSession, root: str) -> DataFrame:
     """Requests kept by the age limit and the per-client byte budget, newest first.
 
     Exact copies of a request share its ``request_id`` and are counted once.
+    The message size is computed before deduplication, so only four narrow
+    columns are shuffled.
     """
-    unique = _requests(spark, root).select("request_id", "ip", "ts", "params").dropDuplicates(
-        ["request_id"]
-    )
-    size = F.coalesce(F.octet_length(_message()), F.lit(0))
+    size = F.coalesce(F.octet_length(_message()), F.lit(0)).cast("bigint")
+    rows = _requests(spark, root).select("request_id", "ip", "ts", size.alias("size"))
     kept = event_retention(
-        unique, "ip", "ts", "request_id", size, RETENTION_NOW,
+        rows, "ip", "ts", "request_id", "size", RETENTION_NOW,
         max_age=RETENTION_MAX_AGE, max_bytes=RETENTION_MAX_BYTES,
     )
     return kept.select("request_id", "ip", "ts", "size")
