@@ -99,13 +99,14 @@ def shop_orders_in_viewport(spark: SparkSession, root: str) -> DataFrame:
 def shop_dashboard(spark: SparkSession, root: str) -> DataFrame:
     """Refresh the whole dashboard for the time range in one result.
 
-    The range-limited orders are read once and persisted; the four panels
-    (histogram, category share, country averages, map clusters) are computed
-    from that copy and returned as one long table with a ``panel`` column.
+    The time range is applied first, as a filter pushed into each panel's
+    Parquet scan (row groups outside the range are skipped); the four panels
+    (histogram over the range, category share, country averages, map
+    clusters) are returned as one long table with a ``panel`` column.
     """
     ranged = time_range_filter(_shop(spark, root), "order_date", RANGE_START, RANGE_END).select(
         "order_date", "category", "taxful_total_price", "geoip"
-    ).persist()
+    )
     hist = date_histogram(ranged, "order_date", start=F.lit(RANGE_START).cast("timestamp"),
                           end=F.lit(RANGE_END).cast("timestamp"))
     share = terms_share(ranged, "category", size=5)
