@@ -10,6 +10,10 @@ training rows only.
 
 from __future__ import annotations
 
+import time
+import uuid
+
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
     LinearSVC,
@@ -109,18 +113,42 @@ def index_to_label(model: PipelineModel, scored: DataFrame, out: str = "predicte
 
 
 def pipeline_fit(train: DataFrame, recipe: Pipeline) -> PipelineModel:
-    """Fit every stage, in order, on the training rows only."""
-    return recipe.fit(train)
+    """Fit every stage, in order, on the training rows only.
+
+    Iterative optimizers pass over the training rows once per iteration, so
+    the rows are persisted (memory, spilling to disk) for the fit instead of
+    being re-read and re-cleaned every time.
+    """
+    cached = train.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return recipe.fit(cached)
+    finally:
+        cached.unpersist()
+
 
+def model_save(model: PipelineModel, folder: str) -> str:
+    """Save a fitted pipeline as a new version under ``folder``; returns its path.
 
-def model_save(model: PipelineModel, path: str) -> None:
-    model.write().overwrite().save(path)
+    Versions are never overwritten: each save writes a new subfolder whose
+    name sorts after the earlier ones.
+    """
+    path = f"{folder}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    model.write().save(path)
+    return path
 
 
 def model_load(path: str) -> PipelineModel:
+    """Load one saved pipeline version."""
     return PipelineModel.load(path)
 
 
+def latest_model_path(spark, folder: str) -> str | None:
+    """Path of the newest saved version under ``folder``, or None."""
+    from tidewater.session import latest_subfolder
+
+    return latest_subfolder(spark, folder, "metadata")
+
+
 def accuracy(predictions: DataFrame, label: str, prediction: str = "prediction") -> float:
     """Share of rows whose prediction equals the label (one global aggregate)."""
     hit = (F.col(prediction).cast("double") == F.col(label).cast("double")).cast("double")

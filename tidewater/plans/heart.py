@@ -15,6 +15,7 @@ from tidewater.functions.numbers import lenient_number
 from tidewater.operators.ml import (
     accuracy,
     as_array,
+    latest_model_path,
     majority_share,
     model_load,
     model_save,
@@ -24,7 +25,7 @@ from tidewater.operators.ml import (
     train_test_split,
     vector_assemble,
 )
-from tidewater.session import path_exists, run_folder, stable_folder
+from tidewater.session import run_folder, stable_folder
 from tidewater.sources.tables import read_table
 from tidewater.sources.topics import envelope, read_published, topic_publish, topic_read
 
@@ -55,14 +56,14 @@ def heart_model_folder(spark: SparkSession, root: str) -> str:
 
 
 def train_heart_svm(raw: DataFrame, model_path: str) -> DataFrame:
-    """Fit assemble -> standardise -> linear SVM on the training rows, save it,
-    and return the held-out rows with ``reading_id, label, prediction``.
+    """Fit assemble -> standardise -> linear SVM on the training rows, save it
+    as a new version under ``model_path``, and return the held-out rows with
+    ``reading_id, label, prediction``.
     """
     typed = complete(typed_readings(raw), FEATURES + [LABEL])
     train, test = train_test_split(typed, "reading_id")
     model = pipeline_fit(train, svc_recipe(FEATURES, LABEL, max_iter=100, reg=0.1))
-    model_save(model, model_path)
-    return _scored(model_load(model_path), test)
+    return _scored(model_load(model_save(model, model_path)), test)
 
 
 def _scored(model, typed: DataFrame) -> DataFrame:
@@ -72,11 +73,11 @@ def _scored(model, typed: DataFrame) -> DataFrame:
 
 
 def heart_model(spark: SparkSession, root: str):
-    """The saved heart model for ``root``, trained first if it does not exist yet."""
-    path = heart_model_folder(spark, root)
-    if not path_exists(spark, f"{path}/metadata"):
-        train_heart_svm(read_table(spark, root, "heart_readings"), path)
-    return model_load(path)
+    """The newest saved heart model for ``root``, trained first if none exists yet."""
+    folder = heart_model_folder(spark, root)
+    if latest_model_path(spark, folder) is None:
+        train_heart_svm(read_table(spark, root, "heart_readings"), folder)
+    return model_load(latest_model_path(spark, folder))
 
 
 def heart_typed_rows(spark: SparkSession, root: str) -> DataFrame:

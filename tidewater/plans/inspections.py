@@ -309,7 +309,6 @@ def inspection_risk_classifier(spark: SparkSession, root: str) -> DataFrame:
     )
     train, test = train_test_split(labelled, "doc_id")
     model = pipeline_fit(train, text_recipe("violation_description", "risk_category"))
-    path = inspection_model_folder(spark, root)
-    model_save(model, path)
-    scored = index_to_label(model_load(path), model_load(path).transform(test))
+    saved = model_load(model_save(model, inspection_model_folder(spark, root)))
+    scored = index_to_label(saved, saved.transform(test))
     return scored.select("doc_id", "risk_category", F.col("predicted_label").alias("prediction"))

@@ -9,6 +9,7 @@ from tidewater.functions.split import is_training
 from tidewater.operators.ml import (
     accuracy,
     as_array,
+    latest_model_path,
     majority_share,
     mlp_recipe,
     model_load,
@@ -19,7 +20,7 @@ from tidewater.operators.ml import (
     vector_assemble,
 )
 from tidewater.operators.prepare import clean_missing, select_cast
-from tidewater.session import path_exists, stable_folder
+from tidewater.session import stable_folder
 from tidewater.sources.tables import read_table
 
 NUMBERS = ["Survived", "Pclass", "Age", "Fare"]
@@ -84,18 +85,17 @@ def passenger_survival_training(spark: SparkSession, root: str) -> DataFrame:
     clean = passenger_clean_rows(spark, root)
     train, test = train_test_split(clean, "passenger_id")
     model = pipeline_fit(train, mlp_recipe(FEATURES, CATEGORIES, "Survived", LAYERS))
-    path = passenger_model_folder(spark, root)
-    model_save(model, path)
+    path = model_save(model, passenger_model_folder(spark, root))
     return _scored(model_load(path), test)
 
 
 def passenger_model_reload(spark: SparkSession, root: str) -> DataFrame:
-    """Score the held-out passengers with the saved model (trained first if absent)."""
-    path = passenger_model_folder(spark, root)
-    if not path_exists(spark, f"{path}/metadata"):
+    """Score the held-out passengers with the newest saved model (trained first if none)."""
+    folder = passenger_model_folder(spark, root)
+    if latest_model_path(spark, folder) is None:
         passenger_survival_training(spark, root)
     _, test = train_test_split(passenger_clean_rows(spark, root), "passenger_id")
-    return _scored(model_load(path), test)
+    return _scored(model_load(latest_model_path(spark, folder)), test)
 
 
 def passenger_holdout_accuracy(spark: SparkSession, root: str) -> tuple[float, float]:

@@ -76,3 +76,23 @@ def has_subfolders(spark: SparkSession, path: str, pattern: str = "*") -> bool:
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     found = fs.globStatus(jpath)
     return found is not None and len(found) > 0
+
+
+def rename(spark: SparkSession, src: str, dst: str) -> bool:
+    """Atomically move a folder this job wrote into its final place."""
+    jvm = spark.sparkContext._jvm
+    s_path = jvm.org.apache.hadoop.fs.Path(src)
+    fs = s_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    d_path = jvm.org.apache.hadoop.fs.Path(dst)
+    fs.mkdirs(d_path.getParent())
+    return fs.rename(s_path, d_path)
+
+
+def latest_subfolder(spark: SparkSession, path: str, marker: str) -> str | None:
+    """The last (by name) subfolder of ``path`` that holds ``marker``, if any."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(f"{path}/*/{marker}")
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(jpath) or []
+    names = sorted(str(s.getPath().getParent().toString()) for s in found)
+    return names[-1] if names else None

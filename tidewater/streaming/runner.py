@@ -9,9 +9,13 @@ how a scheduled job or a test drives a stream.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tidewater.session import path_exists, rename
+
 
 def run_available(writer: DataStreamWriter, checkpoint: str, path: str | None = None) -> StreamingQuery:
     """Start ``writer`` on all available input with its checkpoint and wait for it."""
@@ -24,9 +28,18 @@ def run_available(writer: DataStreamWriter, checkpoint: str, path: str | None =
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet") -> None:
-    """Write one micro-batch's rows to ``root/batch_id=<id>``, replacing an earlier attempt.
+    """Commit one micro-batch's rows as ``root/batch_id=<id>``, exactly once.
 
-    A replayed batch overwrites only its own folder, so retries neither
-    duplicate nor lose rows, and readers see the batch id as a column.
+    The rows are written to a hidden pending folder and then renamed into
+    place.  A replayed batch (same id, same input after a restart) finds its
+    folder already committed and writes nothing, so retries neither
+    duplicate nor lose rows and nothing written earlier is ever deleted.
+    Readers see the batch id as a column and skip the hidden folder.
     """
-    df.write.mode("overwrite").format(fmt).save(f"{root}/batch_id={batch_id}")
+    spark = df.sparkSession
+    final = f"{root}/batch_id={batch_id}"
+    if path_exists(spark, final):
+        return
+    pending = f"{root}/_pending/batch_id={batch_id}-{uuid.uuid4().hex}"
+    df.write.format(fmt).save(pending)
+    rename(spark, pending, final)
