@@ -119,3 +119,26 @@ def test_push_is_at_least_once_with_a_flaky_receiver(spark, scratch):
     json_push(df.coalesce(1), ["response_id", "message", "polarity"], Flaky(folder), backoff=0.01)
     got = sorted(tuple(r) for r in decoded_bodies(spark, folder, df.schema).collect())
     assert got == [(1, "hi", None), (2, None, "neutral")]
+
+
+def test_each_group_reads_whole_topic_and_resumes(spark, scratch):
+    from tidewater.streaming.runner import stream_resume, write_batch
+
+    landing, apps = os.path.join(scratch, "topic"), os.path.join(scratch, "apps")
+
+    def publish(i, n):
+        # Made-up order messages.
+        rows = [("orders", i * 100 + j, json.dumps({"order": i * 100 + j})) for j in range(n)]
+        spark.createDataFrame(rows, "topic string, offset bigint, v string").select(
+            "topic", "offset", F.col("v").cast("binary").alias("value")).write.parquet(f"{landing}/m{i}")
+
+    def consume(group):
+        stream = spark.readStream.schema("topic string, offset bigint, value binary").parquet(landing + "/*")
+        stream_resume(stream, lambda b, i: write_batch(b.select("offset"), f"{apps}/{group}/out", i), apps, group)
+        return sorted(r["offset"] for r in spark.read.parquet(f"{apps}/{group}/out").collect())
+
+    publish(0, 3)
+    assert consume("a") == [0, 1, 2]
+    publish(1, 2)
+    assert consume("a") == [0, 1, 2, 100, 101]
+    assert consume("b") == [0, 1, 2, 100, 101]

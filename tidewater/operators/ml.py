@@ -165,3 +165,31 @@ def majority_share(df: DataFrame, label: str) -> float:
 def as_array(vector: Column | str) -> Column:
     """An MLlib vector as ``array<double>`` for plain result tables."""
     return vector_to_array(F.col(vector) if isinstance(vector, str) else vector, "float64")
+
+
+def _fit_and_score(train: DataFrame, test: DataFrame, recipe: Pipeline) -> DataFrame:
+    return pipeline_fit(train, recipe).transform(test)
+
+
+def mlp_classify(
+    train: DataFrame, test: DataFrame, features: list[str], categories: dict[str, str],
+    label: str, layers: list[int],
+) -> DataFrame:
+    """Fit :func:`mlp_recipe` on ``train`` and add predictions to ``test``."""
+    return _fit_and_score(train, test, mlp_recipe(features, categories, label, layers))
+
+
+def svc_classify(train: DataFrame, test: DataFrame, features: list[str], label: str) -> DataFrame:
+    """Fit :func:`svc_recipe` on ``train`` and add predictions to ``test``."""
+    return _fit_and_score(train, test, svc_recipe(features, label))
+
+
+def text_classify(train: DataFrame, test: DataFrame, text: str, label: str) -> DataFrame:
+    """Fit :func:`text_recipe` on ``train``; ``test`` gains the predicted category text."""
+    model = pipeline_fit(train, text_recipe(text, label))
+    return index_to_label(model, model.transform(test))
+
+
+def model_save_load(model: PipelineModel, folder: str) -> PipelineModel:
+    """Save ``model`` as a new version under ``folder`` and load that version back."""
+    return model_load(model_save(model, folder))

@@ -213,3 +213,8 @@ def search_top_hits(hits: DataFrame, size: int = 10) -> DataFrame:
     return top.select(
         rank.cast("int").alias("rank"), "_id", "_score", total.alias("total"), best.alias("max_score")
     )
+
+
+def search_bool_must(docs: DataFrame, id_col: str, clauses: list[Clause]) -> DataFrame:
+    """Documents matching every clause, scored by the sum of boosted clause scores."""
+    return search_bool(docs, id_col, must=clauses)

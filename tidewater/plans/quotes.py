@@ -82,12 +82,14 @@ def quote_sentiment_flow(spark: SparkSession, root: str) -> DataFrame:
     file commits; the view is read from the store.
     """
     from tidewater.functions.sentiment import polarity_emoji
-    from tidewater.streaming.quotes import jsonl_store_append, jsonl_store_read
+    from tidewater.sources.tables import stream_table
+    from tidewater.streaming.quotes import jsonl_store_read, stream_sentiment_pipeline
 
     folder = run_folder(spark, "quote_sentiment")
-    events = _enriched_stream(spark, root).select("response_id", "fetch", "message", "sentiment")
-    jsonl_store_append(events, f"{folder}/store", f"{folder}/checkpoint")
-    stored = jsonl_store_read(spark, f"{folder}/store", events.schema)
+    responses = stream_table(spark, root, "quote_responses").select("response_id", "body", *RESPONSE_FIELDS)
+    schema = stream_sentiment_pipeline(responses, "body", RESPONSE_FIELDS, f"{folder}/store",
+                                       f"{folder}/checkpoint")
+    stored = jsonl_store_read(spark, f"{folder}/store", schema)
     return stored.select(
         "response_id", F.col("message").alias("quote"), F.col("sentiment.score").alias("score"),
         F.col("sentiment.polarity").alias("polarity"),

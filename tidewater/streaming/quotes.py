@@ -111,3 +111,28 @@ def decoded_bodies(spark: SparkSession, folder: str, schema: StructType) -> Data
 
 __all__ = ["with_fetch_metadata", "jsonl_store_append", "jsonl_store_read", "FolderReceiver",
            "json_push", "json_push_stream", "decoded_bodies"]
+
+
+def json_push_sink(stream: DataFrame, body: list[str], send, checkpoint: str) -> None:
+    """Deliver each event of a stream as one JSON body via ``send``, at least once."""
+    json_push_stream(stream, body, send, checkpoint)
+
+
+def stream_sentiment_pipeline(
+    responses: DataFrame, body: str, fetch_fields: list[str], store: str, checkpoint: str,
+    lexicon: dict[str, int] | None = None,
+) -> StructType:
+    """Ingest -> decode message -> lexicon sentiment -> JSON-lines store, continuously.
+
+    Returns the stored event schema, for reading the store back with
+    :func:`jsonl_store_read`.
+    """
+    from tidewater.operators.sentiment import decode_message_body, sentiment_enrich
+
+    events = sentiment_enrich(
+        decode_message_body(with_fetch_metadata(responses, fetch_fields), body), "message", lexicon
+    )
+    keyed = [c for c in responses.columns if c.endswith("_id")]
+    events = events.select(*keyed, "fetch", "message", "sentiment")
+    jsonl_store_append(events, store, checkpoint)
+    return events.schema

@@ -43,3 +43,14 @@ def write_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet") -
     pending = f"{root}/_pending/batch_id={batch_id}-{uuid.uuid4().hex}"
     df.write.format(fmt).save(pending)
     rename(spark, pending, final)
+
+
+def stream_resume(stream: DataFrame, per_batch, folder: str, group: str) -> StreamingQuery:
+    """Run a consumer application identified by ``group`` over ``stream``.
+
+    Every group has its own checkpoint under ``folder``, so several
+    applications each read the whole source, and each restarts exactly where
+    its own last committed micro-batch ended.
+    """
+    checkpoint = f"{folder}/group={group}/checkpoint"
+    return run_available(stream.writeStream.foreachBatch(per_batch), checkpoint)
