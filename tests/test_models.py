@@ -10,6 +10,7 @@ CASES = [
     (heart.cardiology_decode, heart.CARDIOLOGY_DECODE_SQL),
     (passengers.passenger_clean_rows, passengers.PASSENGER_CLEAN_ROWS_SQL),
     (passengers.passenger_split, passengers.PASSENGER_SPLIT_SQL),
+    (passengers.passenger_preview, passengers.PASSENGER_PREVIEW_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 

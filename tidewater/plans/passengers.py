@@ -127,3 +127,15 @@ SELECT passenger_id,
             THEN 'train' ELSE 'test' END AS split
 FROM passengers
 """
+
+
+def passenger_preview(spark: SparkSession, root: str) -> DataFrame:
+    """The first five cleaned passengers by id: a quick look at freshly loaded data."""
+    from tidewater.operators.prepare import preview_rows
+
+    return preview_rows(passenger_clean_rows(spark, root), ["passenger_id"], 5)
+
+
+PASSENGER_PREVIEW_SQL = (
+    "SELECT * FROM (" + PASSENGER_CLEAN_ROWS_SQL + ") ORDER BY passenger_id LIMIT 5"
+)
