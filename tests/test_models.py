@@ -11,6 +11,8 @@ CASES = [
     (passengers.passenger_clean_rows, passengers.PASSENGER_CLEAN_ROWS_SQL),
     (passengers.passenger_split, passengers.PASSENGER_SPLIT_SQL),
     (passengers.passenger_preview, passengers.PASSENGER_PREVIEW_SQL),
+    (passengers.passenger_index_features, passengers.PASSENGER_INDEX_FEATURES_SQL),
+    (heart.heart_scaled_features, heart.HEART_SCALED_FEATURES_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 

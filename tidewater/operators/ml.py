@@ -45,12 +45,13 @@ def string_index(cols: dict[str, str]) -> list[StringIndexer]:
     """Index each ``input -> output`` by falling frequency, ties alphabetical.
 
     Values unseen while fitting (and nulls) share one extra index equal to
-    the number of seen values.
+    the number of seen values.  One multi-column indexer counts every
+    column's values in a single pass.
     """
-    return [
-        StringIndexer(inputCol=i, outputCol=o, handleInvalid="keep", stringOrderType="frequencyDesc")
-        for i, o in cols.items()
-    ]
+    return [StringIndexer(
+        inputCols=list(cols), outputCols=list(cols.values()),
+        handleInvalid="keep", stringOrderType="frequencyDesc",
+    )]
 
 
 def vector_assemble(cols: list[str], out: str = "features") -> VectorAssembler:

@@ -60,8 +60,12 @@ def heavy_hitters(
     summaries = df.select(F.col(col).cast("string").alias(col)).mapInPandas(
         _misra_gries(col, k), "item string, count bigint, rows bigint"
     )
-    merged = summaries.filter(F.col("item").isNotNull()).groupBy("item").agg(
-        F.sum("count").alias("approx_count")
+    # One aggregate merges the summaries; the row total rides along under a
+    # null item, so the partitions are summarised once.
+    merged = summaries.groupBy("item").agg(
+        F.sum("count").alias("approx_count"), F.sum("rows").alias("rows")
     )
-    total = summaries.agg(F.sum("rows")).scalar()
-    return merged.filter(F.col("approx_count") >= F.lit(support - error) * total)
+    total = merged.filter(F.col("item").isNull()).select("rows").scalar()
+    return merged.filter(
+        F.col("item").isNotNull() & (F.col("approx_count") >= F.lit(support - error) * total)
+    ).select("item", "approx_count")

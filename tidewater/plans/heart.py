@@ -190,3 +190,12 @@ def heart_stream_scoring(spark: SparkSession, root: str) -> DataFrame:
                   F.col("value").cast("string").alias("value")],
     )
     return spark.read.parquet(f"{folder}/predictions").drop("batch_id")
+
+HEART_SCALED_FEATURES_SQL = (
+    "WITH t AS (" + HEART_TYPED_ROWS_SQL + "), c AS (SELECT * FROM t WHERE "
+    + " AND ".join(f"{c} IS NOT NULL" for c in FEATURES) + "), s AS (SELECT "
+    + ", ".join(f"avg(CAST({c} AS DOUBLE)) AS m_{c}, stddev_samp(CAST({c} AS DOUBLE)) AS s_{c}" for c in FEATURES)
+    + " FROM c) SELECT reading_id, ["
+    + ", ".join(f"CASE WHEN s_{c} = 0 THEN 0.0 ELSE (CAST({c} AS DOUBLE) - m_{c}) / s_{c} END" for c in FEATURES)
+    + "] AS scaled FROM c, s"
+)

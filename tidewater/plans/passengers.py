@@ -139,3 +139,21 @@ def passenger_preview(spark: SparkSession, root: str) -> DataFrame:
 PASSENGER_PREVIEW_SQL = (
     "SELECT * FROM (" + PASSENGER_CLEAN_ROWS_SQL + ") ORDER BY passenger_id LIMIT 5"
 )
+
+_TRAIN = "CAST(('0x' || substr(md5('42:' || CAST(passenger_id AS VARCHAR)), 1, 8)) AS UBIGINT) % 100 < 80"
+
+PASSENGER_INDEX_FEATURES_SQL = f"""
+WITH c AS ({PASSENGER_CLEAN_ROWS_SQL}),
+t AS (SELECT * FROM c WHERE {_TRAIN}),
+gs AS (SELECT Sex, row_number() OVER (ORDER BY count(*) DESC, Sex) - 1 AS idx FROM t GROUP BY Sex),
+ge AS (SELECT Embarked, row_number() OVER (ORDER BY count(*) DESC, Embarked) - 1 AS idx FROM t GROUP BY Embarked),
+ns AS (SELECT count(*) AS n FROM gs),
+ne AS (SELECT count(*) AS n FROM ge),
+x AS (
+  SELECT c.*, CAST(coalesce(gs.idx, ns.n) AS DOUBLE) AS Gender, CAST(coalesce(ge.idx, ne.n) AS DOUBLE) AS Boarded
+  FROM c LEFT JOIN gs USING (Sex) LEFT JOIN ge USING (Embarked), ns, ne
+)
+SELECT passenger_id, Gender, Boarded,
+       [CAST(Pclass AS DOUBLE), CAST(Age AS DOUBLE), CAST(Fare AS DOUBLE), Gender, Boarded] AS features
+FROM x
+"""
