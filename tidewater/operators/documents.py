@@ -50,25 +50,26 @@ def doc_upsert(current: DataFrame, changes: DataFrame, key: str, seq: str) -> Da
     (no field-level merge).  ``result`` is ``created`` for keys new to
     ``current``, ``updated`` for changed keys and ``unchanged`` for keys
     without a change, which keep their document and a null ``seq``.
+
+    The plan never pushes the whole current table through a full outer
+    join: the winning changes (one row per changed key) are matched against
+    the current keys with semi and anti joins, which adaptive execution
+    turns into broadcast joins whenever the changes are small, leaving the
+    large table where it is.
     """
     fields = [c for c in current.columns if c != key]
     winners = latest_by_key(changes.select(key, seq, *fields), key, seq)
-    cur = current.select(key, *fields)
-    changed = F.col(f"w.{seq}").isNotNull()
-    result = (
-        F.when(changed & F.col("c._present").isNull(), F.lit("created"))
-        .when(changed, F.lit("updated"))
-        .otherwise(F.lit("unchanged"))
-    )
-    joined = cur.withColumn("_present", F.lit(True)).alias("c").join(
-        winners.alias("w"), on=key, how="full_outer"
+    changed_keys = winners.select(key)
+    existed = current.select(key).join(changed_keys, key, "left_semi").withColumn("_existed", F.lit(True))
+    unchanged = current.join(changed_keys, key, "left_anti").select(
+        key, F.lit(None).cast("bigint").alias(seq), F.lit("unchanged").alias("result"), *fields
     )
-    return joined.select(
-        key,
-        F.col(f"w.{seq}").alias(seq),
-        result.alias("result"),
-        *[F.when(changed, F.col(f"w.{f}")).otherwise(F.col(f"c.{f}")).alias(f) for f in fields],
+    changed = winners.join(existed, key, "left").select(
+        key, seq,
+        F.when(F.col("_existed"), F.lit("updated")).otherwise(F.lit("created")).alias("result"),
+        *fields,
     )
+    return unchanged.unionByName(changed)
 
 
 def _leaf_types(schema: T.StructType, prefix: str = "") -> list[tuple[str, str]]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -11,7 +11,6 @@ from tidewater.operators.ranking import with_rank
 from tidewater.session import has_subfolders
 from tidewater.streaming.runner import run_available, write_batch
 
-LOWEST_SEQ = -(2 ** 63)
 
 
 def csv_stream_scan(spark: SparkSession, landing: str, header: list[str], max_files_per_trigger: int = 1) -> DataFrame:
@@ -53,10 +52,6 @@ def read_documents(spark: SparkSession, sink: str) -> DataFrame:
     return spark.read.parquet(sink).drop("batch_id")
 
 
-def _seq_order(seq: str) -> Column:
-    return F.coalesce(F.col(seq), F.lit(LOWEST_SEQ).cast("bigint"))
-
-
 def merge_change_stream(changes: DataFrame, key: str, seq: str, deltas: str, checkpoint: str) -> None:
     """Merge each micro-batch of whole-document changes into the table's change log.
 
@@ -72,12 +67,17 @@ def merge_change_stream(changes: DataFrame, key: str, seq: str, deltas: str, che
 
 
 def read_merged(spark: SparkSession, base: DataFrame, deltas: str, key: str, seq: str) -> DataFrame:
-    """The current documents: base rows (no ``seq``) replaced by the latest change per key."""
+    """The current documents: base rows (no ``seq``) replaced by the latest change per key.
+
+    The logged changes are reduced to one winner per key; base rows are
+    kept only for keys without a winner (an anti join, broadcast by
+    adaptive execution when the change log is small), so the base table is
+    never shuffled as a whole.
+    """
     cols = [key, seq] + [c for c in base.columns if c not in (key, seq)]
     start = base.select(key, F.lit(None).cast("bigint").alias(seq), *cols[2:])
-    rows = start
-    if has_subfolders(spark, deltas, "batch_id=*"):
-        rows = rows.unionByName(spark.read.parquet(deltas).select(*cols))
-    ordered = rows.withColumn("_order", _seq_order(seq))
-    best = ordered.groupBy(key).agg(F.max_by(F.struct(*cols[1:]), F.col("_order")).alias("_b"))
-    return best.select(key, *[F.col(f"_b.{c}").alias(c) for c in cols[1:]])
+    if not has_subfolders(spark, deltas, "batch_id=*"):
+        return start
+    winners = latest_by_key(spark.read.parquet(deltas).select(*cols), key, seq)
+    kept = start.join(winners.select(key), key, "left_anti")
+    return kept.unionByName(winners.select(*cols))
