@@ -205,13 +205,14 @@ def search_top_hits(hits: DataFrame, size: int = 10) -> DataFrame:
     The top-k is merged from per-partition top-k lists; the total and the
     best score come from one global aggregate evaluated as a subquery.
     """
-    summary = hits.agg(F.count(F.lit(1)).alias("total"), F.max("_score").alias("max_score"))
-    total = summary.select("total").scalar()
-    best = summary.select("max_score").scalar()
+    summary = hits.agg(
+        F.struct(F.count(F.lit(1)).alias("total"), F.max("_score").alias("max_score"))
+    ).scalar()
     top = hits.orderBy(F.desc("_score"), F.asc("_id")).limit(size)
     rank = F.row_number().over(Window.orderBy(F.desc("_score"), F.asc("_id")))
     return top.select(
-        rank.cast("int").alias("rank"), "_id", "_score", total.alias("total"), best.alias("max_score")
+        rank.cast("int").alias("rank"), "_id", "_score",
+        summary.getField("total").alias("total"), summary.getField("max_score").alias("max_score"),
     )
 
 
