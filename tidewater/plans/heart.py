@@ -130,13 +130,14 @@ def decode_cardiology(messages: DataFrame) -> DataFrame:
     """Measurements of cardiology messages as floats; non-object payloads in ``corrupt``."""
     value = F.col("value").cast("string")
     d = text_fields(value, MESSAGE_FIELDS)
+    ok = is_object(F.col("_d"))
     return messages.select(
         "*", d.alias("_d"),
     ).select(
         *messages.columns,
         F.col("key").cast("string").alias("key_text"),
-        *[F.trim(F.col(f"_d.{c}")).try_cast("float").alias(c) for c in MESSAGE_FIELDS],
-        F.when(~is_object(F.col("_d")), value).alias("corrupt"),
+        *[F.when(ok, F.trim(F.col(f"_d.{c}")).try_cast("float")).alias(c) for c in MESSAGE_FIELDS],
+        F.when(~ok, value).alias("corrupt"),
     )
 
 
