@@ -31,3 +31,27 @@ def test_shop_query_on_odd_rows(spark, query, sql):
 def test_dashboard_has_all_panels(spark, sf001):
     panels = {r["panel"] for r in shop.shop_dashboard(spark, sf001).select("panel").distinct().collect()}
     assert panels == {"order_histogram", "category_share", "country_avg_price", "map_clusters"}
+
+
+def test_dashboard_panels_equal_the_single_panels_on_the_range(spark, sf001):
+    from pyspark.sql import functions as F
+    from tidewater.operators.panels import terms_by_metric, terms_share
+    from tidewater.operators.prepare import time_range_filter
+
+    dash = shop.shop_dashboard(spark, sf001)
+    ranged = time_range_filter(shop._shop(spark, sf001), "order_date", shop.RANGE_START, shop.RANGE_END)
+    share = {(r["term"], r["is_other"]): r["count"] for r in terms_share(ranged, "category", 5).collect()}
+    got = {(r["term"], r["is_other"]): r["count"]
+           for r in dash.filter(F.col("panel") == "category_share").collect()}
+    assert got == share
+    prices = terms_by_metric(ranged.select(F.col("geoip.country_iso_code").alias("c"), "taxful_total_price"),
+                             "c", "taxful_total_price", 10)
+    want = {(r["term"], r["is_other"]): r["orders"] for r in prices.collect()}
+    got = {(r["term"], r["is_other"]): r["count"]
+           for r in dash.filter(F.col("panel") == "country_avg_price").collect()}
+    assert got == want
+    hist = dash.filter(F.col("panel") == "order_histogram").collect()
+    assert sum(r["count"] or 0 for r in hist) == ranged.count()
+    # A 7-day range is too long for hourly buckets (168 > 100), so days are shown,
+    # and the buckets cover the whole range even where it holds no order.
+    assert {r["term"] for r in hist} == {"day"} and len(hist) == 7
