@@ -63,7 +63,7 @@ def event_retention(
     now: str,
     max_age: str | None = None,
     max_bytes: int | None = None,
-    chunk_seconds: int = 3600,
+    chunk_seconds: int = 60,
     dedupe: bool = True,
 ) -> DataFrame:
     """Trim an event table by age, by total size per ``by`` key, or both.
@@ -71,17 +71,20 @@ def event_retention(
     Age: keep rows with ``ts >= now - max_age``; the predicate is applied
     first so it reaches the scan.  Exact copies of a row then count once
     when ``dedupe`` is set (a hash aggregate over the projected columns, so
-    callers should project only what they need first).  Size: per key, order rows
-    newest first (ties by ``id_col`` descending) and keep a row while the
-    running total of the ``size`` column up to and including it is at most
-    ``max_bytes``.
+    callers should project only what they need first).  Size: per key,
+    order rows newest first (ties by ``id_col`` descending) and keep a row
+    while the running total of the ``size`` column up to and including it
+    is at most ``max_bytes``.
 
     A running total per key is a window over all of the key's rows, so one
-    busy key would land in a single task.  Instead the rows of a key are cut
-    into time chunks: a small aggregate gives each chunk's total, a window
-    over those few totals gives each chunk's starting offset, chunks that
-    start beyond the budget are dropped before touching the rows, and the
-    running total is finished inside (key, chunk) windows.
+    busy key would land in a single task.  Instead each key's rows are cut
+    into time chunks of ``chunk_seconds``.  A partial/final aggregate gives
+    every chunk's total and a window over those totals (one row per chunk)
+    gives each chunk's starting offset.  Sizes are never negative, so a
+    chunk that ends within the budget is kept whole, a chunk that starts
+    beyond it is dropped whole, and only the one chunk per key that crosses
+    the budget needs a row-level running total, inside a (key, chunk)
+    window.
     """
     out = df
     if max_age is not None:
@@ -90,19 +93,22 @@ def event_retention(
         out = out.distinct()
     if max_bytes is None:
         return out
-    chunk = F.floor(F.unix_seconds(F.col(ts)) / F.lit(chunk_seconds))
+    budget = F.lit(max_bytes)
+    chunk = F.floor(F.unix_micros(F.col(ts)) / F.lit(chunk_seconds * 1_000_000))
     out = out.withColumn("_chunk", chunk)
     totals = out.groupBy(by, "_chunk").agg(F.sum(size).alias("_chunk_size"))
-    newest_first = Window.partitionBy(by).orderBy(F.desc("_chunk")).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
+    newer = Window.partitionBy(by).orderBy(F.desc("_chunk")).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        by, "_chunk", F.coalesce(F.sum("_chunk_size").over(newest_first), F.lit(0)).alias("_offset")
-    ).filter(F.col("_offset") <= F.lit(max_bytes))
+        by, "_chunk", "_chunk_size",
+        F.coalesce(F.sum("_chunk_size").over(newer), F.lit(0)).alias("_offset"),
+    ).filter(F.col("_offset") <= budget)
+    placed = out.join(offsets, [by, "_chunk"], "inner")
+    whole = placed.filter(F.col("_offset") + F.col("_chunk_size") <= budget)
+    crossing = placed.filter(F.col("_offset") + F.col("_chunk_size") > budget)
     within = Window.partitionBy(by, "_chunk").orderBy(F.desc(ts), F.desc(id_col)).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    kept = out.join(offsets, [by, "_chunk"], "inner").withColumn(
-        "_running", F.col("_offset") + F.sum(size).over(within)
-    )
-    return kept.filter(F.col("_running") <= F.lit(max_bytes)).drop("_chunk", "_offset", "_running")
+    cut = crossing.withColumn("_running", F.col("_offset") + F.sum(size).over(within)).filter(
+        F.col("_running") <= budget
+    ).drop("_running")
+    return whole.unionByName(cut).drop("_chunk", "_offset", "_chunk_size")
