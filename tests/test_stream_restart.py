@@ -142,3 +142,25 @@ def test_each_group_reads_whole_topic_and_resumes(spark, scratch):
     publish(1, 2)
     assert consume("a") == [0, 1, 2, 100, 101]
     assert consume("b") == [0, 1, 2, 100, 101]
+
+
+def test_compaction_keeps_the_current_documents(spark, scratch):
+    from tidewater.streaming.documents import compact_change_log, read_current
+
+    # Made-up documents and three waves of changes.
+    base = spark.createDataFrame([("a", "A0"), ("b", "B0")], "doc_id string, name string")
+    table = os.path.join(scratch, "table")
+    landing, cp = os.path.join(scratch, "landing"), os.path.join(scratch, "cp")
+    waves = [[("a", 4, "A4"), ("c", 1, "C1")], [("a", 2, "A2"), ("b", 7, "B7")], [("c", 9, "C9")]]
+    schema = "doc_id string, seq bigint, name string"
+    seen = []
+    for i, wave in enumerate(waves):
+        spark.createDataFrame(wave, schema).coalesce(1).write.parquet(os.path.join(landing, f"w{i}"))
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing + "/*")
+        merge_change_stream(stream, "doc_id", "seq", f"{table}/changes", cp)
+        seen += wave
+        if i == 1:
+            assert compact_change_log(spark, base, table, "doc_id", "seq") is not None
+        got = sorted(map(tuple, read_current(spark, base, table, "doc_id", "seq").collect()))
+        want = doc_upsert(base, spark.createDataFrame(seen, schema), "doc_id", "seq").drop("result")
+        assert got == sorted(map(tuple, want.select("doc_id", "seq", "name").collect()))

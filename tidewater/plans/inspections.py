@@ -267,13 +267,13 @@ def inspection_change_stream_merge(spark: SparkSession, root: str) -> DataFrame:
     ``seq``, so the result is the same for any batch split or replay.
     """
     from tidewater.sources.tables import stream_table
-    from tidewater.streaming.documents import merge_change_stream, read_merged
+    from tidewater.streaming.documents import merge_change_stream, read_current
 
     folder = run_folder(spark, "inspection_change_stream")
     changes = stream_table(spark, root, "inspection_changes").select("doc_id", "seq", *DOC_FIELDS)
     merge_change_stream(changes, "doc_id", "seq", f"{folder}/changes", f"{folder}/checkpoint")
     base = _inspections(spark, root).select("doc_id", *DOC_FIELDS)
-    return read_merged(spark, base, f"{folder}/changes", "doc_id", "seq")
+    return read_current(spark, base, folder, "doc_id", "seq")
 
 
 INSPECTION_CHANGE_STREAM_MERGE_SQL = (

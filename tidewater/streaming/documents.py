@@ -81,3 +81,72 @@ def read_merged(spark: SparkSession, base: DataFrame, deltas: str, key: str, seq
     winners = latest_by_key(spark.read.parquet(deltas).select(*cols), key, seq)
     kept = start.join(winners.select(key), key, "left_anti")
     return kept.unionByName(winners.select(*cols))
+
+
+def _snapshots(spark: SparkSession, table: str) -> list[int]:
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{table}/snapshots/upto=*/_SUCCESS")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(pattern) or []
+    return sorted(int(str(s.getPath().getParent().getName()).split("=", 1)[1]) for s in found)
+
+
+def _batch_ids(spark: SparkSession, deltas: str) -> list[int]:
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{deltas}/batch_id=*")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(int(str(s.getPath().getName()).split("=", 1)[1]) for s in (fs.globStatus(pattern) or []))
+
+
+def read_current(spark: SparkSession, base: DataFrame, table: str, key: str, seq: str) -> DataFrame:
+    """Current documents of a change-logged table with snapshots.
+
+    ``table/changes`` holds the per-batch change log written by
+    :func:`merge_change_stream`; ``table/snapshots/upto=<id>`` holds merged
+    copies written by :func:`compact_change_log`.  The newest snapshot
+    replaces ``base`` and only the batches after it are merged on read, so
+    the work per read stays bounded by the changes since the last compaction.
+    """
+    deltas = f"{table}/changes"
+    done = _snapshots(spark, table)
+    if done:
+        upto = done[-1]
+        base = spark.read.parquet(f"{table}/snapshots/upto={upto}")
+        cols = [key, seq] + [c for c in base.columns if c not in (key, seq)]
+        later = [b for b in _batch_ids(spark, deltas) if b > upto]
+        if not later:
+            return base.select(*cols)
+        paths = [f"{deltas}/batch_id={b}" for b in later]
+        logged = spark.read.option("basePath", deltas).parquet(*paths).select(*cols)
+        winners = latest_by_key(logged, key, seq)
+        kept = base.select(*cols).join(winners.select(key), key, "left_anti")
+        return kept.unionByName(winners.select(*cols))
+    return read_merged(spark, base, deltas, key, seq)
+
+
+def compact_change_log(spark: SparkSession, base: DataFrame, table: str, key: str, seq: str) -> str | None:
+    """Write the current documents as a new snapshot covering every committed batch.
+
+    The snapshot goes to a new folder named after the last batch it covers;
+    earlier snapshots and the log are left in place (readers simply start
+    from the newest snapshot).  Returns the snapshot folder, or None when
+    nothing new was logged since the last one.
+    """
+    ids = _batch_ids(spark, f"{table}/changes")
+    done = _snapshots(spark, table)
+    if not ids or (done and ids[-1] <= done[-1]):
+        return None
+    upto = ids[-1]
+    paths = [f"{table}/changes/batch_id={b}" for b in ids if b <= upto and (not done or b > done[-1])]
+    current_base = spark.read.parquet(f"{table}/snapshots/upto={done[-1]}") if done else base
+    cols = [key, seq] + [c for c in base.columns if c not in (key, seq)]
+    if not done:
+        current_base = current_base.select(key, F.lit(None).cast("bigint").alias(seq), *cols[2:])
+    logged = spark.read.option("basePath", f"{table}/changes").parquet(*paths).select(*cols)
+    winners = latest_by_key(logged, key, seq)
+    merged = current_base.select(*cols).join(winners.select(key), key, "left_anti").unionByName(
+        winners.select(*cols)
+    )
+    out = f"{table}/snapshots/upto={upto}"
+    merged.write.parquet(out)
+    return out
