@@ -79,3 +79,13 @@ def test_geo_point_orders(spark):
     assert (latlon[0]["lat"], latlon[0]["lon"]) == (40.6, 14.4)
     assert (lonlat[0]["lat"], lonlat[0]["lon"]) == (14.4, 40.6)
     assert latlon[1] is None and latlon[2] is None
+
+
+def test_order_numbers_are_whole_numbers(spark):
+    # Made-up payloads with order numbers written in different ways.
+    msgs = [('{"order": 12.0}',), ('{"order": "7"}',), ('{"order": 12.5}',), ('{"order": "x"}',), ('{"order": 1e3}',)]
+    df = spark.createDataFrame(msgs, "v string").select(
+        F.lit("orders").alias("topic"), F.lit(None).cast("binary").alias("key"),
+        F.col("v").cast("binary").alias("value"))
+    got = [r["order"] for r in decode_order_messages(df).collect()]
+    assert got == [12, 7, None, None, 1000]
