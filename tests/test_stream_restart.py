@@ -164,3 +164,17 @@ def test_compaction_keeps_the_current_documents(spark, scratch):
         got = sorted(map(tuple, read_current(spark, base, table, "doc_id", "seq").collect()))
         want = doc_upsert(base, spark.createDataFrame(seen, schema), "doc_id", "seq").drop("result")
         assert got == sorted(map(tuple, want.select("doc_id", "seq", "name").collect()))
+
+
+def test_relay_can_run_continuously(spark, scratch):
+    landing, sink, cp = (os.path.join(scratch, d) for d in ("landing", "sink", "cp"))
+    _lines(spark, 0, 50).write.parquet(landing)
+    schema = spark.read.parquet(landing).schema
+    query = line_stream_relay(spark, landing, schema, sink, cp, trigger={"processingTime": "1 second"})
+    try:
+        query.processAllAvailable()
+        _lines(spark, 50, 30).write.mode("append").parquet(landing)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert spark.read.parquet(sink).count() == 80

@@ -29,7 +29,8 @@ def csv_stream_scan(spark: SparkSession, landing: str, header: list[str], max_fi
 
 
 def stream_index_sink(
-    stream: DataFrame, to_docs, order_by: str, sink: str, checkpoint: str
+    stream: DataFrame, to_docs, order_by: str, sink: str, checkpoint: str,
+    trigger: dict | None = None,
 ) -> None:
     """Write each micro-batch as documents with ids ``<batch_id>-<idx>``.
 
@@ -45,14 +46,17 @@ def stream_index_sink(
                     sink, batch_id)
         cached.unpersist()
 
-    run_available(stream.writeStream.foreachBatch(per_batch), checkpoint)
+    run_available(stream.writeStream.foreachBatch(per_batch), checkpoint, trigger=trigger)
 
 
 def read_documents(spark: SparkSession, sink: str) -> DataFrame:
     return spark.read.parquet(sink).drop("batch_id")
 
 
-def merge_change_stream(changes: DataFrame, key: str, seq: str, deltas: str, checkpoint: str) -> None:
+def merge_change_stream(
+    changes: DataFrame, key: str, seq: str, deltas: str, checkpoint: str,
+    trigger: dict | None = None,
+) -> None:
     """Merge each micro-batch of whole-document changes into the table's change log.
 
     Per batch only the highest ``seq`` per key survives and is written to
@@ -63,7 +67,7 @@ def merge_change_stream(changes: DataFrame, key: str, seq: str, deltas: str, che
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch(latest_by_key(batch, key, seq), deltas, batch_id)
 
-    run_available(changes.writeStream.foreachBatch(per_batch), checkpoint)
+    run_available(changes.writeStream.foreachBatch(per_batch), checkpoint, trigger=trigger)
 
 
 def read_merged(spark: SparkSession, base: DataFrame, deltas: str, key: str, seq: str) -> DataFrame:

@@ -20,9 +20,12 @@ def with_fetch_metadata(stream: DataFrame, fields: list[str], target: str = "fet
     return stream.withColumn(target, meta)
 
 
-def jsonl_store_append(stream: DataFrame, store: str, checkpoint: str) -> None:
+def jsonl_store_append(
+    stream: DataFrame, store: str, checkpoint: str, trigger: dict | None = None
+) -> None:
     """Append every event as one JSON line to the store folder (exactly once)."""
-    run_available(stream.writeStream.format("json").outputMode("append"), checkpoint, store)
+    writer = stream.writeStream.format("json").outputMode("append")
+    run_available(writer, checkpoint, store, trigger=trigger)
 
 
 def jsonl_store_read(spark: SparkSession, store: str, schema: StructType) -> DataFrame:
@@ -96,12 +99,14 @@ def json_push(df: DataFrame, body: list[str], send, batch_size: int = 500,
     payload.foreachPartition(_deliver(send, batch_size, attempts, backoff))
 
 
-def json_push_stream(stream: DataFrame, body: list[str], send, checkpoint: str) -> None:
+def json_push_stream(
+    stream: DataFrame, body: list[str], send, checkpoint: str, trigger: dict | None = None
+) -> None:
     """:func:`json_push` for every micro-batch of a stream."""
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         json_push(batch, body, send)
 
-    run_available(stream.writeStream.foreachBatch(per_batch), checkpoint)
+    run_available(stream.writeStream.foreachBatch(per_batch), checkpoint, trigger=trigger)
 
 
 def decoded_bodies(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

@@ -17,9 +17,21 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tidewater.session import path_exists, rename
 
 
-def run_available(writer: DataStreamWriter, checkpoint: str, path: str | None = None) -> StreamingQuery:
-    """Start ``writer`` on all available input with its checkpoint and wait for it."""
-    writer = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+def run_available(
+    writer: DataStreamWriter, checkpoint: str, path: str | None = None, trigger: dict | None = None
+) -> StreamingQuery:
+    """Start ``writer`` with its checkpoint.
+
+    By default it processes everything available now (as many micro-batches
+    as the source limits allow) and returns when done.  With ``trigger``
+    (e.g. ``{"processingTime": "10 seconds"}``) the query keeps running and
+    is returned at once, for continuous deployment.
+    """
+    writer = writer.option("checkpointLocation", checkpoint)
+    if trigger:
+        writer = writer.trigger(**trigger)
+        return writer.start(path) if path else writer.start()
+    writer = writer.trigger(availableNow=True)
     query = writer.start(path) if path else writer.start()
     query.awaitTermination()
     if query.exception() is not None:
@@ -45,7 +57,9 @@ def write_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet") -
     rename(spark, pending, final)
 
 
-def stream_resume(stream: DataFrame, per_batch, folder: str, group: str) -> StreamingQuery:
+def stream_resume(
+    stream: DataFrame, per_batch, folder: str, group: str, trigger: dict | None = None
+) -> StreamingQuery:
     """Run a consumer application identified by ``group`` over ``stream``.
 
     Every group has its own checkpoint under ``folder``, so several
@@ -53,4 +67,4 @@ def stream_resume(stream: DataFrame, per_batch, folder: str, group: str) -> Stre
     its own last committed micro-batch ended.
     """
     checkpoint = f"{folder}/group={group}/checkpoint"
-    return run_available(stream.writeStream.foreachBatch(per_batch), checkpoint)
+    return run_available(stream.writeStream.foreachBatch(per_batch), checkpoint, trigger=trigger)
