@@ -26,6 +26,7 @@ def test_matches_sql_on_odd_rows(spark, query, sql):
 
 
 def test_small_lexicon_example(spark):
+    # Made-up quotes.
     df = spark.createDataFrame([("I love it",), ("Awful!",), ("awful love",), (None,)], "message string")
     out = polarity_view(sentiment_enrich(df, "message", {"love": 1, "awful": -1})).collect()
     assert sorted((r["quote"] or "", r["sentiment"]) for r in out) == sorted([
