@@ -26,8 +26,12 @@ def doc_insert(df: DataFrame, path: str) -> None:
 
 
 def doc_get(docs: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
-    """Documents whose id is in ``ids`` (first column); each document once."""
-    wanted = ids.select(F.col(ids.columns[0]).alias("_wanted"))
+    """Documents whose id is in ``ids`` (first column); each document once.
+
+    The id list is deduplicated first (a partial aggregate), so an id
+    listed many times costs one row in the semi join.
+    """
+    wanted = ids.select(F.col(ids.columns[0]).alias("_wanted")).distinct()
     return docs.join(wanted, docs[id_col] == wanted["_wanted"], "left_semi")
 
 
