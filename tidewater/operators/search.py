@@ -16,10 +16,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import regex
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.functions.tokens import search_tokens
+from tidewater.functions.tokens import SEARCH_TOKEN, search_tokens
 
 K1 = 1.2
 B = 0.75
@@ -44,10 +46,13 @@ def phrase(field: str, text: str, boost: float = 1.0) -> Clause:
     return Clause("phrase", field, text, boost)
 
 
-def query_tokens(spark: SparkSession, text: str) -> list[str]:
-    """Tokens of a query text, by the same rule as the documents."""
-    row = spark.range(1).select(search_tokens(F.lit(text)).alias("t")).first()
-    return list(row["t"] or [])
+def query_tokens(text: str) -> list[str]:
+    """Tokens of a query text, by the same rule as the documents.
+
+    The query is a parameter, not data, so it is tokenized right here with
+    the same Unicode classes instead of by a Spark job.
+    """
+    return regex.findall(SEARCH_TOKEN, (text or "").lower())
 
 
 def _tok(field: str) -> str:
@@ -133,9 +138,8 @@ def score_clauses(
     docs: DataFrame, id_col: str, clauses: list[Clause]
 ) -> tuple[DataFrame, list[str], list[str]]:
     """Tokenize each used field once and add per-clause ``_m{i}`` / ``_s{i}`` columns."""
-    spark = docs.sparkSession
     fields = list(dict.fromkeys(c.field for c in clauses))
-    tokens = [query_tokens(spark, c.text) for c in clauses]
+    tokens = [query_tokens(c.text) for c in clauses]
     terms: dict[str, list[str]] = {f: [] for f in fields}
     for c, toks in zip(clauses, tokens):
         for t in toks:

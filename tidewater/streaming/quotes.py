@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidewater.session import has_subfolders
+from tidewater.sources.jsonl import jsonl_load
 from tidewater.streaming.runner import run_available
 
 
@@ -29,10 +29,12 @@ def jsonl_store_append(
 
 
 def jsonl_store_read(spark: SparkSession, store: str, schema: StructType) -> DataFrame:
-    """The stored events; a store that does not exist yet reads as an empty table."""
-    if not has_subfolders(spark, store, "_spark_metadata"):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).json(store)
+    """The stored events; a store that does not exist yet reads as an empty table.
+
+    A store written by a stream is read through its commit log, so files of
+    unfinished micro-batches are never seen.
+    """
+    return jsonl_load(spark, store, schema)
 
 
 class FolderReceiver:
