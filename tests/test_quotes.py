@@ -1,7 +1,6 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from oracle import compare, duck
 from tidewater.operators.sentiment import polarity_view, sentiment_enrich
