@@ -93,8 +93,9 @@ def _bm25(tf: Column, idf: float, dl: Column, avgdl: float) -> Column:
     return F.lit(idf) * tf * F.lit(K1 + 1.0) / (tf + norm)
 
 
-def _equals(term: str):
-    return lambda x: x == F.lit(term)
+def _term_frequency(tok: Column, term: str) -> Column:
+    """Occurrences of ``term`` in ``tok`` with compiled array functions (no lambda)."""
+    return F.size(tok) - F.size(F.array_remove(tok, F.lit(term)))
 
 
 def _match_columns(clause: Clause, tokens: list[str], st: dict) -> tuple[Column, Column]:
@@ -106,9 +107,8 @@ def _match_columns(clause: Clause, tokens: list[str], st: dict) -> tuple[Column,
     score = F.lit(0.0)
     matched = F.lit(False)
     for t in distinct:
-        tf = F.size(F.filter(tok, _equals(t)))
-        held = F.coalesce(tf > 0, F.lit(False))
-        part = _bm25(tf, _idf(st["N"], st["n"][t]), dl, st["avgdl"])
+        held = F.coalesce(F.array_contains(tok, F.lit(t)), F.lit(False))
+        part = _bm25(_term_frequency(tok, t), _idf(st["N"], st["n"][t]), dl, st["avgdl"])
         score = score + F.when(held, part).otherwise(F.lit(0.0))
         matched = matched | held
     return matched, score
@@ -127,8 +127,15 @@ def _phrase_columns(clause: Clause, tokens: list[str], st: dict) -> tuple[Column
             cond = cond & (F.try_element_at(tok, i + F.lit(j + 1)) == F.lit(t))
         return cond
 
+    # The position scan (an interpreted lambda) only runs on rows that hold
+    # every phrase word, which a compiled containment test finds first.
+    every_word = F.lit(True)
+    for t in dict.fromkeys(tokens):
+        every_word = every_word & F.coalesce(F.array_contains(tok, F.lit(t)), F.lit(False))
     positions = F.sequence(F.lit(0), F.greatest(dl - F.lit(width), F.lit(0)))
-    tf = F.when(dl >= F.lit(width), F.size(F.filter(positions, starts_here))).otherwise(F.lit(0))
+    tf = F.when(every_word & (dl >= F.lit(width)), F.size(F.filter(positions, starts_here))).otherwise(
+        F.lit(0)
+    )
     held = F.coalesce(tf > 0, F.lit(False))
     idf = sum(_idf(st["N"], st["n"][t]) for t in tokens)
     return held, F.when(held, _bm25(tf, idf, dl, st["avgdl"])).otherwise(F.lit(0.0))
