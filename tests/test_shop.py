@@ -1,5 +1,3 @@
-import os
-
 import pytest
 
 from oracle import compare, duck
@@ -23,8 +21,7 @@ def test_shop_query_matches_sql(spark, sf001, query, sql):
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_shop_query_on_odd_rows(spark, query, sql):
-    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+def test_shop_query_on_odd_rows(spark, odd, query, sql):
     compare(query(spark, odd), duck(odd), sql)
 
 
