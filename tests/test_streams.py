@@ -37,3 +37,19 @@ def test_stream_scoring_equals_batch_scoring(spark, sf001):
     want = {(r["partition"], r["offset"]): r["prediction"] for r in batch.collect()}
     got = {(r["partition"], r["offset"]): r["prediction"] for r in rows}
     assert got == want
+
+
+def test_streams_over_a_topic_without_orders(spark, scratch):
+    import os
+    from pyspark.sql import functions as F
+
+    # A made-up topic log holding only an audit message.
+    root = os.path.join(scratch, "tables")
+    spark.createDataFrame([("audit", 0, 0, '{"event": "rebalance"}')],
+                          "topic string, partition int, offset bigint, v string").select(
+        "topic", "partition", "offset", F.lit(None).cast("binary").alias("key"),
+        F.col("v").cast("binary").alias("value"), F.current_timestamp().alias("timestamp"),
+    ).write.parquet(os.path.join(root, "topic_messages.parquet"))
+    assert orders.delivery_feed(spark, root).columns == ["partition", "offset", "line"]
+    assert orders.delivery_feed(spark, root).count() == 0
+    assert orders.dish_statistics_stream(spark, root).count() == 0

@@ -190,7 +190,12 @@ def heart_stream_scoring(spark: SparkSession, root: str) -> DataFrame:
         bad_cols=["partition", "offset", F.col("key_text").alias("key"),
                   F.col("value").cast("string").alias("value")],
     )
-    return spark.read.parquet(f"{folder}/predictions").drop("batch_id")
+    from tidewater.streaming.runner import read_batches
+
+    schema = decoded.select(
+        "partition", "offset", F.col("key_text").alias("key"), F.lit(None).cast("double").alias("prediction")
+    ).schema
+    return read_batches(spark, f"{folder}/predictions", schema)
 
 HEART_SCALED_FEATURES_SQL = (
     "WITH t AS (" + HEART_TYPED_ROWS_SQL + "), c AS (SELECT * FROM t WHERE "

@@ -49,8 +49,11 @@ def stream_index_sink(
     run_available(stream.writeStream.foreachBatch(per_batch), checkpoint, trigger=trigger)
 
 
-def read_documents(spark: SparkSession, sink: str) -> DataFrame:
-    return spark.read.parquet(sink).drop("batch_id")
+def read_documents(spark: SparkSession, sink: str, schema=None) -> DataFrame:
+    """Documents written by :func:`stream_index_sink` (empty before the first batch)."""
+    from tidewater.streaming.runner import read_batches
+
+    return read_batches(spark, sink, schema)
 
 
 def merge_change_stream(

@@ -112,8 +112,8 @@ def json_push_stream(
 
 
 def decoded_bodies(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """Distinct bodies received in ``folder``, decoded by ``schema``."""
-    return spark.read.schema(schema).json(folder).distinct()
+    """Distinct bodies received in ``folder``, decoded by ``schema`` (empty if none arrived)."""
+    return jsonl_load(spark, folder, schema).distinct()
 
 
 __all__ = ["with_fetch_metadata", "jsonl_store_append", "jsonl_store_read", "FolderReceiver",

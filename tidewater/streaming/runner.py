@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tidewater.session import path_exists, rename
+from tidewater.session import has_subfolders, path_exists, rename
 
 
 def run_available(
@@ -68,3 +68,16 @@ def stream_resume(
     """
     checkpoint = f"{folder}/group={group}/checkpoint"
     return run_available(stream.writeStream.foreachBatch(per_batch), checkpoint, trigger=trigger)
+
+
+def read_batches(spark, root: str, schema=None) -> DataFrame:
+    """All committed per-batch outputs under ``root`` (without the batch id).
+
+    When no batch has been committed yet the result is empty, with
+    ``schema`` when it is given.
+    """
+    if not has_subfolders(spark, root, "batch_id=*"):
+        if schema is None:
+            raise ValueError(f"no committed batches under {root}")
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(root).drop("batch_id")
