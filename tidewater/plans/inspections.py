@@ -185,7 +185,7 @@ SELECT m._id, round(3 * m.s + p.s, 6) AS _score FROM m JOIN p USING (_id)
 
 INSPECTION_MUST_NOT_SQL = f"""
 WITH d AS (SELECT doc_id, {_TOKENS.format(f='business')} AS tok FROM inspections)
-SELECT doc_id AS _id, 0.0 AS _score FROM d WHERE NOT coalesce(list_contains(tok, 'mensa'), false)
+SELECT doc_id AS _id, CAST(0.0 AS DOUBLE) AS _score FROM d WHERE NOT coalesce(list_contains(tok, 'mensa'), false)
 """
 
 INSPECTION_TOP_HITS_SQL = f"""
@@ -200,7 +200,7 @@ FROM h ORDER BY _score DESC, _id ASC LIMIT 10
 """
 
 INSPECTION_SEARCH_ALL_SQL = """
-SELECT doc_id AS _id, 1.0 AS _score, count(*) OVER () AS total FROM inspections
+SELECT doc_id AS _id, CAST(1.0 AS DOUBLE) AS _score, count(*) OVER () AS total FROM inspections
 """
 
 INSPECTION_GET_BY_ID_SQL = """
