@@ -89,3 +89,18 @@ def test_order_numbers_are_whole_numbers(spark):
         F.col("v").cast("binary").alias("value"))
     got = [r["order"] for r in decode_order_messages(df).collect()]
     assert got == [12, 7, None, None, 1000]
+
+
+def test_typed_csv_scan_checks_the_header(spark, scratch):
+    import pytest
+    from tidewater.sources.csv import csv_scan_typed
+
+    path = os.path.join(scratch, "flowers.csv")
+    # Made-up flower measurements.
+    with open(path, "w") as out:
+        out.write("sepal_length,species\n5.1,setosa\n6.2,virginica\n")
+    good = csv_scan_typed(spark, path, "sepal_length float, species string").collect()
+    # 32-bit floats: compare at one decimal.
+    assert [(round(r["sepal_length"], 1), r["species"]) for r in good] == [(5.1, "setosa"), (6.2, "virginica")]
+    with pytest.raises(Exception):
+        csv_scan_typed(spark, path, "species string, sepal_length float").collect()
