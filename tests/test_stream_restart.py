@@ -178,3 +178,26 @@ def test_relay_can_run_continuously(spark, scratch):
     finally:
         query.stop()
     assert spark.read.parquet(sink).count() == 80
+
+
+def test_json_ingest_keeps_provenance_and_store_reads_back(spark, scratch):
+    from tidewater.sources.jsonl import json_stream_ingest, jsonl_load, jsonl_store
+    from tidewater.streaming.quotes import jsonl_store_append
+
+    landing, store, cp = (os.path.join(scratch, d) for d in ("landing", "store", "cp"))
+    schema = "message string"
+    assert jsonl_load(spark, store, "message string, fetch struct<source:string>").count() == 0
+    os.makedirs(landing)
+    # Made-up polled responses.
+    with open(os.path.join(landing, "poll-1.json"), "w") as out:
+        out.write('{"message": "good day"}\n{"message": null}\n')
+    events = json_stream_ingest(spark, landing, schema)
+    jsonl_store_append(events.select("message", F.struct(F.col("fetch.source").alias("source")).alias("fetch")),
+                       store, cp)
+    rows = jsonl_load(spark, store, "message string, fetch struct<source:string>").collect()
+    assert sorted((r["message"] or "") for r in rows) == ["", "good day"]
+    assert all(r["fetch"]["source"].endswith("poll-1.json") for r in rows)
+    batch = os.path.join(scratch, "batch_store")
+    jsonl_store(spark.createDataFrame([("x",)], schema), batch)
+    jsonl_store(spark.createDataFrame([("y",)], schema), batch)
+    assert sorted(r["message"] for r in jsonl_load(spark, batch, schema).collect()) == ["x", "y"]
