@@ -18,13 +18,15 @@ from tidewater.session import configure
 ACTION_SCHEMA = "index struct<_id string>"
 
 
-def doc_bulk_load(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def doc_bulk_load(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Documents of the bulk files under ``path``: ``_id`` plus the fields of ``schema``.
 
-    When an id repeats, the occurrence in the last file (by name), then on
-    the last line, wins.
+    ``schema`` is a ``StructType`` or a DDL string.  When an id repeats,
+    the occurrence in the last file (by name), then on the last line, wins.
     """
     configure(spark)
+    if isinstance(schema, str):
+        schema = spark.createDataFrame([], schema).schema
     files = spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("_file"), "value"
     )
