@@ -13,6 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.session import configure
 
+# Upper bound on new files per micro-batch when a job streams a stored
+# table, so a large backlog is consumed in bounded batches.
+FILES_PER_TRIGGER = 1000
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -28,9 +32,12 @@ def stream_table(
     spark: SparkSession,
     root: str,
     name: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = FILES_PER_TRIGGER,
 ) -> DataFrame:
-    """Streaming read of one table's files, with the table's own schema."""
+    """Streaming read of one table's files, with the table's own schema.
+
+    Each micro-batch takes at most ``max_files_per_trigger`` new files.
+    """
     configure(spark)
     schema = spark.read.parquet(table_path(root, name)).schema
     path = table_path(root, name)
