@@ -28,3 +28,16 @@ def test_small_lexicon_example(spark):
     assert sorted((r["quote"] or "", r["sentiment"]) for r in out) == sorted([
         ("I love it", "🥰"), ("Awful!", "😡"), ("awful love", "🤨"), ("", "⚠️"),
     ])
+
+
+def test_table_lexicon_matches_map_lexicon(spark, sf001):
+    from tidewater.functions.sentiment import DEFAULT_LEXICON
+    from tidewater.operators.sentiment import decode_message_body, sentiment_enrich_table
+    from tidewater.sources.tables import read_table
+
+    decoded = decode_message_body(read_table(spark, sf001, "quote_responses"))
+    lexicon = spark.createDataFrame(sorted(DEFAULT_LEXICON.items()), "word string, weight int")
+    by_map = {r["response_id"]: r["sentiment"] for r in sentiment_enrich(decoded, "message").collect()}
+    by_table = {r["response_id"]: r["sentiment"] for r in
+                sentiment_enrich_table(decoded, "message", "response_id", lexicon).collect()}
+    assert by_map == by_table
