@@ -19,6 +19,7 @@ from tidewater.operators.geo import (
 )
 from tidewater.operators.panels import date_histogram, terms_by_metric, terms_share
 from tidewater.operators.prepare import time_range_filter
+from tidewater.session import run_folder
 from tidewater.sources.tables import read_table
 
 MAP_PRECISION = 4
@@ -99,14 +100,19 @@ def shop_orders_in_viewport(spark: SparkSession, root: str) -> DataFrame:
 def shop_dashboard(spark: SparkSession, root: str) -> DataFrame:
     """Refresh the whole dashboard for the time range in one result.
 
-    The time range is applied first, as a filter pushed into each panel's
-    Parquet scan (row groups outside the range are skipped); the four panels
-    (histogram over the range, category share, country averages, map
-    clusters) are returned as one long table with a ``panel`` column.
+    The orders are read once: the time range (a filter pushed into the
+    Parquet scan) and the four used columns are written to a table in the
+    shared work folder, and the four panels (histogram over the range,
+    category share, country averages, map clusters) all read that small
+    table instead of scanning the orders again.  They are returned as one
+    long table with a ``panel`` column.
     """
-    ranged = time_range_filter(_shop(spark, root), "order_date", RANGE_START, RANGE_END).select(
+    selected = time_range_filter(_shop(spark, root), "order_date", RANGE_START, RANGE_END).select(
         "order_date", "category", "taxful_total_price", "geoip"
     )
+    snapshot = run_folder(spark, "shop_dashboard")
+    selected.write.parquet(snapshot)
+    ranged = spark.read.parquet(snapshot)
     hist = date_histogram(ranged, "order_date", start=F.lit(RANGE_START).cast("timestamp"),
                           end=F.lit(RANGE_END).cast("timestamp"))
     share = terms_share(ranged, "category", size=5)
