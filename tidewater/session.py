@@ -11,8 +11,10 @@ not visible to other executors.
 from __future__ import annotations
 
 import hashlib
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -28,11 +30,37 @@ RUNTIME_OPTIONS = {
 }
 
 
+_SHIPPED_TO: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers of the session.
+
+    The few steps that run Python on executors (the heavy-hitter summary,
+    push delivery) refer to code of this package; the package is zipped once
+    and added with ``addPyFile``, which Spark distributes to every executor.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED_TO:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="tidewater-package-"), "tidewater.zip")
+    with zipfile.ZipFile(archive, "w") as out:
+        for folder, _, files in os.walk(package):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    out.write(full, os.path.relpath(full, os.path.dirname(package)))
+    sc.addPyFile(archive)
+    _SHIPPED_TO.add(sc.applicationId)
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the runtime options above to a session the caller owns."""
     for key, value in RUNTIME_OPTIONS.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    ship_package(spark)
     return spark
 
 
