@@ -104,3 +104,10 @@ def test_typed_csv_scan_checks_the_header(spark, scratch):
     assert [(round(r["sepal_length"], 1), r["species"]) for r in good] == [(5.1, "setosa"), (6.2, "virginica")]
     with pytest.raises(Exception):
         csv_scan_typed(spark, path, "species string, sepal_length float").collect()
+
+
+def test_package_is_shipped_to_executors(spark, sf001):
+    from tidewater.sources.tables import read_table
+
+    read_table(spark, sf001, "menu_prices")
+    assert any(path.endswith("tidewater.zip") for path in spark.sparkContext.listFiles)
