@@ -111,3 +111,15 @@ def test_package_is_shipped_to_executors(spark, sf001):
 
     read_table(spark, sf001, "menu_prices")
     assert any(path.endswith("tidewater.zip") for path in spark.sparkContext.listFiles)
+
+
+def test_text_classifier_scores_unseen_categories(spark):
+    from tidewater.operators.ml import text_classify
+
+    # Made-up descriptions; the held-out row has a category absent from training.
+    train = spark.createDataFrame(
+        [("rats in kitchen", "High Risk"), ("dirty floor", "Low Risk"), ("rats everywhere", "High Risk"),
+         ("dusty shelf", "Low Risk")], "text string, label string")
+    test = spark.createDataFrame([("rats again", "Moderate Risk")], "text string, label string")
+    out = text_classify(train, test, "text", "label").collect()
+    assert out[0]["predicted_label"] in {"High Risk", "Low Risk"}

@@ -97,7 +97,9 @@ def text_recipe(
     The label is a category text; it is indexed for training and the
     prediction is turned back into the category text as ``predicted_label``.
     """
-    indexer = StringIndexer(inputCol=label, outputCol="_label_index", handleInvalid="error")
+    # Held-out rows may carry a category the training rows lack; "keep" lets
+    # them through the indexing stage (the model never predicts that index).
+    indexer = StringIndexer(inputCol=label, outputCol="_label_index", handleInvalid="keep")
     return Pipeline(stages=[
         indexer,
         Tokenizer(inputCol=text, outputCol="_words"),
