@@ -123,3 +123,13 @@ def test_text_classifier_scores_unseen_categories(spark):
     test = spark.createDataFrame([("rats again", "Moderate Risk")], "text string, label string")
     out = text_classify(train, test, "text", "label").collect()
     assert out[0]["predicted_label"] in {"High Risk", "Low Risk"}
+
+
+def test_top_words_break_ties_in_code_point_order(spark):
+    from tidewater.operators.words import top_words, word_count
+
+    # Made-up lines: three words tie on count; upper case sorts before lower case,
+    # and accented letters after both.
+    df = spark.createDataFrame([("éclat apple Zebra",), ("éclat apple Zebra mango",)], "value string")
+    got = [(r["rank"], r["word"], r["count"]) for r in top_words(word_count(df, "value", 5), 10).collect()]
+    assert got == [(1, "Zebra", 2), (2, "apple", 2), (3, "éclat", 2), (4, "mango", 1)]
