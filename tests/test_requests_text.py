@@ -84,3 +84,19 @@ def test_word_rules_on_small_rows(spark):
     df = spark.createDataFrame([("hello hello, Hello  città hello tiny",), ("école école",)], "value string")
     got = {r["word"]: r["count"] for r in word_count(df, "value", 5).collect()}
     assert got == {"hello": 2, "Hello": 1, "città": 1, "école": 1}
+
+
+def test_sketches_on_odd_rows(spark, odd):
+    con = duck(odd)
+    est = {r["day"]: r["approx_unique_ips"] for r in requests.approx_daily_unique_ips(spark, odd).collect()}
+    exact = dict(con.execute(
+        "SELECT CAST(timezone('UTC', ts) AS DATE), count(DISTINCT ip) FROM access_requests GROUP BY 1"
+    ).fetchall())
+    assert set(est) == set(exact)
+    assert all(abs(est[d] - n) <= 0.05 * n for d, n in exact.items())
+    total = con.execute("SELECT count(*) FROM access_requests").fetchone()[0]
+    counts = dict(con.execute("SELECT ip, count(*) FROM access_requests GROUP BY ip").fetchall())
+    got = {r["ip"]: r["approx_count"] for r in requests.approx_top_client_ips(spark, odd).collect()}
+    assert all(ip in got for ip, n in counts.items() if n >= 0.02 * total)
+    assert all(counts[ip] >= 0.01 * total and abs(est_n - counts[ip]) <= 0.005 * total
+               for ip, est_n in got.items())
