@@ -10,17 +10,17 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, islice
+from itertools import chain
 
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Pieces kept by a worker before it starts afresh; about 100 MB.
-CACHED_PIECES = 400_000
+#: Pieces kept by a worker before it starts afresh; about 250 MB.
+CACHED_PIECES = 1_200_000
 #: Characters of text split into pieces at once.
-BATCH_CHARS = 1_000_000
+BATCH_CHARS = 2_000_000
 
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 ID_BYTES = 4
@@ -31,36 +31,54 @@ def tokenizer_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def _ragged(piece: str) -> bool:
+    """Whether white space at an edge makes a cut at this piece unsafe."""
+    return not piece or piece[0].isspace() or piece[-1].isspace()
+
+
 class PieceEncoder:
     """Encodes texts piece by piece; special tokens inside a text are ordinary text."""
 
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
-        self._first: dict[str, bytes] = {}
-        self._later: dict[str, bytes] = {}
+        self._known: dict[str, bytes] = {}
+        self._marks = dict(zip(".,", self._ids([".", ","]), strict=True))
 
-    def _learn(self, known: dict[str, bytes], pieces: Iterable[str], before: str) -> None:
-        new = [p for p in set(pieces) if p not in known]
-        if not new:
-            return
-        encoded = self._tokenizer.encode_batch_fast([before + p for p in new], add_special_tokens=False)
-        for piece, ids in zip(new, encoded, strict=True):
-            known[piece] = np.array(ids.ids, "<u4").tobytes()
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(one.ids, "<u4").tobytes() for one in encoded]
+
+    def _learn(self, new: set[str]) -> None:
+        """Add pieces; a word followed by a mark is the word's ids and the mark's."""
+        marked = {piece for piece in new if piece[-1] in self._marks and piece[:-1].isalpha()}
+        whole = list((new - marked).union(piece[:-1] for piece in marked).difference(self._known))
+        self._known.update(zip(whole, self._ids([" " + piece for piece in whole]), strict=True))
+        self._known.update((piece, self._known[piece[:-1]] + self._marks[piece[-1]]) for piece in marked)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; a null text has none."""
-        if len(self._first) + len(self._later) > CACHED_PIECES:
-            self._first.clear()
-            self._later.clear()
-        split = [_CUT.split(text or "") for text in texts]
-        self._learn(self._first, (pieces[0] for pieces in split), "")
-        self._learn(self._later, chain.from_iterable(islice(pieces, 1, None) for pieces in split), " ")
+        if len(self._known) > CACHED_PIECES:
+            self._known.clear()
+        split = [(text or "").split(" ") for text in texts]
+        new = set(chain.from_iterable(pieces[1:] for pieces in split)).difference(self._known)
+        ragged = {piece for piece in new if _ragged(piece)}
+        self._learn(new - ragged)
+        firsts = self._ids([pieces[0] for pieces in split])
         return [
-            self._first[pieces[0]] + b"".join(map(self._later.__getitem__, islice(pieces, 1, None)))
-            for pieces in split
+            first + b"".join(map(self._known.__getitem__, pieces[1:]))
+            if not _ragged(pieces[0]) and ragged.isdisjoint(pieces)
+            else self._spaced(text or "")
+            for text, pieces, first in zip(texts, split, firsts, strict=True)
         ]
 
+    def _spaced(self, text: str) -> bytes:
+        """Ids of a text with longer runs of white space, cut only at single spaces."""
+        first, *later = _CUT.split(text)
+        new = list({piece for piece in later if piece not in self._known})
+        own = dict(zip(new, self._ids([" " + piece for piece in new]), strict=True))
+        return self._ids([first])[0] + b"".join(own[piece] if piece in own else self._known[piece] for piece in later)
+
 
 @lru_cache(maxsize=4)
 def encoder(path: str) -> PieceEncoder:
