@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.llm.rows import numbered
 from tidewater.session import run_folder
 from tidewater.sources.tables import read_table
 
@@ -120,6 +121,17 @@ def _chunks(column: str) -> F.Column:
     return F.transform(starts, lambda start: F.col(column).substr(start + 1, F.lit(CHUNK)))
 
 
+def keep_one_of_equals(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The documents, with all their columns, without those whose text another one with a larger id has.
+
+    Of rows that repeat id and text one stays.
+    """
+    rows, row = numbered(docs)
+    keys = rows.select(F.struct(id_col, row).alias("key"), text_col)
+    dropped = duplicate_groups(keys, "key", text_col).where("not kept").select(F.col(f"key.{row}").alias(row))
+    return rows.join(dropped, row, "left_anti").drop(row)
+
+
 def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Which documents repeat another's text, and the one of each group that stays."""
     return duplicate_groups(read_table(spark, root, "documents"))

@@ -96,6 +96,18 @@ def score_quality(docs: DataFrame, model: AdditiveModel, id_col: str = "doc_id",
     return docs.select(id_col, text_col).mapInArrow(score, f"`{id_col}` {kind}, score double")
 
 
+def keep_good(docs: DataFrame, model: AdditiveModel, accept_from: float = ACCEPT_FROM, text_col: str = "text") -> DataFrame:
+    """The documents, with all their columns, that score at least ``accept_from``."""
+
+    def good(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(batch.schema.get_field_index(text_col))
+            features = np.array([measures(text.as_py()) for text in texts]).reshape(-1, WIDTH)
+            yield batch.filter(pa.array(model.score(features) >= accept_from))
+
+    return docs.mapInArrow(good, docs.schema)
+
+
 def held_out(id_col: str = "doc_id") -> F.Column:
     """True for a fixed fifth of the ids, which no model learns from."""
     return F.coalesce(F.crc32(F.col(id_col).cast("string")) % 5 == 0, F.lit(False))

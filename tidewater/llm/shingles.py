@@ -22,18 +22,21 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-def word_hashes(text: str | None) -> np.ndarray:
-    words = (text or "").encode("utf-8", "surrogatepass").lower().split()
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted values without repeats."""
+    values = np.sort(values)
+    return values[np.concatenate([[True], values[1:] != values[:-1]])] if len(values) else values
 
 
 def shingle_set(text: str | None, width: int) -> np.ndarray:
     """Sorted distinct shingle hashes of one text."""
-    words = word_hashes(text)
-    if not len(words):
-        return words
-    runs = max(1, len(words) - width + 1)
-    total = np.full(runs, min(len(words), width), np.uint64)
-    for i in range(min(len(words), width)):
-        total = mix(total * _STEP + words[i : i + runs])
-    return np.unique(total)
+    words = (text or "").encode("utf-8", "surrogatepass").lower().split()
+    if not words:
+        return np.zeros(0, np.uint64)
+    hashes = np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, words)), np.uint64)
+    width = min(len(words), width)
+    runs = len(words) - width + 1
+    total = np.full(runs, width, np.uint64)
+    for i in range(width):
+        total = total * _STEP + hashes[i : i + runs]
+    return distinct(mix(total))
