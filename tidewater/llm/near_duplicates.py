@@ -9,7 +9,7 @@ and groups are compared instead of documents:
 2. Each group's first elements are dealt out by value.  Groups that meet there and
    whose sizes and positions allow enough overlap are candidates; so are all that
    meet at a common shingle, but those are only chained, never paired off.
-3. Candidates whose counts of elements in 256 classes rule out enough overlap go.
+3. Paired candidates whose counts of elements in 256 classes rule out enough overlap go.
 4. What is still connected forms a cluster.  Its groups are expanded to documents,
    and these are compared exactly, in blocks of bounded size.
 """
@@ -34,7 +34,7 @@ from tidewater.sources.tables import read_table
 COUNTERS = 1 << 20
 _COUNTER_BLOCK = 1 << 16
 #: A shingle met by more groups than this is chained instead of paired.
-PAIRED = 64
+PAIRED = 512
 #: Documents of a cluster compared with each other at once.
 BLOCK = 512
 CLASSES = 256
@@ -85,7 +85,7 @@ def common_shingles(docs: DataFrame, width: int) -> np.ndarray:
     parts = docs.select("text").mapInArrow(count, "block int, counts binary")
     rows = parts.repartition(COUNTERS // _COUNTER_BLOCK, "block").mapInArrow(add, "block int, counts binary").collect()
     counts = np.concatenate([np.frombuffer(r["counts"], np.int64) for r in sorted(rows, key=lambda r: r["block"])] or [np.zeros(COUNTERS)])
-    return counts > counts.mean() + 8 * np.sqrt(counts.mean()) + PAIRED // 2
+    return counts > counts.mean() + 8 * np.sqrt(counts.mean()) + 32
 
 
 def signatures(docs: DataFrame, width: int, percent: int, common: np.ndarray) -> DataFrame:
@@ -113,15 +113,19 @@ def signatures(docs: DataFrame, width: int, percent: int, common: np.ndarray) ->
     return docs.mapInArrow(sign, "id long, size long, same long, group long, rare binary, rest binary, classes binary")
 
 
-def _met(elements: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of groups that meet at an element and may overlap enough."""
+def _met(elements: np.ndarray, percent: int, paired: int) -> np.ndarray:
+    """Columns ``a``, ``b`` and ``chained`` of groups that meet at an element.
+
+    Groups at a common element, or at one that more than ``paired`` share, form a
+    chain by size; others are paired off if they may overlap enough.
+    """
     elements = elements[np.lexsort((elements["size"], elements["value"]))]
     value, size = elements["value"], elements["size"].astype(np.int64)
     starts = np.concatenate([[0], np.nonzero(value[1:] != value[:-1])[0] + 1]) if len(value) else np.zeros(0, np.int64)
     runs = np.diff(np.concatenate([starts, [len(value)]]))
-    chained = np.repeat(runs > PAIRED, runs) | (elements["at"] == _COMMON)
+    chained = np.repeat(runs > paired, runs) | (elements["at"] == _COMMON)
     found = []
-    for gap in range(1, PAIRED):
+    for gap in range(1, paired):
         i = np.nonzero(value[gap:] == value[:-gap])[0]
         if not len(i):
             break
@@ -130,14 +134,13 @@ def _met(elements: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
         need = -(-percent * (size[i] + size[j]) // (100 + percent))
         left = np.minimum(size[i] - elements["at"][i], size[j] - elements["at"][j])
         keep = near & np.where(chained[i], gap == 1, left >= need)
-        found.append(np.stack([elements["group"][i[keep]], elements["group"][j[keep]]]))
-    pairs = np.sort(np.concatenate(found, axis=1), axis=0) if found else np.zeros((2, 0), np.int64)
-    pairs = np.unique(pairs[:, pairs[0] != pairs[1]], axis=1)
-    return pairs[0], pairs[1]
+        a, b = elements["group"][i[keep]], elements["group"][j[keep]]
+        found.append(np.stack([np.minimum(a, b), np.maximum(a, b), chained[i[keep]]]))
+    return np.unique(np.concatenate(found, axis=1), axis=1) if found else np.zeros((3, 0), np.int64)
 
 
 def candidate_groups(signed: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a``, ``b`` of groups that may hold documents alike enough."""
+    """Pairs ``a``, ``b`` of groups that may hold documents alike enough; ``chained`` is 1 for links of a chain."""
     parts = int(signed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,16 +170,20 @@ def candidate_groups(signed: DataFrame, percent: int) -> DataFrame:
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [np.frombuffer(piece.as_buffer(), _ELEMENT) for batch in batches for piece in batch.column(1)]
-        a, b = _met(np.concatenate(held) if held else np.zeros(0, _ELEMENT), percent)
-        yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+        pairs = _met(np.concatenate(held) if held else np.zeros(0, _ELEMENT), percent, PAIRED)
+        yield pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in pairs], ["a", "b", "chained"])
 
     firsts = signed.where("size > 0").groupBy("group").agg(*(F.first(c).alias(c) for c in ("size", "rare", "rest")))
     dealt = firsts.mapInArrow(deal, "part int, elements binary").repartition(parts, "part")
-    return dealt.mapInArrow(meet, "a long, b long").distinct()
+    return dealt.mapInArrow(meet, "a long, b long, chained long").distinct()
 
 
 def _may_overlap(pairs: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
-    """Drop pairs whose class counts show too small an overlap; groups of several sets always stay."""
+    """Drop pairs whose class counts show too small an overlap.
+
+    Groups of several sets always stay, and so do chains: their neighbours need
+    not be alike, but they hold together groups that may be.
+    """
     same = F.min("same") == F.max("same")
     groups = signed.groupBy("group").agg(F.first("size").alias("size"), F.when(same, F.first("classes")).alias("classes"))
 
@@ -191,9 +198,11 @@ def _may_overlap(pairs: DataFrame, signed: DataFrame, percent: int) -> DataFrame
             for part in (known, batch.filter(pa.compute.or_(batch.column(3).is_null(), batch.column(5).is_null()))):
                 yield part.select(["a", "b"])
 
+    tested = pairs.where("chained = 0").select("a", "b")
     for side in "ab":
-        pairs = pairs.join(groups.select(F.col("group").alias(side), F.col("size").alias(f"size_{side}"), F.col("classes").alias(f"classes_{side}")), side)
-    return pairs.select("a", "b", "size_a", "classes_a", "size_b", "classes_b").mapInArrow(test, "a long, b long")
+        tested = tested.join(groups.select(F.col("group").alias(side), F.col("size").alias(f"size_{side}"), F.col("classes").alias(f"classes_{side}")), side)
+    tested = tested.select("a", "b", "size_a", "classes_a", "size_b", "classes_b").mapInArrow(test, "a long, b long")
+    return tested.unionByName(pairs.where("chained = 1").select("a", "b"))
 
 
 def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -274,7 +283,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, id
     classes.write.parquet(f"{folder}/classes")
     classes = spark.read.parquet(f"{folder}/classes")
 
-    clusters = connected_components(_may_overlap(candidate_groups(signed, percent), filled, percent))
+    candidate_groups(signed, percent).write.parquet(f"{folder}/candidates")
+    clusters = connected_components(_may_overlap(spark.read.parquet(f"{folder}/candidates"), filled, percent))
     several = classes.groupBy("group").count().where("count > 1").select(F.col("group").alias("node"))
     alone = several.join(clusters, "node", "left_anti").select("node", F.col("node").alias("component"))
     placed = clusters.unionByName(alone).select(F.col("node").alias("group"), F.col("component").alias("cluster"))
