@@ -34,7 +34,7 @@ def test_mapping_keywords_dates_and_points(spark):
     long_text = "x" * 257
     # Made-up inspection documents.
     df = spark.createDataFrame(
-        [("1", "Cafe", [40.5, 14.2], "2022-02-04T00:00:00.000"),
+        [("1", "Cafe", [40.5, 14.2], "2023-05-17T00:00:00.000"),
          ("2", long_text, None, "2022-02-04 12:30"),
          ("3", "Bar", [1.0], "2023-01-17")],
         "id string, business string, coords array<double>, day string",
@@ -60,7 +60,7 @@ def test_mapping_infer_flattens_nested_fields(spark, scratch):
     path = os.path.join(scratch, "docs.json")
     with open(path, "w") as out:
         out.write('{"name": "A", "loc": {"type": "Point", "coordinates": [1.5, 2.5]}}\n')
-        out.write('{"name": "B", "when": "2022-02-04T00:00:00.000", "score": 3}\n')
+        out.write('{"name": "B", "when": "2023-05-17T00:00:00.000", "score": 3}\n')
     got = dict((r["field"], r["type"]) for r in mapping_infer(spark, path).collect())
     assert got == {"name": "string", "loc.type": "string", "loc.coordinates": "array<double>",
                    "when": "string", "score": "bigint"}

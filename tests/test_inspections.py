@@ -34,7 +34,7 @@ def test_matches_sql_on_odd_rows(spark, odd, query, sql):
 def _two_inspections(spark):
     # Two made-up inspection documents.
     return spark.createDataFrame(
-        [("1", "ristorante Taiyo", "Low Risk"), ("2", "Mensa Cittadella", "High Risk")],
+        [("1", "kiosk Bluebird", "Low Risk"), ("2", "Mensa Northgate", "High Risk")],
         "_id string, business string, risk_category string",
     )
 

@@ -31,8 +31,9 @@ def test_no_python_in_plan(spark, sf001, query):
         assert node not in p
 
 
-def test_only_heavy_hitters_use_pandas(spark, sf001):
-    assert "MapInPandas" in plan(requests.approx_top_client_ips(spark, sf001))
+def test_heavy_hitters_run_without_python(spark, sf001):
+    p = plan(requests.approx_top_client_ips(spark, sf001))
+    assert "Python" not in p and "Pandas" not in p
 
 
 def test_range_filter_reaches_the_scan(spark, sf001):

@@ -1,18 +1,19 @@
 """Decoding of JSON message payloads with a quarantine column.
 
-``from_json`` in permissive mode puts any payload that is not a JSON object
-(truncated text, arrays, bare scalars, the literal null) in the corrupt
-record column and leaves every declared field null, so bad payloads are
-kept aside instead of failing the job.
+A payload that is not exactly one JSON object (truncated text, text after the
+object, single quotes, arrays, bare scalars, the literal null) goes to the
+corrupt record column and leaves every declared field null, so bad payloads
+are kept aside instead of failing the job.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 CORRUPT = "_corrupt_record"
+_STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def decode_object(text: Column, schema: StructType) -> Column:
@@ -20,8 +21,13 @@ def decode_object(text: Column, schema: StructType) -> Column:
 
     The result is null only when ``text`` itself is null.
     """
-    full = StructType(list(schema.fields) + [StructField(CORRUPT, StringType())])
-    return F.from_json(text, full, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    # The parser stops after the first value and so accepts what follows it.  Only
+    # a single object is valid both as the one element of an array and as a field.
+    in_array = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(schema), _STRICT)
+    in_field = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), StructType([StructField("v", schema)]), _STRICT)
+    single = F.coalesce((F.size(in_array) == 1) & in_array[0].isNotNull() & in_field["v"].isNotNull(), F.lit(False))
+    fields = [F.when(single, in_array[0][f.name]).alias(f.name) for f in schema.fields]
+    return F.when(text.isNotNull(), F.struct(*fields, F.when(~single, text).alias(CORRUPT)))
 
 
 def is_object(decoded: Column) -> Column:

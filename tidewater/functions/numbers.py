@@ -32,4 +32,4 @@ def lenient_number(cell: Column | str, dtype: str = "float", allow_nan: bool = F
 def whole_number(text: Column) -> Column:
     """A text holding a whole number ('12', '12.0', '1e3') as bigint; others null."""
     exact = F.trim(text).try_cast("decimal(38,10)")
-    return F.when(exact == F.floor(exact), exact.cast("bigint"))
+    return F.when(exact == F.floor(exact), exact.try_cast("bigint"))

@@ -29,10 +29,11 @@ from pyspark.ml.feature import (
     VectorAssembler,
 )
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.split import is_training
+from tidewater.session import rename
 
 
 def train_test_split(df: DataFrame, key: str, train_percent: int = 80, seed: int = 42):
@@ -90,7 +91,7 @@ def svc_recipe(features: list[str], label: str, max_iter: int = 100, reg: float
 
 
 def text_recipe(
-    text: str, label: str, num_features: int = 4096, max_iter: int = 30, reg: float = 0.01
+    text: str, label: str, num_features: int = 1 << 18, max_iter: int = 100, reg: float = 0.01
 ) -> Pipeline:
     """Lower-case white-space tokens -> hashed term counts -> multinomial logistic regression.
 
@@ -133,10 +134,14 @@ def model_save(model: PipelineModel, folder: str) -> str:
     """Save a fitted pipeline as a new version under ``folder``; returns its path.
 
     Versions are never overwritten: each save writes a new subfolder whose
-    name sorts after the earlier ones.
+    name sorts after the earlier ones.  A version is written aside and moved
+    into place once complete, so readers never meet half a model.
     """
-    path = f"{folder}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    model.write().save(path)
+    name = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    pending, path = f"{folder}_pending/{name}", f"{folder}/{name}"
+    model.write().save(pending)
+    if not rename(SparkSession.active(), pending, path):
+        raise OSError(f"the model could not be moved to {path}")
     return path
 
 

@@ -1,18 +1,13 @@
 """Approximate aggregates: distinct counts and heavy hitters.
 
-Distinct counts use Spark's HyperLogLog++ aggregate.  Heavy hitters use
-mergeable Misra-Gries summaries (Misra and Gries 1982; Agarwal et al. 2012):
-every partition folds its rows into at most ``k`` counters, and only those
-counters are shuffled, so the shuffle is bounded by ``k`` per partition no
-matter how many distinct values the column holds.  Each counter
-under-estimates its item's count by at most N / (k + 1).
+Both use Spark's own sketches, which are merged on the way and stay small
+however many distinct values a column holds.
 """
 
 from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,50 +17,17 @@ def approx_distinct_by(df: DataFrame, key, value: str, rsd: float = 0.01) -> Dat
     return df.groupBy(key).agg(F.approx_count_distinct(value, rsd).alias("approx_distinct"))
 
 
-def _misra_gries(col: str, k: int):
-    def fold(batches):
-        counters = pd.Series(dtype="int64")
-        rows = 0
-        for batch in batches:
-            values = batch[col].dropna()
-            rows += len(values)
-            counters = counters.add(values.value_counts(), fill_value=0)
-            if len(counters) > k:
-                cut = counters.nlargest(k + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        yield pd.DataFrame({
-            "item": pd.Series(counters.index, dtype="object"),
-            "count": counters.values.astype("int64"),
-            "rows": 0,
-        })
-        yield pd.DataFrame({"item": pd.Series([None], dtype="object"), "count": [0], "rows": [rows]})
-
-    return fold
-
-
-def heavy_hitters(
-    df: DataFrame,
-    col: str,
-    support: float = 0.02,
-    error: float = 0.005,
-    counters: int | None = None,
-) -> DataFrame:
+def heavy_hitters(df: DataFrame, col: str, support: float = 0.02, error: float = 0.005) -> DataFrame:
     """Values whose share of non-null rows is at least ``support``, approximately.
 
     Every value with count >= support * N is reported; no value with count
-    < (support - error) * N is; each reported estimate is below the true
-    count by at most ``error * N``.  Output: ``item, approx_count``.
+    < (support - 2 * error) * N is; each reported estimate is off by at most
+    ``error * N``.  Output: ``item, approx_count``.
     """
-    k = counters or math.ceil(1.0 / error)
-    summaries = df.select(F.col(col).cast("string").alias(col)).mapInPandas(
-        _misra_gries(col, k), "item string, count bigint, rows bigint"
-    )
-    # One aggregate merges the summaries; the row total rides along under a
-    # null item, so the partitions are summarised once.
-    merged = summaries.groupBy("item").agg(
-        F.sum("count").alias("approx_count"), F.sum("rows").alias("rows")
+    most, tracked = math.ceil(1 / (support - error)) + 1, math.ceil(8 / error)
+    name = f"`{col}`"
+    top = df.agg(F.expr(f"approx_top_k({name}, {most}, {tracked})").alias("top"), F.count(col).alias("rows"))
+    items = top.select("rows", F.inline("top"))
+    return items.where(F.col("count") >= F.lit(support - error) * F.col("rows")).select(
+        "item", F.col("count").alias("approx_count")
     )
-    total = merged.filter(F.col("item").isNull()).select("rows").scalar()
-    return merged.filter(
-        F.col("item").isNotNull() & (F.col("approx_count") >= F.lit(support - error) * total)
-    ).select("item", "approx_count")

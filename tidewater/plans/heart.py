@@ -136,7 +136,7 @@ def decode_cardiology(messages: DataFrame) -> DataFrame:
     ).select(
         *messages.columns,
         F.col("key").cast("string").alias("key_text"),
-        *[F.when(ok, F.trim(F.col(f"_d.{c}")).try_cast("float")).alias(c) for c in MESSAGE_FIELDS],
+        *[F.when(ok, lenient_number(F.col(f"_d.{c}"), "float")).alias(c) for c in MESSAGE_FIELDS],
         F.when(~ok, value).alias("corrupt"),
     )
 

@@ -42,6 +42,12 @@ def clean_passengers(raw: DataFrame) -> DataFrame:
     return cleaned.select("passenger_id", "Survived", "Pclass", "Sex", "Age", "Fare", "Embarked")
 
 
+def trainable_passengers(spark: SparkSession, root: str) -> DataFrame:
+    """Complete passengers whose categories are real ones: neither blank nor ``NaN``."""
+    named = [(F.trim(c) != "") & (F.lower(F.trim(c)) != "nan") for c in CATEGORIES]
+    return passenger_clean_rows(spark, root).where(named[0] & named[1])
+
+
 def passenger_clean_rows(spark: SparkSession, root: str) -> DataFrame:
     """Typed, complete passenger rows."""
     return clean_passengers(read_table(spark, root, "passengers"))
@@ -82,7 +88,7 @@ def _scored(model, rows: DataFrame) -> DataFrame:
 
 def passenger_survival_training(spark: SparkSession, root: str) -> DataFrame:
     """Fit index -> assemble -> MLP on training rows, save it, score the held-out rows."""
-    clean = passenger_clean_rows(spark, root)
+    clean = trainable_passengers(spark, root)
     train, test = train_test_split(clean, "passenger_id")
     model = pipeline_fit(train, mlp_recipe(FEATURES, CATEGORIES, "Survived", LAYERS))
     path = model_save(model, passenger_model_folder(spark, root))
@@ -94,7 +100,7 @@ def passenger_model_reload(spark: SparkSession, root: str) -> DataFrame:
     folder = passenger_model_folder(spark, root)
     if latest_model_path(spark, folder) is None:
         passenger_survival_training(spark, root)
-    _, test = train_test_split(passenger_clean_rows(spark, root), "passenger_id")
+    _, test = train_test_split(trainable_passengers(spark, root), "passenger_id")
     return _scored(model_load(latest_model_path(spark, folder)), test)
 
 

@@ -54,7 +54,8 @@ def write_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet") -
         return
     pending = f"{root}/_pending/batch_id={batch_id}-{uuid.uuid4().hex}"
     df.write.format(fmt).save(pending)
-    rename(spark, pending, final)
+    if not rename(spark, pending, final):
+        raise OSError(f"micro-batch {batch_id} could not be moved to {final}")
 
 
 def stream_resume(
