@@ -1,8 +1,8 @@
 """Token-id files with constant-time access by document key.
 
 A store is a folder of shards in rising key order.  A shard is two files: the
-raw ids of its documents, one after the other as little-endian unsigned 32-bit
-integers, and an index (an ``npz`` archive) with each document's key and
+raw ids of its documents, one after the other as little-endian unsigned integers
+of 16 bits if the whole vocabulary fits, else of 32, and an index (an ``npz`` archive) with each document's key and
 offset and a minimal perfect hash from keys to documents.  The manifest, a
 Parquet table, names the shards that count; files that a lost or repeated task
 left behind are in no manifest and are never read.
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm import perfect_hash
-from tidewater.llm.tokens import ID_BYTES, encode_column, tokenizer_path
+from tidewater.llm.tokens import ID_BYTES, encode_column, encoder, tokenizer_path
 from tidewater.session import run_folder
 from tidewater.sources.tables import read_table
 
@@ -31,14 +31,14 @@ _MANIFEST = "shard long, file string, first_key long, last_key long, documents l
 _READ_BYTES = 16 << 20
 
 
-def _index(keys: list[int | None], ends: list[int]) -> bytes:
+def _index(keys: list[int | None], ends: list[int], width: int) -> bytes:
     """Index of one shard; keys come sorted, nulls first, and may repeat."""
     nulls = sum(key is None for key in keys)
     known = np.array(keys[nulls:], np.int64)
     distinct, first, rows = np.unique(known, return_index=True, return_counts=True)
     out = io.BytesIO()
     np.savez(
-        out, nulls=np.int64(nulls), keys=known, offsets=np.array([0, *ends], np.int64),
+        out, width=np.int64(width), nulls=np.int64(nulls), keys=known, offsets=np.array([0, *ends], np.int64),
         first=first + nulls, rows=rows, **perfect_hash.build(distinct),
     )
     return out.getvalue()
@@ -55,7 +55,8 @@ def write_store(
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        end, shard = np.array([end_id], "<u4").tobytes(), TaskContext.get().partitionId()
+        width = 2 if max(encoder(tokenizer).size - 1, end_id) < 1 << 16 else ID_BYTES
+        shard = TaskContext.get().partitionId()
         store, path = fs.FileSystem.from_uri(folder)
         store.create_dir(path, recursive=True)
         name, keys, ends, size = f"{shard:08d}-{uuid.uuid4().hex}", [], [], 0
@@ -63,11 +64,12 @@ def write_store(
             for batch in batches:
                 keys += batch.column(0).to_pylist()
                 for _, ids in encode_column(tokenizer, batch.column(1)):
-                    out.write(ids + end)
+                    whole = np.append(np.frombuffer(ids, "<u4"), np.uint32(end_id))
+                    out.write(whole.astype(f"<u{width}").tobytes())
                     size += len(ids) // ID_BYTES + 1
                     ends.append(size)
         with store.open_output_stream(f"{path}/{name}.npz") as out:
-            out.write(_index(keys, ends))
+            out.write(_index(keys, ends, width))
         known = [key for key in (keys[-1:] + keys) if key is not None]
         row = [shard, name, min(known, default=None), max(known, default=None), len(keys), size]
         kinds = [pa.int64(), pa.string(), *[pa.int64()] * 4]
@@ -96,10 +98,11 @@ def find_documents(spark: SparkSession, folder: str, key: int) -> list[np.ndarra
         at = int(perfect_hash.find(index, np.array([key]))[0])
         if at < 0:
             continue
+        width = int(index["width"])
         with store.open_input_file(f"{path}/{shard['file']}.ids") as payload:
             for row in range(index["first"][at], index["first"][at] + index["rows"][at]):
-                start, end = index["offsets"][row : row + 2].tolist()
-                found.append(np.frombuffer(payload.read_at((end - start) * ID_BYTES, start * ID_BYTES), "<u4"))
+                start, end = (index["offsets"][row : row + 2] * width).tolist()
+                found.append(np.frombuffer(payload.read_at(end - start, start), f"<u{width}").astype("<u4"))
     return found
 
 
@@ -107,13 +110,14 @@ def read_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Read every document back through the index: key, place in the whole store, length and checksum.
 
     ``start`` counts the ids of all documents before it.  ``ids_crc32`` is the
-    unsigned CRC-32 of the stored bytes.
+    unsigned CRC-32 of the ids as little-endian unsigned 32-bit integers.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = fs.FileSystem.from_uri(folder)
         for shard in (row for batch in batches for row in batch.to_pylist()):
             index = _load(store, path, shard["file"])
+            width = int(index["width"])
             distinct = index["keys"][index["first"] - index["nulls"]]
             at = perfect_hash.find(index, distinct)
             nulls = np.arange(index["nulls"])
@@ -123,10 +127,11 @@ def read_digests(spark: SparkSession, folder: str) -> DataFrame:
             sums = []
             with store.open_input_stream(f"{path}/{shard['file']}.ids", buffer_size=1 << 20) as payload:
                 for length in (ends - starts).tolist():
-                    left, crc = length * ID_BYTES, 0
+                    left, crc = length * width, 0
                     while left:
                         data = payload.read(min(left, _READ_BYTES))
-                        crc, left = zlib.crc32(data, crc), left - len(data)
+                        crc = zlib.crc32(np.frombuffer(data, f"<u{width}").astype("<u4"), crc)
+                        left -= len(data)
                     sums.append(crc)
             keys = [None] * len(nulls) + np.repeat(distinct, index["rows"][at]).tolist()
             columns = [keys, starts + shard["base"], ends - starts, sums]

@@ -42,6 +42,7 @@ class PieceEncoder:
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
+        self.size = self._tokenizer.get_vocab_size(with_added_tokens=True)
         self._known: dict[str, bytes] = {}
         self._marks = dict(zip(".,", self._ids([".", ","]), strict=True))
 
