@@ -57,9 +57,11 @@ def test_no_version_before_a_model_is_complete(spark, scratch):
     from pyspark.ml import Pipeline
     from pyspark.ml.feature import VectorAssembler
 
-    from tidewater.operators.ml import model_save
+    from tidewater.operators.ml import model_quality, model_save
 
     model = Pipeline(stages=[VectorAssembler(inputCols=["id"], outputCol="v")]).fit(spark.range(2))
-    path = model_save(model, f"{scratch}/models")
-    spark.range(1).write.parquet(f"{scratch}/models_pending/v99999999999999999999-x/metadata")
+    path = model_save(model, f"{scratch}/models", spark.range(1))
+    for folder in ("models", "models_pending"):
+        spark.range(1).write.parquet(f"{scratch}/{folder}/v99999999999999999999-x/metadata")
+    assert [r["version"] for r in model_quality(spark, f"{scratch}/models").collect()] == [path.rsplit("/", 1)[1]]
     assert latest_model_path(spark, f"{scratch}/models").endswith(path.rsplit("/", 1)[1])

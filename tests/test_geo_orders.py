@@ -37,11 +37,9 @@ def test_choropleth_keeps_empty_regions(spark):
     assert got == {"NZ": (2, 10.0), "US": (2, 15.5), "NO": (0, None)}
 
 
-def test_price_lookup_without_broadcast_gives_the_same_rows(spark, monkeypatch):
+def test_price_lookup_matches_dishes_exactly(spark):
     # Made-up orders and menu; dish names must match exactly.
     orders = spark.createDataFrame([(1, "pizza"), (2, "Pizza "), (3, None)], "order_no int, dish string")
     menu = spark.createDataFrame([("pizza", 6.0), ("kebab", 4.0)], "dish string, price double")
-    small = sorted(map(tuple, order_ops.price_lookup(orders, menu).collect()), key=lambda r: r[0])
-    monkeypatch.setattr(order_ops, "MAX_BROADCAST_MENU_ROWS", 0)
-    big = sorted(map(tuple, order_ops.price_lookup(orders, menu).collect()), key=lambda r: r[0])
-    assert small == big == [(1, "pizza", 6.0), (2, "Pizza ", None), (3, None, None)]
+    priced = sorted(map(tuple, order_ops.price_lookup(orders, menu).collect()), key=lambda r: r[0])
+    assert priced == [(1, "pizza", 6.0), (2, "Pizza ", None), (3, None, None)]

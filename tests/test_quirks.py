@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidewater.operators.ml import string_index, train_test_split
@@ -9,7 +10,7 @@ from tidewater.operators.orders import decode_order_messages
 from tidewater.operators.documents import geo_point
 from tidewater.plans.heart import FEATURES, typed_readings
 from tidewater.plans.passengers import clean_passengers
-from tidewater.sources.csv import csv_scan_header
+from tidewater.sources.csv import csv_scan_header, csv_scan_typed
 
 
 def test_passenger_cleaning_markers(spark):
@@ -91,10 +92,7 @@ def test_order_numbers_are_whole_numbers(spark):
     assert got == [12, 7, None, None, 1000]
 
 
-def test_typed_csv_scan_checks_the_header(spark, scratch):
-    import pytest
-    from tidewater.sources.csv import csv_scan_typed
-
+def test_typed_csv_scan_binds_by_name(spark, scratch):
     path = os.path.join(scratch, "flowers.csv")
     # Made-up flower measurements.
     with open(path, "w") as out:
@@ -102,8 +100,21 @@ def test_typed_csv_scan_checks_the_header(spark, scratch):
     good = csv_scan_typed(spark, path, "sepal_length float, species string").collect()
     # 32-bit floats: compare at one decimal.
     assert [(round(r["sepal_length"], 1), r["species"]) for r in good] == [(5.1, "setosa"), (6.2, "virginica")]
+    turned = csv_scan_typed(spark, path, "species string, sepal_length float").collect()
+    assert [(r["sepal_length"], r["species"]) for r in turned] == [(r["sepal_length"], r["species"]) for r in good]
     with pytest.raises(Exception):
-        csv_scan_typed(spark, path, "species string, sepal_length float").collect()
+        csv_scan_typed(spark, path, "petal_length float").collect()
+
+
+def test_csv_files_with_different_column_orders(spark, scratch):
+    # Made-up measurements; one file name holds characters that paths escape.
+    with open(os.path.join(scratch, "a%20 b.csv"), "w") as out:
+        out.write('flower_id,width,species\n1,5.10,"a, ""b"""\n2,"5,1", c \n')
+    with open(os.path.join(scratch, "c.csv"), "w") as out:
+        out.write("species,flower_id,width\nNone,3,5.1f\n,4,?\n")
+    open(os.path.join(scratch, "empty.csv"), "w").close()
+    rows = csv_scan_typed(spark, scratch, "flower_id long, width double, species string").collect()
+    assert sorted(map(tuple, rows)) == [(1, 5.1, 'a, "b"'), (2, None, " c "), (3, None, "None"), (4, None, None)]
 
 
 def test_package_is_shipped_to_executors(spark, sf001):

@@ -9,6 +9,7 @@ from tidewater.operators.documents import doc_upsert
 from tidewater.operators.orders import decode_order_messages
 from tidewater.streaming.documents import (
     csv_stream_scan,
+    landed_rows,
     merge_change_stream,
     read_documents,
     read_merged,
@@ -29,10 +30,10 @@ def _lines(spark, start, n):
 
 def test_relay_resumes_without_loss_or_repeats(spark, scratch):
     landing, sink, cp = (os.path.join(scratch, d) for d in ("landing", "sink", "cp"))
-    _lines(spark, 0, 2500).write.option("maxRecordsPerFile", 1000).parquet(landing)
+    _lines(spark, 0, 2500).coalesce(1).write.parquet(landing)
     schema = spark.read.parquet(landing).schema
-    q = line_stream_relay(spark, landing, schema, sink, cp)
-    assert all(p["numInputRows"] <= 1000 for p in q.recentProgress)
+    _, q = line_stream_relay(spark, landing, schema, sink, cp)
+    assert len(q.recentProgress) >= 3 and all(p["numInputRows"] <= 1000 for p in q.recentProgress)
     _lines(spark, 2500, 700).write.mode("append").parquet(landing)
     line_stream_relay(spark, landing, schema, sink, cp)
     got = spark.read.parquet(sink)
@@ -55,13 +56,13 @@ def test_word_count_batches_continue_after_restart(spark, scratch):
 
 def test_csv_documents_ids_per_batch(spark, scratch):
     landing, sink, cp = (os.path.join(scratch, d) for d in ("landing", "docs", "cp"))
-    header = ["reading_id", "age"]
+    columns = [["reading_id", "age"], ["age", "reading_id"]]
     for k, rows in enumerate([[(5, "63"), (2, " 41.0 ")], [(9, "?"), (7, "")]]):
-        spark.createDataFrame(rows, "reading_id int, age string").coalesce(1).write.option(
+        spark.createDataFrame(rows, "reading_id int, age string").select(*columns[k]).coalesce(1).write.option(
             "header", True).option("ignoreLeadingWhiteSpace", False).option(
             "ignoreTrailingWhiteSpace", False).csv(os.path.join(landing, f"b{k}"))
-        stream = csv_stream_scan(spark, landing + "/*", header)
-        to_docs = lambda b: b.select(F.col("reading_id").cast("bigint"), F.trim("age").try_cast("float").alias("age"))
+        stream = csv_stream_scan(spark, landing + "/*")
+        to_docs = lambda b: landed_rows(b).select(F.col("reading_id").cast("bigint"), F.trim("age").try_cast("float").alias("age"))
         stream_index_sink(stream, to_docs, "reading_id", sink, cp)
     got = sorted((r["_id"], r["reading_id"], r["age"]) for r in read_documents(spark, sink).collect())
     assert got == [("0-0", 2, 41.0), ("0-1", 5, 63.0), ("1-0", 7, None), ("1-1", 9, None)]
@@ -170,13 +171,16 @@ def test_relay_can_run_continuously(spark, scratch):
     landing, sink, cp = (os.path.join(scratch, d) for d in ("landing", "sink", "cp"))
     _lines(spark, 0, 50).write.parquet(landing)
     schema = spark.read.parquet(landing).schema
-    query = line_stream_relay(spark, landing, schema, sink, cp, trigger={"processingTime": "1 second"})
+    queries = line_stream_relay(spark, landing, schema, sink, cp, trigger={"processingTime": "1 second"})
     try:
-        query.processAllAvailable()
+        for query in queries:
+            query.processAllAvailable()
         _lines(spark, 50, 30).write.mode("append").parquet(landing)
-        query.processAllAvailable()
+        for query in queries:
+            query.processAllAvailable()
     finally:
-        query.stop()
+        for query in queries:
+            query.stop()
     assert spark.read.parquet(sink).count() == 80
 
 

@@ -10,6 +10,7 @@ training rows only.
 
 from __future__ import annotations
 
+import logging
 import time
 import uuid
 
@@ -35,6 +36,11 @@ from pyspark.sql import functions as F
 from tidewater.functions.split import is_training
 from tidewater.session import rename
 
+logger = logging.getLogger(__name__)
+
+# Folder inside a model version that holds its held-out figures, written last.
+FIGURES = "held_out_figures"
+
 
 def train_test_split(df: DataFrame, key: str, train_percent: int = 80, seed: int = 42):
     """Disjoint (train, test) by a seeded hash of ``key``; repeatable on any layout."""
@@ -130,21 +136,63 @@ def pipeline_fit(train: DataFrame, recipe: Pipeline) -> PipelineModel:
         cached.unpersist()
 
 
-def model_save(model: PipelineModel, folder: str) -> str:
-    """Save a fitted pipeline as a new version under ``folder``; returns its path.
+def model_save(model: PipelineModel, folder: str, figures: DataFrame) -> str:
+    """Save a fitted pipeline and its held-out ``figures`` as a new version under ``folder``.
 
     Versions are never overwritten: each save writes a new subfolder whose
     name sorts after the earlier ones.  A version is written aside and moved
-    into place once complete, so readers never meet half a model.
+    into place once complete, so readers never meet half a model.  Returns its path.
     """
     name = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     pending, path = f"{folder}_pending/{name}", f"{folder}/{name}"
     model.write().save(pending)
+    figures.coalesce(1).write.parquet(f"{pending}/{FIGURES}")
     if not rename(SparkSession.active(), pending, path):
         raise OSError(f"the model could not be moved to {path}")
+    report(name, figures.sparkSession.read.parquet(f"{path}/{FIGURES}"))
     return path
 
 
+def report(name: str, figures: DataFrame) -> None:
+    """Log the one row of ``figures`` for the model or job called ``name``."""
+    logger.info("%s: %s", name, figures.first().asDict())
+
+
+def label_quality(scored: DataFrame, label: str, prediction: str = "prediction") -> DataFrame:
+    """``held_out`` rows, ``majority_share`` and ``accuracy`` of scored rows, as one row."""
+    counts = scored.groupBy(label).agg(
+        F.count("*").alias("rows"), F.count_if(F.col(prediction) == F.col(label)).alias("right")
+    )
+    rows = F.sum("rows")
+    return counts.agg(
+        F.coalesce(rows, F.lit(0)).alias("held_out"), F.try_divide(F.max("rows"), rows).alias("majority_share"),
+        F.try_divide(F.sum("right"), rows).alias("accuracy"),
+    )
+
+
+def binary_quality(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
+    """Counts, accuracy, precision and recall of rows labelled and predicted 0 or 1, as one row."""
+    yes, said = F.col(label) == 1, F.col(prediction) == 1
+    counts = scored.agg(
+        F.count("*").alias("held_out"), F.count_if(yes).alias("positives"),
+        F.count_if(yes & said).alias("true_positives"), F.count_if(~yes & said).alias("false_positives"),
+    )
+    return counts.select(
+        "held_out", "positives",
+        F.expr("try_divide(greatest(positives, held_out - positives), held_out)").alias("majority_share"),
+        "true_positives", "false_positives",
+        F.expr("try_divide(held_out - positives - false_positives + true_positives, held_out)").alias("accuracy"),
+        F.expr("try_divide(true_positives, true_positives + false_positives)").alias("precision"),
+        F.expr("try_divide(true_positives, positives)").alias("recall"),
+    )
+
+
+def model_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The held-out figures of every complete version under ``folder``, with its name as ``version``."""
+    version = F.element_at(F.split("_metadata.file_path", "/"), -3)
+    return spark.read.parquet(f"{folder}/v*/{FIGURES}").select(version.alias("version"), "*")
+
+
 def model_load(path: str) -> PipelineModel:
     """Load one saved pipeline version."""
     return PipelineModel.load(path)
@@ -154,7 +202,7 @@ def latest_model_path(spark, folder: str) -> str | None:
     """Path of the newest saved version under ``folder``, or None."""
     from tidewater.session import latest_subfolder
 
-    return latest_subfolder(spark, folder, "metadata")
+    return latest_subfolder(spark, folder, FIGURES)
 
 
 def accuracy(predictions: DataFrame, label: str, prediction: str = "prediction") -> float:
@@ -175,29 +223,7 @@ def as_array(vector: Column | str) -> Column:
     return vector_to_array(F.col(vector) if isinstance(vector, str) else vector, "float64")
 
 
-def _fit_and_score(train: DataFrame, test: DataFrame, recipe: Pipeline) -> DataFrame:
-    return pipeline_fit(train, recipe).transform(test)
-
-
-def mlp_classify(
-    train: DataFrame, test: DataFrame, features: list[str], categories: dict[str, str],
-    label: str, layers: list[int],
-) -> DataFrame:
-    """Fit :func:`mlp_recipe` on ``train`` and add predictions to ``test``."""
-    return _fit_and_score(train, test, mlp_recipe(features, categories, label, layers))
-
-
-def svc_classify(train: DataFrame, test: DataFrame, features: list[str], label: str) -> DataFrame:
-    """Fit :func:`svc_recipe` on ``train`` and add predictions to ``test``."""
-    return _fit_and_score(train, test, svc_recipe(features, label))
-
-
 def text_classify(train: DataFrame, test: DataFrame, text: str, label: str) -> DataFrame:
     """Fit :func:`text_recipe` on ``train``; ``test`` gains the predicted category text."""
     model = pipeline_fit(train, text_recipe(text, label))
     return index_to_label(model, model.transform(test))
-
-
-def model_save_load(model: PipelineModel, folder: str) -> PipelineModel:
-    """Save ``model`` as a new version under ``folder`` and load that version back."""
-    return model_load(model_save(model, folder))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def with_rank(df: DataFrame, key: str, name: str = "idx", partitions: int | None = None):
+def with_rank(df: DataFrame, key: str, name: str = "idx"):
     """Return ``(ranked, cached)``: ``df`` with a 0-based rank column by ``key``.
 
     ``key`` must be unique (as a record id is): equal keys would share one
@@ -22,9 +22,8 @@ def with_rank(df: DataFrame, key: str, name: str = "idx", partitions: int | None
     ``cached`` is the persisted range-partitioned copy both branches read;
     the caller unpersists it once the result is written.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     parted = (
-        df.repartitionByRange(n, key)
+        df.repartitionByRange(key)
         .sortWithinPartitions(key)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())

@@ -51,23 +51,17 @@ def polarity_view(df: DataFrame, text: str = "message") -> DataFrame:
     )
 
 
-# Largest word list broadcast to every task; a bigger one is joined by shuffle.
-MAX_BROADCAST_LEXICON_ROWS = 1_000_000
-
-
 def sentiment_enrich_table(
     df: DataFrame, text: str, id_col: str, lexicon: DataFrame, word: str = "word", weight: str = "weight"
 ) -> DataFrame:
     """:func:`sentiment_enrich` for a word list kept as a table (any size).
 
-    Tokens are exploded and joined with the lexicon (broadcast after its
-    row count is checked), summed per row id with a partial aggregate, and
+    Tokens are exploded and joined with the lexicon (broadcast by
+    Spark while it is small), summed per row id with a partial aggregate, and
     joined back by ``id_col``, which must be unique.  Rows whose tokens hold
     no lexicon word score 0; null text gives a null struct.
     """
     words = lexicon.select(F.col(word).alias("_w"), F.col(weight).cast("int").alias("_v"))
-    if lexicon.count() <= MAX_BROADCAST_LEXICON_ROWS:
-        words = F.broadcast(words)
     tokens = df.select(F.col(id_col).alias("_id"), F.explode(search_tokens(F.col(text))).alias("_t"))
     sums = tokens.join(words, tokens["_t"] == words["_w"]).groupBy("_id").agg(F.sum("_v").alias("_score"))
     joined = df.join(sums, df[id_col] == sums["_id"], "left")

@@ -15,19 +15,25 @@ from tidewater.functions.numbers import lenient_number
 from tidewater.operators.ml import (
     accuracy,
     as_array,
+    binary_quality,
     latest_model_path,
     majority_share,
     model_load,
+    model_quality,
     model_save,
     pipeline_fit,
+    report,
     standard_scale,
     svc_recipe,
     train_test_split,
     vector_assemble,
 )
+from tidewater.operators.panels import date_histogram
 from tidewater.session import run_folder, stable_folder
 from tidewater.sources.tables import read_table
-from tidewater.sources.topics import envelope, read_published, topic_publish, topic_read
+from tidewater.sources.topics import envelope, read_published, topic_publish, topic_read, topic_subscribe
+from tidewater.streaming.runner import read_batches
+from tidewater.streaming.topics import stream_score
 
 # The twelve model features, in model order (thalachh is not one of them).
 FEATURES = ["age", "sex", "cp", "trtbps", "chol", "fbs", "restecg", "exng", "oldpeak", "slp", "caa", "thall"]
@@ -63,7 +69,8 @@ def train_heart_svm(raw: DataFrame, model_path: str) -> DataFrame:
     typed = complete(typed_readings(raw), FEATURES + [LABEL])
     train, test = train_test_split(typed, "reading_id")
     model = pipeline_fit(train, svc_recipe(FEATURES, LABEL, max_iter=100, reg=0.1))
-    return _scored(model_load(model_save(model, model_path)), test)
+    saved = model_save(model, model_path, binary_quality(_scored(model, test)))
+    return _scored(model_load(saved), test)
 
 
 def _scored(model, typed: DataFrame) -> DataFrame:
@@ -94,10 +101,21 @@ def heart_scaled_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def heart_batch_scoring(spark: SparkSession, root: str) -> DataFrame:
-    """Score every complete reading with the saved SVM; the model is not refitted."""
+    """Score every complete reading with the saved SVM, not refitted; held-out accuracy is logged."""
     model = heart_model(spark, root)
-    rows = complete(heart_typed_rows(spark, root), FEATURES + [LABEL])
-    return _scored(model, rows)
+    scored = _scored(model, complete(heart_typed_rows(spark, root), FEATURES + [LABEL]))
+    report("heart_batch_scoring", binary_quality(train_test_split(scored, "reading_id")[1]))
+    return scored
+
+
+def heart_model_quality(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Train a new version of the heart model and list the held-out figures of all versions.
+
+    ``folder`` keeps the versions; without it a new one is taken.
+    """
+    folder = folder or run_folder(spark, "heart_models")
+    train_heart_svm(read_table(spark, root, "heart_readings"), folder)
+    return model_quality(spark, folder)
 
 
 def heart_holdout_accuracy(spark: SparkSession, root: str) -> tuple[float, float]:
@@ -165,37 +183,52 @@ SELECT partition, "offset", k AS key, """ + ", ".join(
 ) + ", CASE WHEN NOT ok THEN v END AS corrupt FROM j"
 
 
-def heart_stream_scoring(spark: SparkSession, root: str) -> DataFrame:
-    """Score cardiology messages as they arrive with the saved SVM.
+def score_arrivals(spark: SparkSession, root: str, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Score cardiology messages as they arrive; returns (scored records, rejected messages).
 
-    The topic is read as a stream from its earliest message; the model is
-    loaded once; messages that are not JSON objects or lack a feature go to
-    a quarantine folder; predictions are appended to a sink folder, and the
-    stream's checkpoint lets it resume without loss or repeats.
+    The topic is read as a stream from its earliest message and scored with the
+    saved SVM.  Each scored record is stored with its prediction below ``folder``;
+    messages that are not JSON objects or lack a feature go to a quarantine there.
+    A later call with the same ``folder`` goes on where this one stopped.
     """
-    from tidewater.sources.topics import topic_subscribe
-    from tidewater.streaming.topics import stream_score
-
     model = heart_model(spark, root)
     decoded = decode_cardiology(topic_subscribe(spark, root, "topic_messages", [TOPIC]))
     good = F.col("corrupt").isNull()
     for c in FEATURES:
         good = good & F.col(c).isNotNull()
-    folder = run_folder(spark, "heart_stream_scoring")
+    source = ["partition", "offset", F.col("key_text").alias("key"), "timestamp"]
+    record, rejected = [*source, *FEATURES], [*source, F.col("value").cast("string").alias("value")]
     stream_score(
-        decoded, good, model,
-        keep=["partition", "offset", F.col("key_text").alias("key")],
-        sink=f"{folder}/predictions", quarantine=f"{folder}/quarantine",
-        checkpoint=f"{folder}/checkpoint",
-        bad_cols=["partition", "offset", F.col("key_text").alias("key"),
-                  F.col("value").cast("string").alias("value")],
+        decoded, good, model, keep=record, bad_cols=rejected,
+        sink=f"{folder}/predictions", quarantine=f"{folder}/quarantine", checkpoint=f"{folder}/checkpoint",
     )
-    from tidewater.streaming.runner import read_batches
+    scored = decoded.select(*record, F.lit(None).cast("double").alias("prediction")).schema
+    return (read_batches(spark, f"{folder}/predictions", scored),
+            read_batches(spark, f"{folder}/quarantine", decoded.select(*rejected).schema))
+
+
+def heart_stream_scoring(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """The saved SVM's prediction for every complete cardiology message, scored as a stream.
+
+    A call with the ``folder`` of an earlier one goes on where that one stopped.
+    """
+    scored, _ = score_arrivals(spark, root, folder or run_folder(spark, "heart_stream_scoring"))
+    return scored.select("partition", "offset", "key", "prediction")
+
+
+def heart_alert_panel(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Per day, how many arriving records were scored, rejected and found at risk; empty days kept.
+
+    A call with the ``folder`` of an earlier one goes on where that one stopped.
+    """
+    scored, rejected = score_arrivals(spark, root, folder or run_folder(spark, "heart_alerts"))
+    seen = scored.select("timestamp", "prediction").unionByName(rejected.select("timestamp"), allowMissingColumns=True)
+    days = date_histogram(seen, "timestamp", interval="day", metrics={
+        "scored": F.count("prediction"), "rejected": F.count_if(F.col("prediction").isNull()),
+        "at_risk": F.count_if(F.col("prediction") == 1),
+    })
+    return days.select(F.col("bucket_start").cast("date").alias("day"), "scored", "rejected", "at_risk")
 
-    schema = decoded.select(
-        "partition", "offset", F.col("key_text").alias("key"), F.lit(None).cast("double").alias("prediction")
-    ).schema
-    return read_batches(spark, f"{folder}/predictions", schema)
 
 HEART_SCALED_FEATURES_SQL = (
     "WITH t AS (" + HEART_TYPED_ROWS_SQL + "), c AS (SELECT * FROM t WHERE "

@@ -62,6 +62,23 @@ def inspection_map_clusters(spark: SparkSession, root: str) -> DataFrame:
     return geo_grid_clusters(located, F.col("p.lat"), F.col("p.lon"), MAP_PRECISION)
 
 
+def inspection_risk_map(spark: SparkSession, root: str) -> DataFrame:
+    """Map clusters of the businesses whose latest inspection speaks of a high risk.
+
+    The change feed is merged into the documents, which are written with their
+    location as a geo point to a new folder and searched there.
+    """
+    changes = read_table(spark, root, "inspection_changes")
+    current = doc_upsert(_inspections(spark, root).select("doc_id", *DOC_FIELDS), changes, "doc_id", "seq")
+    point = geo_point(F.col("business_location.coordinates"), order="latlon")
+    out = run_folder(spark, "inspection_risk_map")
+    current.select("doc_id", *DOC_FIELDS, point.alias("location")).write.parquet(out)
+    docs = spark.read.parquet(out)
+    hits = search_phrase(docs, "doc_id", "risk_category", "High Risk").select(F.col("_id").alias("doc_id"))
+    found = docs.join(hits, "doc_id", "left_semi")
+    return geo_grid_clusters(found, F.col("location.lat"), F.col("location.lon"), MAP_PRECISION)
+
+
 def inspection_doc_insert(spark: SparkSession, root: str) -> DataFrame:
     """Insert the inspections twice into a new document table and read it back."""
     docs = _inspections(spark, root).select("doc_id", *SHOWN_FIELDS)
@@ -258,18 +275,26 @@ SELECT coalesce(w.doc_id, c.doc_id) AS doc_id, w.seq,
 FROM inspections c FULL OUTER JOIN w ON c.doc_id = w.doc_id
 """
 
+INSPECTION_RISK_MAP_SQL = INSPECTION_MAP_CLUSTERS_SQL.replace("FROM inspections", f"""
+FROM ({INSPECTION_UPSERT_SQL})""").replace("WHERE len", """
+WHERE list_has_any(
+        list_transform(range(1, len(regexp_extract_all(lower(risk_category), '[\\p{L}\\p{N}]+'))),
+                       i -> regexp_extract_all(lower(risk_category), '[\\p{L}\\p{N}]+')[i:i + 1]),
+        [['high', 'risk']]) AND len""")
+
 
-def inspection_change_stream_merge(spark: SparkSession, root: str) -> DataFrame:
+def inspection_change_stream_merge(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Apply the change feed as a stream, batch by batch, and read the current documents.
 
     Each micro-batch keeps its highest change per id in the table's change
     log; reading merges the log with the starting documents by highest
-    ``seq``, so the result is the same for any batch split or replay.
+    ``seq``, so the result is the same for any batch split or replay.  A call with
+    the ``folder`` of an earlier one goes on where that one stopped.
     """
     from tidewater.sources.tables import stream_table
     from tidewater.streaming.documents import merge_change_stream, read_current
 
-    folder = run_folder(spark, "inspection_change_stream")
+    folder = folder or run_folder(spark, "inspection_change_stream")
     changes = stream_table(spark, root, "inspection_changes").select("doc_id", "seq", *DOC_FIELDS)
     merge_change_stream(changes, "doc_id", "seq", f"{folder}/changes", f"{folder}/checkpoint")
     base = _inspections(spark, root).select("doc_id", *DOC_FIELDS)
@@ -292,11 +317,12 @@ def inspection_risk_classifier(spark: SparkSession, root: str) -> DataFrame:
 
     Words (lower-cased, split on white space) -> hashed term counts ->
     multinomial logistic regression, fitted on the training split only and
-    saved; the result lists each held-out document's true and predicted
+    saved with its held-out accuracy; the result lists each held-out document's true and predicted
     category.
     """
     from tidewater.operators.ml import (
         index_to_label,
+        label_quality,
         model_load,
         model_save,
         pipeline_fit,
@@ -309,6 +335,7 @@ def inspection_risk_classifier(spark: SparkSession, root: str) -> DataFrame:
     )
     train, test = train_test_split(labelled, "doc_id")
     model = pipeline_fit(train, text_recipe("violation_description", "risk_category"))
-    saved = model_load(model_save(model, inspection_model_folder(spark, root)))
+    figures = label_quality(index_to_label(model, model.transform(test)), "risk_category", "predicted_label")
+    saved = model_load(model_save(model, inspection_model_folder(spark, root), figures))
     scored = index_to_label(saved, saved.transform(test))
     return scored.select("doc_id", "risk_category", F.col("predicted_label").alias("prediction"))

@@ -9,12 +9,14 @@ from tidewater.functions.split import is_training
 from tidewater.operators.ml import (
     accuracy,
     as_array,
+    binary_quality,
     latest_model_path,
     majority_share,
     mlp_recipe,
     model_load,
     model_save,
     pipeline_fit,
+    report,
     string_index,
     train_test_split,
     vector_assemble,
@@ -91,7 +93,7 @@ def passenger_survival_training(spark: SparkSession, root: str) -> DataFrame:
     clean = trainable_passengers(spark, root)
     train, test = train_test_split(clean, "passenger_id")
     model = pipeline_fit(train, mlp_recipe(FEATURES, CATEGORIES, "Survived", LAYERS))
-    path = model_save(model, passenger_model_folder(spark, root))
+    path = model_save(model, passenger_model_folder(spark, root), binary_quality(_scored(model, test)))
     return _scored(model_load(path), test)
 
 
@@ -101,7 +103,9 @@ def passenger_model_reload(spark: SparkSession, root: str) -> DataFrame:
     if latest_model_path(spark, folder) is None:
         passenger_survival_training(spark, root)
     _, test = train_test_split(trainable_passengers(spark, root), "passenger_id")
-    return _scored(model_load(latest_model_path(spark, folder)), test)
+    scored = _scored(model_load(latest_model_path(spark, folder)), test)
+    report("passenger_model_reload", binary_quality(scored))
+    return scored
 
 
 def passenger_holdout_accuracy(spark: SparkSession, root: str) -> tuple[float, float]:

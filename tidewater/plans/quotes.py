@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from tidewater.functions.sentiment import DEFAULT_LEXICON
 from tidewater.operators.sentiment import decode_message_body, sentiment_enrich
 from tidewater.session import run_folder
-from tidewater.sources.tables import read_table
+from tidewater.sources.jsonl import json_stream_ingest
+from tidewater.sources.tables import FILES_PER_TRIGGER, read_table
+from tidewater.streaming.runner import read_batches
+from tidewater.streaming.topics import split_stream
 
 
 def _responses(spark: SparkSession, root: str) -> DataFrame:
@@ -64,6 +67,7 @@ FROM s GROUP BY 1
 
 
 RESPONSE_FIELDS = ["url", "status", "fetched_at"]
+RESPONSE_SCHEMA = "response_id long, url string, status int, fetched_at timestamp, body string"
 
 
 def _enriched_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -74,18 +78,19 @@ def _enriched_stream(spark: SparkSession, root: str) -> DataFrame:
     return sentiment_enrich(decode_message_body(stream), "message")
 
 
-def quote_sentiment_flow(spark: SparkSession, root: str) -> DataFrame:
+def quote_sentiment_flow(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Ingest responses continuously, add sentiment, store JSON lines, serve the labelled view.
 
     The stream keeps each response's fetch details in the nested ``fetch``
     field and appends enriched events to a JSON-lines store with exactly-once
-    file commits; the view is read from the store.
+    file commits; the view is read from the store.  A call with the ``folder`` of an
+    earlier one goes on where that one stopped.
     """
     from tidewater.functions.sentiment import polarity_emoji
     from tidewater.sources.tables import stream_table
     from tidewater.streaming.quotes import jsonl_store_read, stream_sentiment_pipeline
 
-    folder = run_folder(spark, "quote_sentiment")
+    folder = folder or run_folder(spark, "quote_sentiment")
     responses = stream_table(spark, root, "quote_responses").select("response_id", "body", *RESPONSE_FIELDS)
     schema = stream_sentiment_pipeline(responses, "body", RESPONSE_FIELDS, f"{folder}/store",
                                        f"{folder}/checkpoint")
@@ -140,3 +145,19 @@ FROM p
 QUOTE_PUSH_DELIVERY_SQL = (
     "SELECT response_id, quote AS message, polarity FROM (" + QUOTE_SENTIMENT_FLOW_SQL + ")"
 )
+
+
+def ingest_landed_responses(spark: SparkSession, landing: str, folder: str) -> DataFrame:
+    """Events from polled responses that land as JSON files, with their fetch details nested.
+
+    Bodies that are not JSON objects go to a quarantine with the file they came in.
+    Progress and results stay below ``folder``, so that a later call takes only new files.
+    """
+    landed = json_stream_ingest(spark, landing, RESPONSE_SCHEMA, target="source", max_files_per_trigger=FILES_PER_TRIGGER)
+    decoded = decode_message_body(landed)
+    event = ["response_id", "message", F.struct(*RESPONSE_FIELDS).alias("http_poller_metadata")]
+    split_stream(
+        decoded, ~F.col("bad"), good_cols=event, bad_cols=["response_id", "body", "source"],
+        sink=f"{folder}/events", quarantine=f"{folder}/quarantine", checkpoint=f"{folder}/checkpoint",
+    )
+    return read_batches(spark, f"{folder}/events", decoded.select(*event).schema)

@@ -22,7 +22,7 @@ def jsonl_load(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def json_stream_ingest(
-    spark: SparkSession, path: str, schema: StructType, target: str = "fetch",
+    spark: SparkSession, path: str, schema: StructType | str, target: str = "fetch",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Landed JSON responses as a stream, with their provenance in a nested field.

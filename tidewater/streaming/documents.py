@@ -4,30 +4,31 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from tidewater.operators.documents import latest_by_key
 from tidewater.operators.ranking import with_rank
 from tidewater.session import has_subfolders
+from tidewater.sources.csv import csv_scan_header
 from tidewater.streaming.runner import run_available, write_batch
 
 
+# What Spark's binary file source yields; only the path is read here, never the content.
+_ARRIVALS = "path string, modificationTime timestamp, length long, content binary"
 
-def csv_stream_scan(spark: SparkSession, landing: str, header: list[str], max_files_per_trigger: int = 1) -> DataFrame:
-    """New headered CSV files as a stream of text columns named by the header.
 
-    The declared header is checked against each file's own header
-    (``enforceSchema=false``), so a file with other columns fails loudly
-    instead of shifting values into the wrong columns; callers then select
-    columns by name.
-    """
-    schema = StructType([StructField(c, StringType()) for c in header])
+def csv_stream_scan(spark: SparkSession, landing: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """Newly landed CSV files as a stream of their paths, for :func:`landed_rows`."""
     return (
-        spark.readStream.schema(schema).option("header", True).option("enforceSchema", False)
-        .option("maxFilesPerTrigger", max_files_per_trigger).csv(landing)
+        spark.readStream.format("binaryFile").schema(_ARRIVALS)
+        .option("maxFilesPerTrigger", max_files_per_trigger).load(landing).select("path")
     )
 
 
+def landed_rows(arrivals: DataFrame) -> DataFrame:
+    """Rows of the CSV files of one micro-batch, each file's columns named by its own header."""
+    return csv_scan_header(arrivals.sparkSession, [row["path"] for row in arrivals.collect()])
+
+
 def stream_index_sink(
     stream: DataFrame, to_docs, order_by: str, sink: str, checkpoint: str,
     trigger: dict | None = None,

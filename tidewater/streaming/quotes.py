@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-import os
+import re
 import time
 import uuid
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -40,28 +41,22 @@ def jsonl_store_read(spark: SparkSession, store: str, schema: StructType) -> Dat
 class FolderReceiver:
     """A receiving endpoint that stores each delivered request as one file.
 
-    It stands in for an HTTP receiver: ``folder`` must be visible to every
-    executor (shared storage).  Each call writes a new file, so a retried
-    delivery may store a body twice but never loses one.
+    It stands in for an HTTP receiver.  ``folder`` is a path or URI on storage that
+    every executor reaches (a shared mount, HDFS, an object store).  Each call writes
+    a new file, so a retried delivery may store a body twice but never loses one.
     """
 
     def __init__(self, folder: str):
-        if folder.startswith("file:"):
-            folder = folder[len("file:"):]
-            while folder.startswith("//"):
-                folder = folder[1:]
-        elif "://" in folder:
-            raise ValueError("a folder receiver needs a path mounted on every executor")
-        self.folder = folder
+        self.folder = re.sub("^file:/+", "file:///", folder)
 
     def __call__(self, bodies: list[str]) -> None:
-        os.makedirs(self.folder, exist_ok=True)
-        name = os.path.join(self.folder, f"delivery-{uuid.uuid4().hex}.jsonl")
-        tmp = name + ".tmp"
-        with open(tmp, "w", encoding="utf-8") as out:
-            for body in bodies:
-                out.write(body + "\n")
-        os.replace(tmp, name)
+        store, folder = fs.FileSystem.from_uri(self.folder)
+        store.create_dir(folder, recursive=True)
+        name = f"delivery-{uuid.uuid4().hex}.jsonl"
+        # Readers skip names that start with a dot, so they never see half a file.
+        with store.open_output_stream(f"{folder}/.{name}") as out:
+            out.write("".join(body + "\n" for body in bodies).encode())
+        store.move(f"{folder}/.{name}", f"{folder}/{name}")
 
 
 def _deliver(send, batch_size: int, attempts: int, backoff: float):
