@@ -17,6 +17,7 @@ CASES = [
     (insp.inspection_date_histogram, insp.INSPECTION_DATE_HISTOGRAM_SQL),
     (insp.inspection_map_clusters, insp.INSPECTION_MAP_CLUSTERS_SQL),
     (insp.inspection_upsert, insp.INSPECTION_UPSERT_SQL),
+    (insp.inspection_risk_map, insp.INSPECTION_RISK_MAP_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 

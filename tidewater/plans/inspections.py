@@ -275,12 +275,10 @@ SELECT coalesce(w.doc_id, c.doc_id) AS doc_id, w.seq,
 FROM inspections c FULL OUTER JOIN w ON c.doc_id = w.doc_id
 """
 
-INSPECTION_RISK_MAP_SQL = INSPECTION_MAP_CLUSTERS_SQL.replace("FROM inspections", f"""
-FROM ({INSPECTION_UPSERT_SQL})""").replace("WHERE len", """
-WHERE list_has_any(
-        list_transform(range(1, len(regexp_extract_all(lower(risk_category), '[\\p{L}\\p{N}]+'))),
-                       i -> regexp_extract_all(lower(risk_category), '[\\p{L}\\p{N}]+')[i:i + 1]),
-        [['high', 'risk']]) AND len""")
+INSPECTION_RISK_MAP_SQL = INSPECTION_MAP_CLUSTERS_SQL.replace(
+    "FROM inspections WHERE", f"""FROM ({INSPECTION_UPSERT_SQL})
+  WHERE ' ' || array_to_string({_TOKENS.format(f="risk_category")}, ' ') || ' ' LIKE '% high risk %' AND"""
+)
 
 
 def inspection_change_stream_merge(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
