@@ -84,8 +84,14 @@ def train_languages(
     """Fit on at most ``training_rows`` texts of each language; rows without language or text are left out."""
     known = docs.select(F.col(lang_col).alias("lang"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     known = known.where("lang is not null and text is not null")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    sample = known.withColumn("n", F.row_number().over(order)).where(F.col("n") <= training_rows)
+    # Rows with the lowest hashes are taken.  A share that holds about twice as many is
+    # cut out before the shuffle, which so stays small however large the corpus.
+    sizes = F.broadcast(known.groupBy("lang").agg(F.count("*").alias("rows")))
+    low = known.withColumn("hash", F.xxhash64("id", "text")).join(sizes, "lang").where(
+        (F.col("hash") / 2.0**64 + 0.5) * F.col("rows") <= 2 * training_rows
+    )
+    order = Window.partitionBy("lang").orderBy("hash", "id")
+    sample = low.withColumn("n", F.row_number().over(order)).where(F.col("n") <= training_rows)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
