@@ -13,17 +13,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def with_rank(df: DataFrame, key: str, name: str = "idx"):
+def with_rank(df: DataFrame, key: str, name: str = "idx", partitions: int | None = None):
     """Return ``(ranked, cached)``: ``df`` with a 0-based rank column by ``key``.
 
     ``key`` must be unique (as a record id is): equal keys would share one
     range partition.
 
     ``cached`` is the persisted range-partitioned copy both branches read;
-    the caller unpersists it once the result is written.
+    the caller unpersists it once the result is written.  Without a number of
+    ``partitions`` Spark merges small ones, which suits small micro-batches.
     """
     parted = (
-        df.repartitionByRange(key)
+        df.repartitionByRange(*([partitions] if partitions else []), key)
         .sortWithinPartitions(key)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())
