@@ -11,7 +11,9 @@ and groups are compared instead of documents:
    meet at a common shingle, but those are only chained, never paired off.
 3. Paired candidates whose counts of elements in 256 classes rule out enough overlap go.
 4. What is still connected forms a cluster.  Its groups are expanded to documents,
-   and these are compared exactly, in blocks of bounded size.
+   and these are compared exactly, in blocks of bounded size: first every block with
+   one of them, which joins up a family of copies, then only the documents that are
+   still outside the cluster's largest family with all others.
 """
 
 from __future__ import annotations
@@ -237,13 +239,51 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return first
 
 
-def _links(docs: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
-    """Verified links between documents of one cluster, as few as keep the connections."""
+def _share(blocks: str) -> F.Column:
+    """The block, of so many, that a document belongs to."""
+    return F.pmod(F.xxhash64("id"), F.col(blocks))
+
+
+def _all_with_one(members: DataFrame) -> DataFrame:
+    """Blocks of each cluster's documents: the first meets all, the others meet the first only."""
+    sizes = members.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    placed = members.join(sizes, "cluster").withColumn("own", _share("blocks"))
+    return placed.withColumn("reach", F.when(F.col("own") == 0, F.col("blocks")).otherwise(1))
+
+
+def _strays_with_all(placed: DataFrame, components: DataFrame) -> DataFrame:
+    """Blocks for what the first comparison left open.
+
+    Documents outside the largest component of their cluster come first and meet
+    all blocks; those inside are linked already and meet only the former.
+    """
+    known = placed.where("blocks > 1").join(components.withColumnRenamed("node", "id"), "id", "left")
+    known = known.select("id", "cluster", F.coalesce("component", "id").alias("component"))
+    sizes = known.groupBy("cluster", "component").agg(F.count("*").alias("n"))
+    largest = sizes.groupBy("cluster").agg(
+        F.max_by("component", F.struct("n", "component")).alias("largest"),
+        F.ceil((F.sum("n") - F.max("n")) / BLOCK).alias("outside"),
+        F.ceil(F.max("n") / BLOCK).alias("inside"),
+    )
+    inner, outside = F.col("component") == F.col("largest"), F.col("outside")
+    return known.join(largest.where("outside > 0"), "cluster").select(
+        "id",
+        "cluster",
+        F.when(inner, outside + _share("inside")).otherwise(_share("outside")).alias("own"),
+        F.when(inner, outside).otherwise(outside + F.col("inside")).alias("reach"),
+    )
+
+
+def _links(docs: DataFrame, placed: DataFrame, width: int, percent: int) -> DataFrame:
+    """Verified links between documents of one cluster, as few as keep the connections.
+
+    A document of block ``own`` is compared with the first ``reach`` blocks.
+    """
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shingle_set(text.as_py(), width).tobytes() for text in batch.column(3)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(found, pa.binary())], ["id", "cluster", "blocks", "shingles"])
+            found = [shingle_set(text.as_py(), width).tobytes() for text in batch.column(4)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(found, pa.binary())], ["id", "cluster", "own", "reach", "shingles"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())
@@ -253,10 +293,9 @@ def _links(docs: DataFrame, members: DataFrame, width: int, percent: int) -> Dat
             pairs = [(block[f]["id"], row["id"]) for f, row in zip(first, block, strict=True) if block[f] is not row]
             yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in pairs], pa.int64()) for i in (0, 1)], ["a", "b"])
 
-    chosen = docs.join(members, "id").select("id", "cluster", "blocks", "text")
-    found = chosen.mapInArrow(sets, "id long, cluster long, blocks int, shingles binary")
-    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    routed = found.withColumn("own", own).withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+    chosen = docs.join(placed, "id").select("id", "cluster", F.col("own").cast("long"), F.col("reach").cast("long"), "text")
+    found = chosen.mapInArrow(sets, "id long, cluster long, own long, reach long, shingles binary")
+    routed = found.withColumn("other", F.explode(F.expr("sequence(0L, reach - 1)")))
     routed = routed.select("cluster", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "id", "shingles")
     dealt = routed.repartition("cluster", "i", "j").sortWithinPartitions("cluster", "i", "j")
     return dealt.mapInArrow(compare, "a long, b long")
@@ -290,9 +329,14 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, id
     placed = clusters.unionByName(alone).select(F.col("node").alias("group"), F.col("component").alias("cluster"))
     members = classes.where("id is not null").join(placed, "group").select("id", "cluster").distinct()
     members.write.parquet(f"{folder}/members")
-    members = spark.read.parquet(f"{folder}/members")
-    blocks = members.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    components = connected_components(_links(docs, members.join(blocks, "cluster"), width, percent))
+    placed = _all_with_one(spark.read.parquet(f"{folder}/members"))
+    _links(docs, placed, width, percent).write.parquet(f"{folder}/links")
+    links = spark.read.parquet(f"{folder}/links")
+    components = connected_components(links)
+    _strays_with_all(placed, components).write.parquet(f"{folder}/strays")
+    strays = spark.read.parquet(f"{folder}/strays")
+    if not strays.isEmpty():
+        components = connected_components(links.unionByName(_links(docs, strays, width, percent)))
 
     merged = classes.join(components.withColumnRenamed("node", "id"), "id", "left").where("copies > 1 or component is not null")
     merged.select("same", F.coalesce("component", "id").alias("component")).write.parquet(f"{folder}/merged")
