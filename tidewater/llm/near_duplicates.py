@@ -329,7 +329,9 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, id
     placed = clusters.unionByName(alone).select(F.col("node").alias("group"), F.col("component").alias("cluster"))
     members = classes.where("id is not null").join(placed, "group").select("id", "cluster").distinct()
     members.write.parquet(f"{folder}/members")
-    placed = _all_with_one(spark.read.parquet(f"{folder}/members"))
+    # Written first, so that Spark knows how small the table is before it moves any text.
+    _all_with_one(spark.read.parquet(f"{folder}/members")).write.parquet(f"{folder}/placed")
+    placed = spark.read.parquet(f"{folder}/placed")
     _links(docs, placed, width, percent).write.parquet(f"{folder}/links")
     links = spark.read.parquet(f"{folder}/links")
     components = connected_components(links)
