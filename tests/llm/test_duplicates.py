@@ -151,3 +151,13 @@ def test_leaks_of_odd_rows(spark, odd_docs, no_docs):
 def test_sets_are_linked_through_others():
     sets = [np.arange(n, n + 100, dtype=np.uint64) for n in (0, 5, 10, 500)] + [np.arange(500, 600, dtype=np.uint64)]
     assert near_duplicates.linked(sets, 90).tolist() == [0, 0, 0, 3, 3]
+
+
+def test_only_strays_meet_all_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 4)
+    placed = near_duplicates._all_with_one(spark.range(12).selectExpr("id", "0L AS cluster"))
+    assert {(r["own"] == 0, r["reach"]) for r in placed.collect()} == {(True, 3), (False, 1)}
+    family = spark.range(12).selectExpr("id AS node", "0L AS component")
+    assert near_duplicates._strays_with_all(placed, family).isEmpty()
+    rows = near_duplicates._strays_with_all(placed, family.where("node < 11")).collect()
+    assert {(r["id"] == 11, r["own"] == 0, r["reach"]) for r in rows} == {(True, True, 4), (False, False, 1)}
