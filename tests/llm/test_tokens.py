@@ -30,6 +30,14 @@ def test_pieces_give_the_ids_of_the_whole_text(texts):
         assert [np.frombuffer(ids, "<u4").tolist() for ids in got] == [ids_of(name, text) for text in texts]
 
 
+def test_marks_after_letters_that_normalise_to_a_combining_mark():
+    # Made-up texts: a Turkish and a Hindi word, each before a mark.
+    texts = ["x TAKS\u0130. y", "x TAKS\u0130, y", "x \u092a\u095c, y", "x \u092a\u095c. y"]
+    for name in FILES:
+        got = encoder(tokenizer_path(name)).encode(texts)
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in got] == [ids_of(name, text) for text in texts]
+
+
 def test_lengths_are_falling_powers_of_two():
     for n in range(1, 5000):
         lengths = piece_lengths(n, 2048)

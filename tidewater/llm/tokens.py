@@ -51,8 +51,12 @@ class PieceEncoder:
         return [np.array(one.ids, "<u4").tobytes() for one in encoded]
 
     def _learn(self, new: set[str]) -> None:
-        """Add pieces; a word followed by a mark is the word's ids and the mark's."""
-        marked = {piece for piece in new if piece[-1] in self._marks and piece[:-1].isalpha()}
+        """Add pieces; a word followed by a mark is the word's ids and the mark's.
+
+        Only after an ASCII letter: others may be normalised to a letter and a
+        combining mark, which the tokenizer joins with the mark that follows.
+        """
+        marked = {piece for piece in new if piece[-1] in self._marks and piece[:-1].isalpha() and piece[-2].isascii()}
         whole = list((new - marked).union(piece[:-1] for piece in marked).difference(self._known))
         self._known.update(zip(whole, self._ids([" " + piece for piece in whole]), strict=True))
         self._known.update((piece, self._known[piece[:-1]] + self._marks[piece[-1]]) for piece in marked)
