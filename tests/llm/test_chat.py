@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+from pathlib import Path
 
+from pyarrow.parquet import read_metadata
+
+from tidewater.llm import chat
 from tidewater.llm.chat import best_branches, chat_digests, format_chats, read_turns, reply_chain
 
 SCHEMA = "tree_id long, message_id long, parent_id long, role string, text string, score double"
@@ -41,3 +45,11 @@ def test_long_chats_and_empty_tables(spark):
     turns = spark.range(300).selectExpr("1L AS conv_id", "id AS turn", "'user' AS role", "string(id) AS text")
     assert chat_digests(format_chats(reply_chain(turns))).first()["n_turns"] == 300
     assert format_chats(reply_chain(turns.limit(0))).count() == 0
+
+
+def test_what_is_stored_does_not_grow_with_the_square_of_a_chat(spark, scratch, monkeypatch):
+    monkeypatch.setattr(chat, "run_folder", lambda *_: scratch)
+    turns = spark.range(1000).selectExpr("1L AS conv_id", "id AS turn", "'user' AS role", "string(id) AS text")
+    assert best_branches(reply_chain(turns)).first()["branch"] == list(range(1, 1001))
+    groups = [found.row_group(n) for found in map(read_metadata, Path(scratch).rglob("*.parquet")) for n in range(found.num_row_groups)]
+    assert sum(group.column(n).num_values for group in groups for n in range(group.num_columns)) < 100 * 1000

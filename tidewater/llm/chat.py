@@ -42,39 +42,59 @@ def reply_chain(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "tu
     return numbered.select("tree_id", "message_id", parent.alias("parent_id"), "role", "text", F.lit(0.0).alias("score"))
 
 
-def best_branches(messages: DataFrame) -> DataFrame:
-    """``tree_id`` and ``branch``, the message ids from the root to the leaf of the best branch.
+def best_turns(messages: DataFrame) -> DataFrame:
+    """``tree_id``, ``message_id`` and place ``at``, from 0 at the root, of each message of the best branches.
 
     A branch's score is the sum of its messages' scores, null counting as 0; of
     equal branches the one with the smallest leaf id wins.  A message whose
     parent is missing is a root.  Messages that answer each other in a circle
     have no root and are left out.  Message ids are unique within a tree.
+
+    Table ``k`` links each message to the one 2**k above it, so what is stored
+    grows with the messages times the logarithm of the longest branch.
     """
     spark, folder = messages.sparkSession, run_folder(messages.sparkSession, "chat_branches")
     nodes = messages.select("tree_id", "message_id", "parent_id", F.coalesce("score", F.lit(0.0)).alias("score"))
     above = nodes.select(F.col("tree_id").alias("_tree"), F.col("message_id").alias("_id"))
     known = nodes.join(above, F.col("tree_id").eqNullSafe(F.col("_tree")) & (F.col("parent_id") == F.col("_id")), "left")
-    known.select(
-        "tree_id", "message_id", F.col("_id").alias("up"), F.col("_id").isNull().alias("done"), F.array("message_id").alias("branch"), "score"
-    ).write.parquet(f"{folder}/0")
-    step = 0
+    known.select("tree_id", "message_id", F.col("_id").alias("up"), F.lit(1).alias("turns"), "score").write.parquet(f"{folder}/0")
+    step, before = 0, None
     while True:
         paths = spark.read.parquet(f"{folder}/{step}")
-        if paths.where("not done").isEmpty():
+        climbing = paths.where("up is not null").count()
+        if climbing in (0, before):  # no message reached a root in this step: the rest go round in circles
             break
         upper = paths.select(*(F.col(c).alias(f"_{c}") for c in paths.columns))
-        climbed = paths.where("not done").join(
+        climbed = paths.where("up is not null").join(
             upper, F.col("tree_id").eqNullSafe(F.col("_tree_id")) & (F.col("up") == F.col("_message_id"))
         ).select(
-            "tree_id", "message_id", F.col("_up").alias("up"), F.col("_done").alias("done"),
-            F.concat("_branch", "branch").alias("branch"), (F.col("score") + F.col("_score")).alias("score"),
+            "tree_id", "message_id", F.col("_up").alias("up"),
+            (F.col("turns") + F.col("_turns")).alias("turns"), (F.col("score") + F.col("_score")).alias("score"),
         )
-        rooted = climbed.where(F.col("done") | ~F.array_contains("branch", F.col("up")))
-        step += 1
-        paths.where("done").unionByName(rooted).write.parquet(f"{folder}/{step}")
+        step, before = step + 1, climbing
+        paths.where("up is null").unionByName(climbed).write.parquet(f"{folder}/{step}")
     answered = nodes.where("parent_id is not null").select(F.col("tree_id").alias("_tree"), F.col("parent_id").alias("_id")).distinct()
-    leaves = paths.join(answered, F.col("tree_id").eqNullSafe(F.col("_tree")) & (F.col("message_id") == F.col("_id")), "left_anti")
-    return leaves.groupBy("tree_id").agg(F.min_by("branch", F.struct(-F.col("score"), "message_id")).alias("branch"))
+    leaves = paths.where("up is null").join(
+        answered, F.col("tree_id").eqNullSafe(F.col("_tree")) & (F.col("message_id") == F.col("_id")), "left_anti"
+    )
+    leaf = F.struct("message_id", (F.col("turns") - 1).alias("at"))
+    found = leaves.groupBy("tree_id").agg(F.min_by(leaf, F.struct(-F.col("score"), "message_id")).alias("leaf")).select("tree_id", "leaf.*")
+    for k in reversed(range(step)):
+        links = spark.read.parquet(f"{folder}/{k}").where("up is not null").select(
+            F.col("tree_id").alias("_tree"), F.col("message_id").alias("_id"), "up"
+        )
+        own = F.struct("message_id", "at")
+        upper = F.struct(F.col("up").alias("message_id"), (F.col("at") - (1 << k)).alias("at"))
+        found = found.join(
+            links, F.col("tree_id").eqNullSafe(F.col("_tree")) & (F.col("message_id") == F.col("_id")), "left"
+        ).select("tree_id", F.inline(F.when(F.col("up").isNull(), F.array(own)).otherwise(F.array(own, upper))))
+    return found
+
+
+def best_branches(messages: DataFrame) -> DataFrame:
+    """``tree_id`` and ``branch``, the message ids from the root to the leaf of the best branch."""
+    turns = best_turns(messages).groupBy("tree_id").agg(F.array_sort(F.collect_list(F.struct("at", "message_id"))).alias("turns"))
+    return turns.select("tree_id", F.col("turns.message_id").alias("branch"))
 
 
 def format_chats(messages: DataFrame) -> DataFrame:
@@ -83,7 +103,7 @@ def format_chats(messages: DataFrame) -> DataFrame:
     ``learned`` lists start and length, in characters of ``formatted``, of the
     texts a model learns from.  Null roles and texts count as empty.
     """
-    places = best_branches(messages).select(F.col("tree_id").alias("_tree"), F.posexplode("branch").alias("at", "_id"))
+    places = best_turns(messages).select(F.col("tree_id").alias("_tree"), "at", F.col("message_id").alias("_id"))
     chosen = messages.join(places, F.col("tree_id").eqNullSafe(F.col("_tree")) & (F.col("message_id") == F.col("_id")))
     role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
     turn = F.struct(
