@@ -57,6 +57,11 @@ def test_license_families(spark, no_docs):
     found = {(r["doc_id"], r["paragraph"], r["family"]) for r in licenses.scan_licenses(docs, model).collect()}
     assert found == {(1, 1, "mit"), (2, 0, "apache"), (3, 0, "creative-commons"), (7, 0, "gpl"), (None, 0, "bsd")}
     assert licenses.scan_licenses(no_docs, model).count() == 0
+    # Made-up notices that grant nothing or name no known licence.
+    others = ["All rights reserved.", "Licensed under the Harbour Community License 7", "Copyright 2022 Harbour Books", "The harbour was calm."]
+    docs = spark.createDataFrame(list(enumerate(others)), "doc_id long, text string")
+    found = {(r["doc_id"], r["family"]) for r in licenses.scan_licenses(docs, model).collect()}
+    assert found == {(0, "reserved-rights"), (1, "unknown"), (2, "unknown")}
 
 
 @pytest.fixture(scope="module")

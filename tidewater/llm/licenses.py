@@ -3,7 +3,8 @@
 A sparse logistic regression on word n-grams names the licence family of each
 paragraph.  Its least certain answers count as unknown, by a bound calibrated on
 paragraphs the model has not seen.  A family is reported only when the paragraph
-also holds most words of one of that family's templates.
+also holds most words of one of that family's templates; other notices of licences
+and rights are reported as unknown.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from tidewater.sources.tables import read_table
 SLOTS = 1 << 14
 #: Share of a template's words a paragraph must hold.
 CONFIRM_FROM = 0.6
-OTHER = "none"
+OTHER, UNKNOWN = "none", "unknown"
 
 #: Usual short notices of each family, and the openings of the long ones.
 TEMPLATES = {
@@ -59,7 +60,30 @@ TEMPLATES = {
         "Subject to the terms of the Mozilla Public License, version 2.0",
         "SPDX-License-Identifier: MPL-2.0",
     ],
+    "reserved-rights": [
+        "All rights reserved",
+        "Alle Rechte vorbehalten",
+        "Tous droits réservés",
+        "Todos los derechos reservados",
+    ],
 }
+#: Made-up notices that belong to no family.
+UNEXPLAINED = [
+    "Licensed under the terms of the accompanying file",
+    "Released under the Sample Community License 1.1",
+    "Distributed under a proprietary license",
+    "Copyright 2024 by the authors",
+    "Copyright (c) 2019 Sample Press",
+    "© 2021 Sample Press",
+    "No part of this text may be copied without written permission of the publisher",
+    "See the LICENSE file for the terms of use",
+    "SPDX-License-Identifier: LicenseRef-Sample",
+]
+#: A notice that no family explains holds one of these.
+NOTICE_WORDS = [
+    "©", "copyright", "copyrighted", "licence", "licenced", "license", "licensed", "permission", "permitted", "proprietary",
+    "redistribution", "reserved", "rights", "spdx-license-identifier",
+]
 #: Made-up paragraphs that grant nothing, some in the words of licences.
 ORDINARY = [
     "The driver showed the officer a valid licence and drove on",
@@ -78,6 +102,12 @@ ORDINARY = [
     "Distribution of food and clothes starts at noon",
     "It is not known when the next train will come",
     "Software helps the hospital to plan its work",
+    "The pilot lost his license after the accident",
+    "Nobody may fish here without a license",
+    "You need a license for this kind of work",
+    "Human rights are taught at this school",
+    "The best seats are reserved for guests of the house",
+    "Smoking is not permitted in this building",
 ]
 
 
@@ -90,8 +120,8 @@ class LicenseModel:
     certain_from: float
 
 
-#: Words, numbers such as 2.0 and names joined by hyphens.
-_WORD = r"[^\W_]+(?:[.-][^\W_]+)*"
+#: Words, numbers such as 2.0, names joined by hyphens, and the copyright sign.
+_WORD = r"©|[^\W_]+(?:[.-][^\W_]+)*"
 
 
 def _words(text: F.Column) -> F.Column:
@@ -115,8 +145,9 @@ def train_licenses(spark: SparkSession, templates: dict[str, list[str]] = TEMPLA
     Every fifth variant is kept back: the bound for certain answers lies halfway
     between what these and what the ordinary paragraphs kept back reach.
     """
-    families = [OTHER, *sorted(templates)]
-    rows = [(float(i), text) for i, name in enumerate(families) for text in (templates[name] if i else ordinary)]
+    families = [OTHER, *sorted(templates), UNKNOWN]
+    taught = templates | {OTHER: ordinary, UNKNOWN: UNEXPLAINED}
+    rows = [(float(i), text) for i, name in enumerate(families) for text in taught[name]]
     texts = spark.createDataFrame(rows, "label double, text string").withColumn("words", _words(F.col("text")))
     left_out = texts.select("label", "words", F.explode(F.sequence(F.lit(0), F.size("words"))).alias("at"))
     variants = left_out.withColumn("words", F.filter("words", lambda word, i: i + 1 != F.col("at")))
@@ -125,34 +156,44 @@ def train_licenses(spark: SparkSession, templates: dict[str, list[str]] = TEMPLA
         HashingTF(inputCol="ngrams", outputCol="features", numFeatures=SLOTS, binary=True),
         LogisticRegression(regParam=0.002, elasticNetParam=0.5, maxIter=60),
     ]).fit(variants.where("not back").coalesce(1))
-    best = F.array_max(F.slice(vector_to_array("probability"), 2, len(families)))
+    best = F.array_max(F.slice(vector_to_array("probability"), 2, len(templates)))
     reached = steps.transform(variants.where("back")).select("label", best.alias("best"))
     low, high = reached.agg(
-        F.percentile(F.when(F.col("label") > 0, F.col("best")), F.lit(0.05)), F.max(F.when(F.col("label") == 0, F.col("best")))
+        F.percentile(F.when(F.col("label").between(1, len(templates)), F.col("best")), F.lit(0.05)), F.max(F.when(F.col("label") == 0, F.col("best")))
     ).first()
     return LicenseModel(steps, families, ((low or 1.0) + (high or 0.0)) / 2)
 
 
 def scan_licenses(docs: DataFrame, model: LicenseModel, templates: dict[str, list[str]] = TEMPLATES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per paragraph that grants a licence: its number, family, probability, likeness and text.
+    """One row per notice of a licence or of rights: paragraph number, family, probability, likeness and text.
 
-    Paragraphs are lines, counted from 0.  Null and empty texts have none;
+    For the family ``unknown`` the probability is that of being a notice at all,
+    and the likeness is 0.  Paragraphs are lines, counted from 0.  Null and empty texts have none;
     repeated rows are reported once each.
     """
     lines = docs.select(F.col(id_col), F.posexplode(F.split(F.col(text_col), "\n")).alias("paragraph", "notice"))
-    telling = F.array(*map(F.lit, telling_words(templates)))
+    telling = F.array(*map(F.lit, sorted({*telling_words(templates), *NOTICE_WORDS})))
     lines = lines.withColumn("words", _words(F.col("notice"))).where(F.arrays_overlap("words", telling))
     scored = model.steps.transform(_features(lines))
     families = F.array(*map(F.lit, model.families))
-    named = scored.withColumn("probability", F.array_max(vector_to_array("probability"))).where(
-        (F.col("prediction") > 0) & (F.col("probability") >= model.certain_from)
-    ).withColumn("family", families[F.col("prediction").cast("int")])
+    chances = vector_to_array("probability")
+    named = scored.withColumn("notice_chance", 1 - chances[0]).withColumn("probability", F.array_max(chances)).withColumn(
+        "family", families[F.col("prediction").cast("int")]
+    )
     likeness = F.lit(0.0)
     for family, texts in sorted(templates.items()):
         held = [_held(text) for text in texts]
         likeness = F.when(F.col("family") == family, F.greatest(*held, F.lit(0.0))).otherwise(likeness)
-    return named.withColumn("likeness", likeness).where(F.col("likeness") >= CONFIRM_FROM).select(
-        id_col, "paragraph", "family", "probability", "likeness", "notice"
+    explained = (F.col("probability") >= model.certain_from) & (F.col("likeness") >= CONFIRM_FROM)
+    general = F.arrays_overlap("words", F.array(*map(F.lit, NOTICE_WORDS)))
+    return named.withColumn("likeness", likeness).withColumn("explained", explained).where(
+        F.col("explained") | (general & (F.col("notice_chance") >= 0.5))
+    ).select(
+        id_col, "paragraph",
+        F.when(F.col("explained"), F.col("family")).otherwise(UNKNOWN).alias("family"),
+        F.when(F.col("explained"), F.col("probability")).otherwise(F.col("notice_chance")).alias("probability"),
+        F.when(F.col("explained"), F.col("likeness")).otherwise(0.0).alias("likeness"),
+        "notice",
     )
 
 
@@ -172,5 +213,5 @@ def _held(template: str) -> F.Column:
 
 
 def license_notices(spark: SparkSession, root: str) -> DataFrame:
-    """Every paragraph of the documents that grants a licence, with the licence's family."""
+    """Every notice of a licence or of rights in the documents, with its family."""
     return scan_licenses(read_table(spark, root, "documents"), train_licenses(spark))
