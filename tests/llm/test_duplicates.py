@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tidewater.llm import exact_dedup, near_duplicates
+from tidewater.llm import clusters, exact_dedup, hyperminhash, near_duplicates
 from tidewater.llm.components import connected_components
 from tidewater.llm.decontaminate import Searcher, contaminated, drop_contaminated, normalize
 
@@ -91,7 +91,7 @@ def copies(seed):
 @pytest.mark.parametrize(("width", "percent", "paired", "block"), [(4, 85, 512, 512), (5, 80, 4, 16)])
 def test_near_copies_are_those_of_all_pairs(spark, monkeypatch, width, percent, paired, block):
     monkeypatch.setattr(near_duplicates, "PAIRED", paired)
-    monkeypatch.setattr(near_duplicates, "BLOCK", block)
+    monkeypatch.setattr(clusters, "BLOCK", block)
     docs = copies(width)
     rows = near_duplicates.near_duplicate_groups(spark.createDataFrame(docs, "doc_id long, text string"), width, percent)
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows.collect()} == similar(docs, width, percent)
@@ -150,14 +150,49 @@ def test_leaks_of_odd_rows(spark, odd_docs, no_docs):
 
 def test_sets_are_linked_through_others():
     sets = [np.arange(n, n + 100, dtype=np.uint64) for n in (0, 5, 10, 500)] + [np.arange(500, 600, dtype=np.uint64)]
-    assert near_duplicates.linked(sets, 90).tolist() == [0, 0, 0, 3, 3]
+    assert clusters.linked(sets, 90).tolist() == [0, 0, 0, 3, 3]
 
 
 def test_only_strays_meet_all_blocks(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "BLOCK", 4)
-    placed = near_duplicates._all_with_one(spark.range(12).selectExpr("id", "0L AS cluster"))
+    monkeypatch.setattr(clusters, "BLOCK", 4)
+    placed = clusters.all_with_one(spark.range(12).selectExpr("id", "0L AS cluster", "9L AS size"))
     assert {(r["own"] == 0, r["reach"]) for r in placed.collect()} == {(True, 3), (False, 1)}
     family = spark.range(12).selectExpr("id AS node", "0L AS component")
-    assert near_duplicates._strays_with_all(placed, family).isEmpty()
-    rows = near_duplicates._strays_with_all(placed, family.where("node < 11")).collect()
+    assert clusters.strays_with_all(placed, family).isEmpty()
+    rows = clusters.strays_with_all(placed, family.where("node < 11")).collect()
     assert {(r["id"] == 11, r["own"] == 0, r["reach"]) for r in rows} == {(True, True, 4), (False, False, 1)}
+
+
+@pytest.mark.parametrize(("width", "percent", "meeting", "block"), [(4, 80, 2048, 512), (5, 90, 3, 16)])
+def test_sketches_find_the_near_copies_of_all_pairs(spark, monkeypatch, width, percent, meeting, block):
+    monkeypatch.setattr(hyperminhash, "MEETING", meeting)
+    monkeypatch.setattr(clusters, "BLOCK", block)
+    docs = copies(width + 7)
+    rows = hyperminhash.sketched_groups(spark.createDataFrame(docs, "doc_id long, text string"), width, percent).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == similar(docs, width, percent)
+    assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in rows)
+
+
+def test_sketches_of_odd_rows(odd_docs, no_docs):
+    rows = hyperminhash.sketched_groups(odd_docs).collect()
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows}
+    assert len(rows) == odd_docs.count() and got.pop(None) == (1, 6)
+    assert got == similar([(r["doc_id"], r["text"]) for r in odd_docs.collect() if r["doc_id"]], 5, 80)
+    assert hyperminhash.sketched_groups(no_docs).count() == 0
+
+
+def test_estimates_are_near_the_similarity_of_sets():
+    rng = np.random.default_rng(3)
+    for size, common in ((10, 8), (100, 90), (900, 700), (1100, 1000), (20_000, 15_000)):
+        estimates = []
+        for _ in range(40):
+            elements = rng.integers(0, 1 << 63, 2 * size - common, dtype=np.uint64)
+            a, b = (hyperminhash.registers(s, hyperminhash.repeats(size)) for s in (elements[:size], elements[size - common :]))
+            estimates.append((a == b).sum() - hyperminhash.by_chance(np.array([size]), np.array([size]))[0])
+        assert abs(np.mean(estimates) / hyperminhash.BUCKETS - common / (2 * size - common)) < 0.02
+
+
+def test_blocks_are_bounded_by_shingles(spark, monkeypatch):
+    monkeypatch.setattr(clusters, "BLOCK_SHINGLES", 100)
+    placed = clusters.all_with_one(spark.range(8).selectExpr("id", "0L AS cluster", "50L AS size"))
+    assert {r["blocks"] for r in placed.collect()} == {4}

@@ -11,21 +11,19 @@ and groups are compared instead of documents:
    meet at a common shingle, but those are only chained, never paired off.
 3. Paired candidates whose counts of elements in 256 classes rule out enough overlap go.
 4. What is still connected forms a cluster.  Its groups are expanded to documents,
-   and these are compared exactly, in blocks of bounded size: first every block with
-   one of them, which joins up a family of copies, then only the documents that are
-   still outside the cluster's largest family with all others.
+   and these are compared exactly.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.llm.clusters import linked_members, with_components
 from tidewater.llm.components import connected_components
 from tidewater.llm.rows import numbered
 from tidewater.llm.shingles import mix, shingle_set
@@ -37,8 +35,6 @@ COUNTERS = 1 << 20
 _COUNTER_BLOCK = 1 << 16
 #: A shingle met by more groups than this is chained instead of paired.
 PAIRED = 512
-#: Documents of a cluster compared with each other at once.
-BLOCK = 512
 CLASSES = 256
 
 _ELEMENT = np.dtype([("value", "<u8"), ("group", "<i8"), ("size", "<u4"), ("at", "<u4")])
@@ -207,100 +203,6 @@ def _may_overlap(pairs: DataFrame, signed: DataFrame, percent: int) -> DataFrame
     return tested.unionByName(pairs.where("chained = 1").select("a", "b"))
 
 
-def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """For each set the position of the first one it is linked with, directly or through others."""
-    sizes = np.array([len(s) for s in sets], np.int64)
-    owner, shingles = np.repeat(np.arange(len(sets)), sizes), np.concatenate(sets)
-    order = np.argsort(shingles, kind="stable")
-    shingles, owner = shingles[order], owner[order]
-    new = np.concatenate([[True], shingles[1:] != shingles[:-1]])
-    column = np.cumsum(new) - 1
-    shared = np.bincount(column)[column] > 1
-    column, owner = np.unique(column[shared], return_inverse=True)[1], owner[shared]
-    overlap = np.zeros((len(sets), len(sets)), np.float32)
-    for start in range(0, int(column.max(initial=-1)) + 1, 4096):
-        part = slice(*np.searchsorted(column, [start, start + 4096]))
-        present = np.zeros((len(sets), 4096), np.float32)
-        present[owner[part], column[part] - start] = 1
-        overlap += present @ present.T
-    overlap = overlap.astype(np.int64)
-    links = 100 * overlap >= percent * (sizes[:, None] + sizes - overlap)
-    first = np.full(len(sets), -1)
-    for i in range(len(sets)):
-        if first[i] < 0:
-            reached = links[i] & (first < 0)
-            reached[i] = True
-            while True:
-                more = links[reached].any(axis=0) & (first < 0) | reached
-                if (more == reached).all():
-                    break
-                reached = more
-            first[reached] = i
-    return first
-
-
-def _share(blocks: str) -> F.Column:
-    """The block, of so many, that a document belongs to."""
-    return F.pmod(F.xxhash64("id"), F.col(blocks))
-
-
-def _all_with_one(members: DataFrame) -> DataFrame:
-    """Blocks of each cluster's documents: the first meets all, the others meet the first only."""
-    sizes = members.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    placed = members.join(sizes, "cluster").withColumn("own", _share("blocks"))
-    return placed.withColumn("reach", F.when(F.col("own") == 0, F.col("blocks")).otherwise(1))
-
-
-def _strays_with_all(placed: DataFrame, components: DataFrame) -> DataFrame:
-    """Blocks for what the first comparison left open.
-
-    Documents outside the largest component of their cluster come first and meet
-    all blocks; those inside are linked already and meet only the former.
-    """
-    known = placed.where("blocks > 1").join(components.withColumnRenamed("node", "id"), "id", "left")
-    known = known.select("id", "cluster", F.coalesce("component", "id").alias("component"))
-    sizes = known.groupBy("cluster", "component").agg(F.count("*").alias("n"))
-    largest = sizes.groupBy("cluster").agg(
-        F.max_by("component", F.struct("n", "component")).alias("largest"),
-        F.ceil((F.sum("n") - F.max("n")) / BLOCK).alias("outside"),
-        F.ceil(F.max("n") / BLOCK).alias("inside"),
-    )
-    inner, outside = F.col("component") == F.col("largest"), F.col("outside")
-    return known.join(largest.where("outside > 0"), "cluster").select(
-        "id",
-        "cluster",
-        F.when(inner, outside + _share("inside")).otherwise(_share("outside")).alias("own"),
-        F.when(inner, outside).otherwise(outside + F.col("inside")).alias("reach"),
-    )
-
-
-def _links(docs: DataFrame, placed: DataFrame, width: int, percent: int) -> DataFrame:
-    """Verified links between documents of one cluster, as few as keep the connections.
-
-    A document of block ``own`` is compared with the first ``reach`` blocks.
-    """
-
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [shingle_set(text.as_py(), width).tobytes() for text in batch.column(4)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(found, pa.binary())], ["id", "cluster", "own", "reach", "shingles"])
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        for _, block in groupby(rows, key=lambda row: (row["cluster"], row["i"], row["j"])):
-            block = sorted(block, key=lambda row: row["id"])
-            first = linked([np.frombuffer(row["shingles"], np.uint64) for row in block], percent)
-            pairs = [(block[f]["id"], row["id"]) for f, row in zip(first, block, strict=True) if block[f] is not row]
-            yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in pairs], pa.int64()) for i in (0, 1)], ["a", "b"])
-
-    chosen = docs.join(placed, "id").select("id", "cluster", F.col("own").cast("long"), F.col("reach").cast("long"), "text")
-    found = chosen.mapInArrow(sets, "id long, cluster long, own long, reach long, shingles binary")
-    routed = found.withColumn("other", F.explode(F.expr("sequence(0L, reach - 1)")))
-    routed = routed.select("cluster", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "id", "shingles")
-    dealt = routed.repartition("cluster", "i", "j").sortWithinPartitions("cluster", "i", "j")
-    return dealt.mapInArrow(compare, "a long, b long")
-
-
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col``, ``n_shingles`` and ``component_id``, the smallest id linked with the document, for every row.
 
@@ -318,7 +220,9 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, id
     signed = spark.read.parquet(f"{folder}/signatures")
 
     filled = signed.where("size > 0")
-    classes = filled.groupBy("same").agg(F.min("id").alias("id"), F.first("group").alias("group"), F.count("*").alias("copies"))
+    classes = filled.groupBy("same").agg(
+        F.min("id").alias("id"), F.first("group").alias("group"), F.first("size").alias("size"), F.count("*").alias("copies")
+    )
     classes.write.parquet(f"{folder}/classes")
     classes = spark.read.parquet(f"{folder}/classes")
 
@@ -327,25 +231,10 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, id
     several = classes.groupBy("group").count().where("count > 1").select(F.col("group").alias("node"))
     alone = several.join(clusters, "node", "left_anti").select("node", F.col("node").alias("component"))
     placed = clusters.unionByName(alone).select(F.col("node").alias("group"), F.col("component").alias("cluster"))
-    members = classes.where("id is not null").join(placed, "group").select("id", "cluster").distinct()
-    members.write.parquet(f"{folder}/members")
-    # Written first, so that Spark knows how small the table is before it moves any text.
-    _all_with_one(spark.read.parquet(f"{folder}/members")).write.parquet(f"{folder}/placed")
-    placed = spark.read.parquet(f"{folder}/placed")
-    _links(docs, placed, width, percent).write.parquet(f"{folder}/links")
-    links = spark.read.parquet(f"{folder}/links")
-    components = connected_components(links)
-    _strays_with_all(placed, components).write.parquet(f"{folder}/strays")
-    strays = spark.read.parquet(f"{folder}/strays")
-    if not strays.isEmpty():
-        components = connected_components(links.unionByName(_links(docs, strays, width, percent)))
-
-    merged = classes.join(components.withColumnRenamed("node", "id"), "id", "left").where("copies > 1 or component is not null")
-    merged.select("same", F.coalesce("component", "id").alias("component")).write.parquet(f"{folder}/merged")
-    merged = spark.read.parquet(f"{folder}/merged")
-    return signed.select("id", "size", "same").join(merged, "same", "left").select(
-        F.col("id").alias(id_col), F.col("size").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")
-    )
+    classes.where("id is not null").join(placed, "group").groupBy("id", "cluster").agg(F.max("size").alias("size")).write.parquet(f"{folder}/members")
+    components = linked_members(docs, spark.read.parquet(f"{folder}/members"), width, percent, folder)
+    found = with_components(signed, classes, components, folder)
+    return found.select(F.col("id").alias(id_col), F.col("size").alias("n_shingles"), F.col("component").alias("component_id"))
 
 
 def keep_one_of_similar(docs: DataFrame, width: int = 5, percent: int = 80, text_col: str = "text") -> DataFrame:
