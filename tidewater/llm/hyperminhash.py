@@ -145,21 +145,11 @@ def bands(sketched: DataFrame) -> DataFrame:
     return sketched.mapInArrow(work, "band long, id long")
 
 
-def candidate_links(sketched: DataFrame, percent: int, folder: str) -> DataFrame:
-    """Links ``a``, ``b`` that hold together all documents alike enough by their sketches.
+def _tested(members: DataFrame, sketched: DataFrame, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` that hold together the documents of each band that are alike enough by their sketches.
 
-    Many bands bring the same documents together; one of them is enough.  If more
-    than ``MEETING`` do, they are linked untested: the exact comparison sorts them out.
+    More than ``MEETING`` documents are linked untested: the exact comparison sorts them out.
     """
-    spark = sketched.sparkSession
-    bands(sketched.select("id", "times", "registers")).write.parquet(f"{folder}/bands")
-    dealt = spark.read.parquet(f"{folder}/bands")
-    met = dealt.groupBy("band").agg(
-        F.count("*").alias("n"), F.min("id").alias("least"), F.bit_xor(F.xxhash64("id")).alias("who")
-    ).where("n > 1")
-    met.groupBy("n", "least", "who").agg(F.min("band").alias("band")).write.parquet(f"{folder}/met")
-    members = dealt.join(spark.read.parquet(f"{folder}/met").select("band", "n", "least"), "band")
-    crowd = members.where(F.col("n") > MEETING).select(F.col("least").alias("a"), F.col("id").alias("b")).distinct()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns), strict=True))
@@ -170,6 +160,7 @@ def candidate_links(sketched: DataFrame, percent: int, folder: str) -> DataFrame
             kept = first != ids
             yield pa.RecordBatch.from_arrays([pa.array(first[kept]), pa.array(ids[kept])], ["a", "b"])
 
+    crowd = members.where(F.col("n") > MEETING).select(F.col("least").alias("a"), F.col("id").alias("b")).distinct()
     # A band belongs to one number of repeats, but its hash does not tell which.
     few = members.where(F.col("n") <= MEETING).select("band", "id").join(sketched, "id")
     few = few.select(F.xxhash64("band", "times").alias("band"), "id", "size", "registers")
@@ -177,6 +168,37 @@ def candidate_links(sketched: DataFrame, percent: int, folder: str) -> DataFrame
     return tested.unionByName(crowd.where("a <> b"))
 
 
+def candidate_components(sketched: DataFrame, percent: int, folder: str) -> DataFrame:
+    """``node`` and ``component`` of the documents that sketches connect.
+
+    Many bands bring the same documents together.  Of bands with equal members one
+    is tested; first the largest band of each document, then only those whose
+    members are not connected yet.
+    """
+    spark = sketched.sparkSession
+    bands(sketched.select("id", "times", "registers")).write.parquet(f"{folder}/bands")
+    dealt = spark.read.parquet(f"{folder}/bands")
+    met = dealt.groupBy("band").agg(
+        F.count("*").alias("n"), F.min("id").alias("least"), F.bit_xor(F.xxhash64("id")).alias("who")
+    ).where("n > 1")
+    met.groupBy("n", "least", "who").agg(F.min("band").alias("band")).write.parquet(f"{folder}/met")
+    dealt.join(spark.read.parquet(f"{folder}/met").select("band", "n", "least"), "band").write.parquet(f"{folder}/members")
+    members = spark.read.parquet(f"{folder}/members")
+
+    largest = members.groupBy("id").agg(F.max_by("band", F.struct("n", "band")).alias("band")).select("band").distinct()
+    largest.write.parquet(f"{folder}/largest")
+    largest = spark.read.parquet(f"{folder}/largest")
+    _tested(members.join(largest, "band", "left_semi"), sketched, percent).write.parquet(f"{folder}/first_links")
+    links = spark.read.parquet(f"{folder}/first_links")
+    connected = connected_components(links)
+
+    known = members.join(largest, "band", "left_anti").join(connected.withColumnRenamed("node", "id"), "id", "left")
+    component = F.coalesce("component", "id")
+    known.groupBy("band").agg(F.min(component).alias("a"), F.max(component).alias("b")).where("a <> b").select("band").write.parquet(f"{folder}/open")
+    rest = members.join(spark.read.parquet(f"{folder}/open"), "band", "left_semi")
+    return connected_components(links.unionByName(_tested(rest, sketched, percent)))
+
+
 def sketched_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col``, ``n_shingles``, ``component_id`` and ``kept`` for every row.
 
@@ -197,8 +219,7 @@ def sketched_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     classes.write.parquet(f"{folder}/classes")
     classes = spark.read.parquet(f"{folder}/classes")
     sketched = classes.where("id is not null").select("id", "size", F.inline("sketches"))
-    candidate_links(sketched, percent, folder).write.parquet(f"{folder}/candidates")
-    clusters = connected_components(spark.read.parquet(f"{folder}/candidates"))
+    clusters = candidate_components(sketched, percent, f"{folder}/sketches")
     members = classes.join(clusters.withColumnRenamed("node", "id"), "id").groupBy("id", F.col("component").alias("cluster"))
     members.agg(F.max("size").alias("size")).write.parquet(f"{folder}/members")
     components = linked_members(docs, spark.read.parquet(f"{folder}/members"), width, percent, folder)
