@@ -148,7 +148,8 @@ def bands(sketched: DataFrame) -> DataFrame:
 def _tested(members: DataFrame, sketched: DataFrame, percent: int) -> DataFrame:
     """Links ``a``, ``b`` that hold together the documents of each band that are alike enough by their sketches.
 
-    More than ``MEETING`` documents are linked untested: the exact comparison sorts them out.
+    ``members`` has ``band`` and ``id``.  More than ``MEETING`` documents are linked
+    untested: the exact comparison sorts them out.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,6 +161,8 @@ def _tested(members: DataFrame, sketched: DataFrame, percent: int) -> DataFrame:
             kept = first != ids
             yield pa.RecordBatch.from_arrays([pa.array(first[kept]), pa.array(ids[kept])], ["a", "b"])
 
+    sizes = members.groupBy("band").agg(F.count("*").alias("n"), F.min("id").alias("least")).where("n > 1")
+    members = members.join(sizes, "band")
     crowd = members.where(F.col("n") > MEETING).select(F.col("least").alias("a"), F.col("id").alias("b")).distinct()
     # A band belongs to one number of repeats, but its hash does not tell which.
     few = members.where(F.col("n") <= MEETING).select("band", "id").join(sketched, "id")
@@ -172,31 +175,34 @@ def candidate_components(sketched: DataFrame, percent: int, folder: str) -> Data
     """``node`` and ``component`` of the documents that sketches connect.
 
     Many bands bring the same documents together.  Of bands with equal members one
-    is tested; first the largest band of each document, then only those whose
-    members are not connected yet.
+    counts.  First each document is tested in its largest band only, then one
+    document of each component in every band, and at last all documents of the
+    bands whose members are still not connected.
     """
     spark = sketched.sparkSession
-    bands(sketched.select("id", "times", "registers")).write.parquet(f"{folder}/bands")
-    dealt = spark.read.parquet(f"{folder}/bands")
-    met = dealt.groupBy("band").agg(
-        F.count("*").alias("n"), F.min("id").alias("least"), F.bit_xor(F.xxhash64("id")).alias("who")
-    ).where("n > 1")
-    met.groupBy("n", "least", "who").agg(F.min("band").alias("band")).write.parquet(f"{folder}/met")
-    dealt.join(spark.read.parquet(f"{folder}/met").select("band", "n", "least"), "band").write.parquet(f"{folder}/members")
-    members = spark.read.parquet(f"{folder}/members")
-
-    largest = members.groupBy("id").agg(F.max_by("band", F.struct("n", "band")).alias("band")).select("band").distinct()
-    largest.write.parquet(f"{folder}/largest")
-    largest = spark.read.parquet(f"{folder}/largest")
-    _tested(members.join(largest, "band", "left_semi"), sketched, percent).write.parquet(f"{folder}/first_links")
-    links = spark.read.parquet(f"{folder}/first_links")
-    connected = connected_components(links)
-
-    known = members.join(largest, "band", "left_anti").join(connected.withColumnRenamed("node", "id"), "id", "left")
-    component = F.coalesce("component", "id")
-    known.groupBy("band").agg(F.min(component).alias("a"), F.max(component).alias("b")).where("a <> b").select("band").write.parquet(f"{folder}/open")
-    rest = members.join(spark.read.parquet(f"{folder}/open"), "band", "left_semi")
-    return connected_components(links.unionByName(_tested(rest, sketched, percent)))
+
+    def stored(table: DataFrame, name: str) -> DataFrame:
+        table.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    dealt = stored(bands(sketched.select("id", "times", "registers")), "bands")
+    met = dealt.groupBy("band").agg(F.count("*").alias("n"), F.min("id").alias("least"), F.bit_xor(F.xxhash64("id")).alias("who")).where("n > 1")
+    met = stored(met.groupBy("n", "least", "who").agg(F.min("band").alias("band")), "met")
+    members = stored(dealt.join(met.select("band", "n"), "band"), "members")
+    sketched = stored(sketched.join(members.select("id").distinct(), "id", "left_semi"), "sketched")
+
+    largest = members.groupBy("id").agg(F.max_by("band", F.struct("n", "band")).alias("band"))
+    links = stored(_tested(largest, sketched, percent), "links-0")
+
+    def known() -> DataFrame:
+        components = connected_components(links).withColumnRenamed("node", "id")
+        return members.join(components, "id", "left").select("band", "id", F.coalesce("component", "id").alias("component"))
+
+    one_each = known().groupBy("band", "component").agg(F.min("id").alias("id")).select("band", "id")
+    links = links.unionByName(stored(_tested(one_each, sketched, percent), "links-1"))
+    unsettled = stored(known().groupBy("band").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a <> b").select("band"), "unsettled")
+    rest = members.join(unsettled, "band", "left_semi").select("band", "id")
+    return connected_components(links.unionByName(stored(_tested(rest, sketched, percent), "links-2")))
 
 
 def sketched_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
