@@ -3,23 +3,20 @@
 from __future__ import annotations
 
 import pytest
-from conftest import data_dir
 from pyspark.sql import functions as F
 
 from tidewater.llm import language, licenses, quality, url_filter
 
 
-def test_quality_of_held_out_documents(spark):
-    root = data_dir("sf0.01")
-    labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", "quality")
-    rows = quality.document_quality(spark, root).join(labels, "doc_id").where("held_out").collect()
+def test_quality_of_held_out_documents(spark, sf001):
+    labels = spark.read.parquet(f"{sf001}/labels.parquet").select("doc_id", "quality")
+    rows = quality.document_quality(spark, sf001).join(labels, "doc_id").where("held_out").collect()
     assert sum(r["predicted"] == r["quality"] for r in rows) >= 0.95 * len(rows) > 0
 
 
-def test_language_of_held_out_documents(spark):
-    root = data_dir("sf0.01")
-    known = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "lang")
-    rows = language.document_languages(spark, root).join(known, "doc_id").where("held_out").collect()
+def test_language_of_held_out_documents(spark, sf001):
+    known = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang")
+    rows = language.document_languages(spark, sf001).join(known, "doc_id").where("held_out").collect()
     assert sum(r["lang_pred"] == r["lang"] for r in rows) >= 0.97 * len(rows) > 0
 
 

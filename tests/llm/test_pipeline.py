@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from conftest import data_dir
-
 import corpus_pipeline
 
 
@@ -17,16 +15,14 @@ def run_stages(spark, docs, root):
     return counts, corpus_pipeline.STAGES[-1][1](spark, docs, root)
 
 
-def test_stages_on_small_tables(spark):
-    root = data_dir("sf0.01")
-    docs = spark.read.parquet(f"{root}/documents.parquet")
-    counts, packed = run_stages(spark, docs, root)
+def test_stages_on_small_tables(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    counts, packed = run_stages(spark, docs, sf001)
     assert counts == sorted(counts, reverse=True) and counts[-1] > 0.7 * counts[0]
     assert packed.select("doc_id").distinct().count() == counts[-1]
 
 
-def test_stages_on_odd_and_empty_tables(spark, odd_docs, no_docs):
-    root = data_dir("sf0.01")
-    run_stages(spark, odd_docs, root)
-    counts, packed = run_stages(spark, no_docs, root)
+def test_stages_on_odd_and_empty_tables(spark, odd_docs, no_docs, sf001):
+    run_stages(spark, odd_docs, sf001)
+    counts, packed = run_stages(spark, no_docs, sf001)
     assert counts == [0] * 5 and packed.count() == 0
