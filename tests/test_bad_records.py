@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidewater.functions.json import is_object, text_fields
-from tidewater.functions.numbers import whole_number
+from tidewater.functions.numbers import lenient_number, whole_number
 from tidewater.operators.ml import latest_model_path
-from tidewater.plans.heart import MESSAGE_FIELDS, decode_cardiology
+from tidewater.plans.heart import MESSAGE_FIELDS, cardiology_decode, decode_cardiology
+from tidewater.plans.orders import order_message_decode
 from tidewater.plans.passengers import trainable_passengers
+from tidewater.plans.quotes import quote_message_decode
 from tidewater.streaming import runner
 
 # Made-up payloads: the first three are objects, the others are not.
@@ -25,6 +27,18 @@ def test_only_single_objects_count_as_json(spark):
     assert found[0]["m"] == "a" and found[3]["m"] is None and found[3]["_corrupt_record"] == PAYLOADS[3]
 
 
+def test_each_message_is_parsed_twice_at_most(spark, sf0001):
+    for query in (order_message_decode, cardiology_decode, quote_message_decode):
+        plan = query(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+        assert 0 < plan.count("from_json(") <= 2
+
+
+def test_words_for_infinity_are_no_numbers(spark):
+    rows = spark.createDataFrame([("Infinity",), ("-inf",), ("nan",), ("1e400",), (" 2 ",)], "t string")
+    found = [r[0] for r in rows.select(lenient_number("t", "double", allow_nan=True)).collect()]
+    assert found[:2] == [None, None] and found[2] != found[2] and found[4] == 2.0
+
+
 def test_numbers_out_of_range_are_null(spark):
     texts = ["12", "1e3", "12.5", "99999999999999999999", "x", None]
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(whole_number(F.col("t"))).collect()

@@ -25,9 +25,15 @@ def decode_object(text: Column, schema: StructType) -> Column:
     # a single object is valid both as the one element of an array and as a field.
     in_array = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(schema), _STRICT)
     in_field = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), StructType([StructField("v", schema)]), _STRICT)
-    single = F.coalesce((F.size(in_array) == 1) & in_array[0].isNotNull() & in_field["v"].isNotNull(), F.lit(False))
-    fields = [F.when(single, in_array[0][f.name]).alias(f.name) for f in schema.fields]
-    return F.when(text.isNotNull(), F.struct(*fields, F.when(~single, text).alias(CORRUPT)))
+
+    def fields(parsed: Column) -> Column:
+        first = parsed["a"][0]
+        single = F.coalesce((F.size(parsed["a"]) == 1) & first.isNotNull() & parsed["f"]["v"].isNotNull(), F.lit(False))
+        return F.struct(*[F.when(single, first[f.name]).alias(f.name) for f in schema.fields], F.when(~single, parsed["t"]).alias(CORRUPT))
+
+    # A lambda's argument is computed once, however many fields are taken from it.
+    parsed = F.array(F.struct(in_array.alias("a"), in_field.alias("f"), text.alias("t")))
+    return F.when(text.isNotNull(), F.transform(parsed, fields)[0])
 
 
 def is_object(decoded: Column) -> Column:
@@ -44,15 +50,3 @@ def text_fields(text: Column, names: list[str]) -> Column:
     in ``_corrupt_record``.  Field names match exactly, case included.
     """
     return decode_object(text, StructType([StructField(n, StringType()) for n in names]))
-
-
-def json_decode(df, col: str, schema: StructType, keep: list[str] = ()):
-    """Message bytes or text -> the schema's fields as top-level columns.
-
-    Extra JSON fields are ignored; a payload that is not a JSON object
-    leaves every field null and is kept in ``_corrupt_record``.
-    """
-    from pyspark.sql import functions as F
-
-    decoded = decode_object(F.col(col).cast("string"), schema)
-    return df.select(*keep, decoded.alias("_j")).select(*keep, "_j.*")

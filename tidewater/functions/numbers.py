@@ -11,21 +11,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number, optionally signed, with optional fraction and
-# exponent; the only non-numeric words accepted are NaN and infinities.
+# exponent; the only word accepted is NaN.
 _NUMBER = r"\A[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
-_SPECIAL = r"(?i)\A[+-]?(nan|inf|infinity)\z"
+_NAN = r"(?i)\A[+-]?nan\z"
 
 
 def lenient_number(cell: Column | str, dtype: str = "float", allow_nan: bool = False) -> Column:
     """Text cell -> number of ``dtype``; non-numeric text -> null.
 
-    With ``allow_nan`` the words NaN and Infinity keep their IEEE meaning,
-    otherwise they count as non-numeric text too.
+    With ``allow_nan`` the word NaN keeps its meaning, otherwise it counts as
+    non-numeric text too, as the words for infinity always do.
     """
     text = F.trim(F.col(cell) if isinstance(cell, str) else cell)
     ok = text.rlike(_NUMBER)
     if allow_nan:
-        ok = ok | text.rlike(_SPECIAL)
+        return F.when(ok, text.try_cast(dtype)).when(text.rlike(_NAN), F.lit(float("nan")).cast(dtype))
     return F.when(ok, text.try_cast(dtype))
 
 

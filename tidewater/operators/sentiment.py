@@ -23,9 +23,8 @@ def decode_message_body(df: DataFrame, body: str = "body", key: str = "message")
     body; a body that is null or not a JSON object is ``bad`` and is kept in
     ``corrupt`` as text.
     """
-    d = text_fields(F.col(body), [key])
-    ok = is_object(d)
-    return df.withColumn("_d", d).select(
+    ok = is_object(F.col("_d"))
+    return df.withColumn("_d", text_fields(F.col(body), [key])).select(
         *df.columns,
         F.when(ok, F.col(f"_d.{key}")).alias("message"),
         F.when(~ok, F.col(body)).alias("corrupt"),
