@@ -33,6 +33,22 @@ def geo_grid_clusters(df: DataFrame, lat: Column, lon: Column, precision: int) -
     )
 
 
+def geo_pyramid(df: DataFrame, lat: Column, lon: Column, deepest: int) -> DataFrame:
+    """The clusters of :func:`geo_grid_clusters` for every zoom level from 0 to ``deepest``, from one scan.
+
+    Points are added up per tile of the deepest level; coarser tiles are sums of those.
+    """
+    tiles = _tiles(df, lat, lon, deepest).groupBy("x", "y").agg(
+        F.count("*").alias("count"), F.sum("_lat").alias("lat"), F.sum("_lon").alias("lon")
+    )
+    zoom = F.explode(F.sequence(F.lit(0), F.lit(deepest))).alias("zoom")
+    levels = tiles.select(zoom, "x", "y", "count", "lat", "lon")
+    up = [F.call_function("shiftright", F.col(c), F.lit(deepest) - F.col("zoom")).alias(c) for c in ("x", "y")]
+    return levels.groupBy("zoom", *up).agg(
+        F.sum("count").alias("count"), (F.sum("lat") / F.sum("count")).alias("lat"), (F.sum("lon") / F.sum("count")).alias("lon")
+    )
+
+
 def geo_heatmap(df: DataFrame, lat: Column, lon: Column, precision: int) -> DataFrame:
     """Tile count over the largest tile count; the busiest tile has heat 1.0."""
     counts = _tiles(df, lat, lon, precision).groupBy("x", "y").agg(F.count(F.lit(1)).alias("count"))

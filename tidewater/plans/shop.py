@@ -19,6 +19,7 @@ from tidewater.operators.geo import (
 )
 from tidewater.operators.panels import date_histogram, terms_by_metric, terms_share
 from tidewater.operators.prepare import time_range_filter
+from tidewater.operators.sketches import merged_quantiles, store_quantiles
 from tidewater.session import run_folder
 from tidewater.sources.tables import read_table
 
@@ -262,3 +263,17 @@ WHERE geoip.location.lat BETWEEN -90 AND 90 AND geoip.location.lon BETWEEN -180
   AND geoip.location.lat BETWEEN -10 AND 70
   AND (geoip.location.lon >= 100 OR geoip.location.lon <= -120)
 """
+
+
+def shop_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Median and 95th percentile of order prices per country: for each day, and with day null for all days.
+
+    One sketch per country and day is stored; the whole period is made of those.
+    """
+    folder = run_folder(spark, "price_sketches")
+    orders = read_table(spark, root, "shop_orders").where("geoip.country_iso_code is not null")
+    keys = [F.col("geoip.country_iso_code").alias("country"), F.to_date("order_date").alias("day")]
+    store_quantiles(orders, keys, F.col("taxful_total_price"), folder)
+    stored, wanted = spark.read.parquet(folder), {"median": 0.5, "p95": 0.95}
+    whole = merged_quantiles(stored, ["country"], wanted).withColumn("day", F.lit(None).cast("date"))
+    return merged_quantiles(stored, ["country", "day"], wanted).unionByName(whole).withColumnRenamed("values", "prices")

@@ -27,6 +27,8 @@ RUNTIME_OPTIONS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Visits are put together in each task before the shuffle, so a busy client stays small.
+    "spark.sql.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
 
