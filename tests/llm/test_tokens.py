@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -16,10 +18,15 @@ from tidewater.session import run_folder
 FILES = ("word_bpe_49k.json", "byte_bpe_50k.json")
 
 
-def ids_of(name, text):
+@lru_cache
+def whole_text_tokenizer(name):
     tokenizer = Tokenizer.from_file(tokenizer_path(name))
     tokenizer.encode_special_tokens = True
-    return tokenizer.encode(text or "", add_special_tokens=False).ids
+    return tokenizer
+
+
+def ids_of(name, text):
+    return whole_text_tokenizer(name).encode(text or "", add_special_tokens=False).ids
 
 
 @settings(deadline=None, max_examples=150)
@@ -38,6 +45,18 @@ def test_marks_after_letters_that_normalise_to_a_combining_mark():
         assert [np.frombuffer(ids, "<u4").tolist() for ids in got] == [ids_of(name, text) for text in texts]
 
 
+def test_texts_without_spaces_and_a_full_cache(monkeypatch, odd_docs):
+    from tidewater.llm import tokens
+
+    monkeypatch.setattr(tokens, "CACHED_CHARS", 1000)
+    texts = ["\u5929\u5730" * 700, "x" * 3000, "\u0149a \u00aa, \u00ba. \u0130. na\u00efve, \u00c9T\u00c9.\nIt's 3.5, ok", "a\x1cb\x85c\u00a0d\u2028e\tf", "e\u0301. e \u0301,"]
+    texts += [row["text"] for row in odd_docs.collect()]
+    for name in FILES:
+        encode = tokens.encoder(tokenizer_path(name)).encode
+        for _ in range(2):
+            assert [np.frombuffer(encode([text])[0], "<u4").tolist() for text in texts] == [ids_of(name, text) for text in texts]
+
+
 def test_lengths_are_falling_powers_of_two():
     for n in range(1, 5000):
         lengths = piece_lengths(n, 2048)

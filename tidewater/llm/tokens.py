@@ -8,6 +8,7 @@ a corpus repeat, and only new ones reach the tokenizer.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Iterator
@@ -17,8 +18,11 @@ from itertools import chain
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Pieces kept by a worker before it starts afresh; about 250 MB.
+#: Pieces, and characters in them, kept by a worker before it starts afresh; about 250 MB.
 CACHED_PIECES = 1_200_000
+CACHED_CHARS = 20_000_000
+#: Words joined to one string for the tokenizer.
+JOINED_WORDS = 500
 #: Characters of text split into pieces at once.
 BATCH_CHARS = 2_000_000
 
@@ -44,12 +48,22 @@ class PieceEncoder:
         self._tokenizer.encode_special_tokens = True
         self.size = self._tokenizer.get_vocab_size(with_added_tokens=True)
         self._known: dict[str, bytes] = {}
+        self._chars = 0
         self._marks = dict(zip(".,", self._ids([".", ","]), strict=True))
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(one.ids, "<u4").tobytes() for one in encoded]
 
+    def _keep(self, pieces: list[str], ids: list[bytes]) -> None:
+        self._known.update(zip(pieces, ids, strict=True))
+        self._chars += sum(map(len, pieces))
+
+    def _make_room(self) -> None:
+        if len(self._known) > CACHED_PIECES or self._chars > CACHED_CHARS:
+            self._known.clear()
+            self._chars = 0
+
     def _learn(self, new: set[str]) -> None:
         """Add pieces; a word followed by a mark is the word's ids and the mark's.
 
@@ -58,13 +72,12 @@ class PieceEncoder:
         """
         marked = {piece for piece in new if piece[-1] in self._marks and piece[:-1].isalpha() and piece[-2].isascii()}
         whole = list((new - marked).union(piece[:-1] for piece in marked).difference(self._known))
-        self._known.update(zip(whole, self._ids([" " + piece for piece in whole]), strict=True))
-        self._known.update((piece, self._known[piece[:-1]] + self._marks[piece[-1]]) for piece in marked)
+        self._keep(whole, self._ids([" " + piece for piece in whole]))
+        self._keep(list(marked), [self._known[piece[:-1]] + self._marks[piece[-1]] for piece in marked])
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; a null text has none."""
-        if len(self._known) > CACHED_PIECES:
-            self._known.clear()
+        self._make_room()
         split = [(text or "").split(" ") for text in texts]
         new = set(chain.from_iterable(pieces[1:] for pieces in split)).difference(self._known)
         ragged = {piece for piece in new if _ragged(piece)}
@@ -85,11 +98,56 @@ class PieceEncoder:
         return self._ids([first])[0] + b"".join(own[piece] if piece in own else self._known[piece] for piece in later)
 
 
+def _plain(piece: str) -> bool:
+    """Latin letters only, none of which is normalised to several characters."""
+    return piece.isalpha() and max(piece) < "\u0180" and "\u0130" not in piece
+
+
+class WordEncoder(PieceEncoder):
+    """For tokenizers that drop white space and mark the last id of each word.
+
+    Texts are cut at every blank and line break.  Many new words go to the tokenizer
+    as one string, and the marks tell where each of them ends.
+    """
+
+    def __init__(self, path: str, suffix: str):
+        super().__init__(path)
+        self._ends = np.zeros(self.size, bool)
+        self._ends[[number for token, number in self._tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+
+    def _learn(self, new: set[str]) -> None:
+        marked = {piece for piece in new if piece[-1:] in self._marks and _plain(piece[:-1])}
+        words = {piece for piece in new - marked if _plain(piece)}.union(piece[:-1] for piece in marked).difference(self._known)
+        self._learn_words(list(words))
+        self._keep(list(marked), [self._known[piece[:-1]] + self._marks[piece[-1]] for piece in marked])
+        other = list(new - marked - words)
+        self._keep(other, self._ids(other))
+
+    def _learn_words(self, words: list[str]) -> None:
+        for start in range(0, len(words), JOINED_WORDS * 100):
+            part = words[start : start + JOINED_WORDS * 100]
+            ids = b"".join(self._ids([" ".join(part[n : n + JOINED_WORDS]) for n in range(0, len(part), JOINED_WORDS)]))
+            stops = (np.nonzero(self._ends[np.frombuffer(ids, "<u4")])[0] + 1) * ID_BYTES
+            if len(stops) == len(part):
+                self._keep(part, [ids[a:b] for a, b in zip([0, *stops[:-1].tolist()], stops.tolist(), strict=True)])
+            else:
+                self._keep(part, self._ids(part))
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        self._make_room()
+        split = [(text or "").replace("\n", " ").split(" ") for text in texts]
+        self._learn(set(chain.from_iterable(split)).difference(self._known))
+        return [b"".join(map(self._known.__getitem__, pieces)) for pieces in split]
+
+
 @lru_cache(maxsize=4)
 def encoder(path: str) -> PieceEncoder:
     """One encoder per worker process and tokenizer file."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return PieceEncoder(path)
+    found = PieceEncoder(path)
+    with open(path, encoding="utf-8") as file:
+        suffix = json.load(file)["model"].get("end_of_word_suffix")
+    return WordEncoder(path, suffix) if suffix and not any(found._ids([" ", "\n", " \n\n "])) else found
 
 
 def encode_column(path: str, texts) -> Iterator[tuple[int, bytes]]:
