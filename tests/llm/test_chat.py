@@ -6,6 +6,7 @@ import hashlib
 from pathlib import Path
 
 from pyarrow.parquet import read_metadata
+from pyspark.sql import functions as F
 
 from tidewater.llm import chat
 from tidewater.llm.chat import best_branches, chat_digests, format_chats, read_turns, reply_chain
@@ -53,3 +54,16 @@ def test_what_is_stored_does_not_grow_with_the_square_of_a_chat(spark, scratch,
     assert best_branches(reply_chain(turns)).first()["branch"] == list(range(1, 1001))
     groups = [found.row_group(n) for found in map(read_metadata, Path(scratch).rglob("*.parquet")) for n in range(found.num_row_groups)]
     assert sum(group.column(n).num_values for group in groups for n in range(group.num_columns)) < 100 * 1000
+
+
+def test_spans_of_a_long_chat_and_columns_with_clashing_names(spark):
+    # Made-up turns; extra columns are named like those the operator makes itself.
+    rows = [(1, n, ["user", "assistant"][n % 2], f"t\u00e9xt {n} </s>", n, "x", n) for n in range(5000)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, at int, head string, span int")
+    chain = reply_chain(turns).withColumns({"at": F.lit(1), "head": F.lit("x"), "span": F.lit(2), "_tree": F.lit(3), "learned": F.lit(4)})
+    chats = format_chats(chain).cache()
+    chat = chats.first()
+    found = [chat["formatted"][s["start"] : s["start"] + s["length"]] for s in chat["learned"]]
+    assert found == [f"t\u00e9xt {n} <\\/s>" for n in range(1, 5000, 2)]
+    digest = chat_digests(chats).first()
+    assert digest["loss_chars"] == sum(len(r[3]) for r in rows[1::2]) and digest["n_turns"] == 5000

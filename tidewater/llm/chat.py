@@ -17,8 +17,6 @@ OPEN, CLOSE = "<s>", "</s>\n"
 #: The role whose texts a model learns to write.
 LEARNED_ROLE = "assistant"
 
-_SPANS = "array<struct<start:int,length:int>>"
-
 
 def escape(text: Column) -> Column:
     """Put a backslash into every mark, and one more into marks that have some."""
@@ -100,32 +98,27 @@ def best_branches(messages: DataFrame) -> DataFrame:
 def format_chats(messages: DataFrame) -> DataFrame:
     """One row per tree: ``tree_id``, ``formatted`` and ``learned``.
 
-    ``learned`` lists start and length, in characters of ``formatted``, of the
-    texts a model learns from.  Null roles and texts count as empty.
+    ``learned`` lists the texts a model learns from: ``start`` and ``length`` in
+    characters of ``formatted``, and for readers the number of the ``turn`` and the
+    ``offset`` inside it.  Null roles and texts count as empty; columns other than
+    those of :func:`reply_chain` are ignored.
     """
     places = best_turns(messages).select(F.col("tree_id").alias("_tree"), "at", F.col("message_id").alias("_id"))
-    chosen = messages.join(places, F.col("tree_id").eqNullSafe(F.col("_tree")) & (F.col("message_id") == F.col("_id")))
     role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
-    turn = F.struct(
-        "at",
-        F.concat(F.lit(OPEN), F.url_encode(role), F.lit("\n")).alias("head"),
-        escape(text).alias("body"),
-        (role == LEARNED_ROLE).alias("learned"),
+    own = messages.select("tree_id", "message_id", role.alias("role"), text.alias("text"))
+    chosen = own.join(places, F.col("tree_id").eqNullSafe(F.col("_tree")) & (F.col("message_id") == F.col("_id"))).select(
+        "tree_id", "at", (F.col("role") == LEARNED_ROLE).alias("learned"),
+        F.concat(F.lit(OPEN), F.url_encode("role"), F.lit("\n")).alias("head"), escape(F.col("text")).alias("body"),
     )
-    chats = chosen.groupBy("tree_id").agg(F.array_sort(F.collect_list(turn)).alias("turns"))
-    none = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
-
-    def place(state: Column, turn: Column) -> Column:
-        start = state["at"] + F.length(turn["head"])
-        span = F.struct(start.alias("start"), F.length(turn["body"]).alias("length"))
-        spans = F.when(turn["learned"], F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
-        return F.struct((start + F.length(turn["body"]) + len(CLOSE)).alias("at"), spans.alias("spans"))
-
-    return chats.select(
-        "tree_id",
-        F.array_join(F.transform("turns", lambda t: F.concat(t["head"], t["body"], F.lit(CLOSE))), "").alias("formatted"),
-        F.aggregate("turns", none, place, lambda state: state["spans"]).alias("learned"),
+    before = Window.partitionBy("tree_id").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    offset, length = F.length("head").cast("long"), F.length("body").cast("long")
+    start = F.coalesce(F.sum(offset + length + len(CLOSE)).over(before), F.lit(0)) + offset
+    span = F.struct(start.alias("start"), length.alias("length"), F.col("at").cast("long").alias("turn"), offset.alias("offset"))
+    turns = chosen.select("tree_id", "at", F.concat("head", "body", F.lit(CLOSE)).alias("text"), F.when(F.col("learned"), span).alias("span"))
+    chats = turns.groupBy("tree_id").agg(
+        F.array_sort(F.collect_list(F.struct("at", "text"))).alias("turns"), F.array_sort(F.collect_list("span")).alias("learned")
     )
+    return chats.select("tree_id", F.array_join("turns.text", "").alias("formatted"), "learned")
 
 
 def read_turns(formatted: Column) -> Column:
@@ -145,9 +138,13 @@ def read_turns(formatted: Column) -> Column:
 def chat_digests(chats: DataFrame) -> DataFrame:
     """Read formatted chats back: number and checksum of the turns, and of the texts learned from."""
     turns = chats.withColumn("turns", read_turns(F.col("formatted")))
-    learned = F.array_join(
-        F.transform("learned", lambda s: unescape(F.col("formatted").substr(s["start"] + 1, s["length"]))), ""
-    )
+    # The text is split once, as the argument of a lambda, and each span read from its own turn.
+    learned = F.transform(
+        F.array(F.split("formatted", CLOSE)),
+        lambda parts: F.array_join(
+            F.transform("learned", lambda s: unescape(parts[s["turn"].cast("int")].substr(s["offset"] + 1, s["length"]))), ""
+        ),
+    )[0]
     whole = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
     return turns.withColumn("learned_text", learned).select(
         F.col("tree_id").alias("conv_id"),
