@@ -1,4 +1,4 @@
-"""Visits, map pyramid, flight report and as-of prices against SQL; sketches against exact figures."""
+"""Visits, map pyramid, flight report, as-of prices and recommendations against SQL; sketches against exact figures."""
 
 from __future__ import annotations
 
@@ -15,6 +15,7 @@ CASES = [
     (web.web_map_pyramid, web.WEB_MAP_PYRAMID_SQL),
     (flights.flight_delay_report, flights.FLIGHT_DELAY_REPORT_SQL),
     (orders.order_price_as_of, orders.ORDER_PRICE_AS_OF_SQL),
+    (orders.dish_recommendations, orders.DISH_RECOMMENDATIONS_SQL),
 ]
 
 

@@ -15,12 +15,13 @@ import time
 import uuid
 
 from pyspark import StorageLevel
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
 from pyspark.ml.classification import (
     LinearSVC,
     LogisticRegression,
     MultilayerPerceptronClassifier,
 )
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import (
     HashingTF,
     IndexToString,
@@ -30,10 +31,11 @@ from pyspark.ml.feature import (
     VectorAssembler,
 )
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.split import is_training
+from tidewater.functions.split import is_training, split_bucket
 from tidewater.session import rename
 
 logger = logging.getLogger(__name__)
@@ -122,7 +124,7 @@ def index_to_label(model: PipelineModel, scored: DataFrame, out: str = "predicte
     return IndexToString(inputCol="prediction", outputCol=out, labels=list(labels)).transform(scored)
 
 
-def pipeline_fit(train: DataFrame, recipe: Pipeline) -> PipelineModel:
+def pipeline_fit(train: DataFrame, recipe: Estimator) -> Model:
     """Fit every stage, in order, on the training rows only.
 
     Iterative optimizers pass over the training rows once per iteration, so
@@ -136,6 +138,27 @@ def pipeline_fit(train: DataFrame, recipe: Pipeline) -> PipelineModel:
         cached.unpersist()
 
 
+def tune_regularisation(
+    train: DataFrame, recipe: Pipeline, label: str, key: str, candidates: list[float], folds: int = 5, seed: int = 7,
+) -> tuple[PipelineModel, list[tuple[float, float, bool]]]:
+    """Choose the regularisation of the recipe's last stage by cross-validation on the training rows.
+
+    Rows are dealt into folds by a seeded hash of ``key``, and every stage is fitted
+    without the fold that it predicts.  Returns the best candidate's model, fitted
+    on all training rows, and per candidate its value, mean accuracy and whether it
+    was chosen.  Of equally accurate candidates the largest wins.
+    """
+    values = sorted(set(candidates), reverse=True)
+    validator = CrossValidator(
+        estimator=recipe, estimatorParamMaps=ParamGridBuilder().addGrid(recipe.getStages()[-1].regParam, values).build(),
+        evaluator=MulticlassClassificationEvaluator(labelCol=label, metricName="accuracy"),
+        numFolds=folds, foldCol="_fold", parallelism=len(values),
+    )
+    found = pipeline_fit(train.withColumn("_fold", (split_bucket(key, seed) % folds).cast("int")), validator)
+    best = found.avgMetrics.index(max(found.avgMetrics))
+    return found.bestModel, [(value, float(mean), n == best) for n, (value, mean) in enumerate(zip(values, found.avgMetrics, strict=True))]
+
+
 def model_save(model: PipelineModel, folder: str, figures: DataFrame) -> str:
     """Save a fitted pipeline and its held-out ``figures`` as a new version under ``folder``.
 

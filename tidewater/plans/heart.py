@@ -26,6 +26,7 @@ from tidewater.operators.ml import (
     standard_scale,
     svc_recipe,
     train_test_split,
+    tune_regularisation,
     vector_assemble,
 )
 from tidewater.operators.panels import date_histogram
@@ -42,6 +43,8 @@ MESSAGE_FIELDS = ["age", "sex", "cp", "trtbps", "chol", "fbs", "restecg", "thala
                   "exng", "oldpeak", "slp", "caa", "thall"]
 LABEL = "output"
 TOPIC = "cardiology"
+# Regularisations that the tuning of the heart model compares.
+REGULARISATIONS = [0.01, 0.1, 1.0]
 
 
 def typed_readings(raw: DataFrame) -> DataFrame:
@@ -118,6 +121,21 @@ def heart_model_quality(spark: SparkSession, root: str, folder: str | None = Non
     return model_quality(spark, folder)
 
 
+def heart_model_tuning(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Try several regularisations of the heart model by cross-validation; fit and save the best.
+
+    The held-out readings only measure the chosen model.  ``folder`` keeps its
+    versions; without it a new one is taken.
+    """
+    typed = complete(heart_typed_rows(spark, root), FEATURES + [LABEL])
+    train, test = train_test_split(typed, "reading_id")
+    model, tried = tune_regularisation(train, svc_recipe(FEATURES, LABEL), LABEL, "reading_id", REGULARISATIONS)
+    saved = model_save(model, folder or run_folder(spark, "heart_tuning"), binary_quality(_scored(model, test)))
+    held_out = accuracy(_scored(model_load(saved), test), "label")
+    rows = [(*row, held_out if row[-1] else None) for row in tried]
+    return spark.createDataFrame(rows, "regularisation double, cv_accuracy double, chosen boolean, held_out_accuracy double")
+
+
 def heart_holdout_accuracy(spark: SparkSession, root: str) -> tuple[float, float]:
     """(accuracy, majority share) of the saved model on the held-out readings."""
     scored = heart_batch_scoring(spark, root)
