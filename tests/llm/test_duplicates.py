@@ -116,24 +116,41 @@ def test_components_of_chains_and_stars(spark):
 
 
 def edit_distance(item, text):
-    """Smallest distance between the item and any stretch of the text, by the usual table."""
-    row = [0] * (len(text) + 1)
-    for i, a in enumerate(item, 1):
-        last, row = row, [i]
-        for j, b in enumerate(text, 1):
-            row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (a != b)))
-    return min(row)
+    """Smallest distance between the item and any stretch of whole words, by a table for each beginning."""
+    cuts = [n for n in range(len(text) + 1) if " " in (" " + text + " ")[n : n + 2]]
+    best = len(item)
+    for start in cuts:
+        row = list(range(len(text) - start + 1))
+        for i, a in enumerate(item, 1):
+            last, row = row, [i]
+            for j, b in enumerate(text[start:], 1):
+                row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (a != b)))
+        best = min([best, *(row[end - start] for end in cuts if end >= start)])
+    return best
 
 
 def test_edited_items_are_found_with_their_distance():
-    rng = random.Random(4)
-    for _ in range(800):
+    rng, hits = random.Random(4), 0
+    for n in range(1500):
         item = normalize("".join(rng.choices("abc ", k=rng.randint(1, 25))))
         text = normalize("".join(rng.choices("abc ", k=rng.randint(0, 40))))
+        if n % 2:  # an edited copy of the item, at times inside a longer word
+            edited = "".join(rng.choice(["", c, "a" + c]) if rng.random() < 0.1 else c for c in item)
+            text = normalize(text + rng.choice([" ", "", " b"]) + edited + rng.choice([" ", ""]) + text)
         if item:
-            distance = edit_distance(item, text) if text else len(item)
+            distance = edit_distance(item, text)
             expected = {0: distance} if text and distance <= int(len(item) * 0.2) else {}
             assert Searcher((item,), 0.2).find(text) == expected
+            hits += len(expected)
+    assert hits > 300
+
+
+def test_items_inside_longer_words_are_not_found():
+    search = Searcher(("cat", "\u732b\u304c", "he is a good man who said so"), 0.05)
+    assert search.find("Education matters") == search.find("concatenate, cats and a tomcat") == {}
+    assert search.find('A "cat"!') == search.find("cat") == search.find("tomcat.cat") == {0: 0}
+    assert search.find("\u9ed2\u732b\u304c\u3044\u308b") == {1: 0}
+    assert search.find("She is a good man who said so.") == {2: 1}
 
 
 def test_leaks_of_odd_rows(spark, odd_docs, no_docs):

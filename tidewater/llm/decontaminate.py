@@ -3,7 +3,7 @@
 An item that allows k edits is split into k + 1 pieces.  Whatever the edits, one
 piece stays whole, so every occurrence shows up as an exact hit of some piece.
 All pieces are searched at once; around the hits, Myers' bit-parallel algorithm
-finds the smallest edit distance.
+finds the smallest edit distance to a stretch that begins and ends between words.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from functools import lru_cache
 
 import ahocorasick
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.sources.tables import read_table
@@ -22,6 +23,41 @@ from tidewater.sources.tables import read_table
 ERROR_RATE = 0.05
 #: Characters of items searched for in one pass over the documents.
 BLOCK_CHARS = 4_000_000
+#: Two characters of one word.  Scripts written without blanks have no words to cut.
+WITHIN_WORD = regex.compile(
+    r"[[\p{L}\p{M}\p{N}]--[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]]{2}", regex.V1
+)
+
+
+def between_words(text: str, at: int) -> bool:
+    """Whether a stretch can begin or end before the character at ``at`` without cutting a word."""
+    return at <= 0 or not WITHIN_WORD.match(text, at - 1)
+
+
+def distances(masks: dict[str, int], length: int, chars: Iterable[str], anchored: bool) -> Iterator[int]:
+    """After each character, the edit distance between a pattern and the best stretch that ends there.
+
+    ``masks`` has the pattern's places of each character as bits.  Anchored
+    stretches begin at the first character, others anywhere.
+    """
+    full, top = (1 << length) - 1, 1 << length - 1
+    up, down, score = full, 0, length
+    for char in chars:
+        same = masks.get(char, 0)
+        cross = (((same & up) + up) ^ up) | same | down
+        more, less = down | ~(cross | up) & full, up & cross
+        score += bool(more & top) - bool(less & top)
+        yield score
+        more, less = (more << 1 | anchored) & full, less << 1 & full
+        up, down = less | ~((same | down) | more) & full, more & (same | down)
+
+
+def places(item: str) -> dict[str, int]:
+    """The places of each character of the item, as bits."""
+    masks: dict[str, int] = defaultdict(int)
+    for n, char in enumerate(item):
+        masks[char] |= 1 << n
+    return dict(masks)
 
 
 def normalize(text: str | None) -> str:
@@ -34,7 +70,7 @@ class Searcher:
 
     def __init__(self, items: tuple[str, ...], error_rate: float):
         self._items = [(item, int(len(item) * error_rate)) for item in items]
-        self._masks: dict[int, dict[str, int]] = {}
+        self._masks: dict[int, tuple[dict[str, int], dict[str, int]]] = {}
         pieces = defaultdict(list)
         for i, (item, budget) in enumerate(self._items):
             for n in range(budget + 1):
@@ -56,9 +92,13 @@ class Searcher:
         return {i: distance for i, distance in found.items() if distance <= self._items[i][1]}
 
     def _distance(self, i: int, text: str, starts: list[int]) -> int:
+        """Smallest distance around the hits; more than the item's budget if it doesn't occur."""
         item, budget = self._items[i]
-        if any(text.startswith(item, max(0, start)) for start in starts):
-            return 0
+        for start in starts:
+            if start >= 0 and text.startswith(item, start) and between_words(text, start) and between_words(text, start + len(item)):
+                return 0
+        if not budget:
+            return 1
         windows: list[list[int]] = []
         for start in starts:
             low, high = max(0, start - budget), start + len(item) + budget
@@ -66,26 +106,24 @@ class Searcher:
                 windows[-1][1] = high
             else:
                 windows.append([low, high])
-        return min(self._best(i, text[low:high]) for low, high in windows)
+        return min(self._best(i, text, low, high) for low, high in windows)
 
-    def _best(self, i: int, text: str) -> int:
-        """Smallest edit distance between the item and any stretch of ``text``."""
-        item = self._items[i][0]
+    def _best(self, i: int, text: str, low: int, high: int) -> int:
+        """Smallest distance between the item and a stretch of whole words that ends in the window.
+
+        Ends within the budget are followed back to their possible beginnings.
+        """
+        item, budget = self._items[i]
         if i not in self._masks:
-            masks: dict[str, int] = defaultdict(int)
-            for n, char in enumerate(item):
-                masks[char] |= 1 << n
-            self._masks[i] = dict(masks)
-        masks, full, top = self._masks[i], (1 << len(item)) - 1, 1 << len(item) - 1
-        up, down, score, best = full, 0, len(item), len(item)
-        for char in text:
-            same = masks.get(char, 0)
-            cross = (((same & up) + up) ^ up) | same | down
-            more, less = down | ~(cross | up) & full, up & cross
-            score += bool(more & top) - bool(less & top)
-            best = min(best, score)
-            more, less = more << 1 & full, less << 1 & full
-            up, down = less | ~((same | down) | more) & full, more & (same | down)
+            self._masks[i] = places(item), places(item[::-1])
+        forward, backward = self._masks[i]
+        best = budget + 1
+        for end, score in enumerate(distances(forward, len(item), text[low:high], False), low + 1):
+            if score < best and between_words(text, end):
+                back = text[max(0, end - len(item) - budget) : end][::-1]
+                for n, exact in enumerate(distances(backward, len(item), back, True), 1):
+                    if exact < best and between_words(text, end - n):
+                        best = exact
         return best
 
 
@@ -115,7 +153,7 @@ def contaminated(
 ) -> DataFrame:
     """One row per document and item found in it, with the edit distance and the item's length.
 
-    Case and white space don't count.  Null or blank texts on either side match
+    Case and white space don't count, and an item inside a longer word isn't one.  Null or blank texts on either side match
     nothing; repeated documents and items are reported once each.  The items are
     the stated query set: they travel to the executors in bounded blocks, one
     pass over the documents for each.
@@ -126,9 +164,9 @@ def contaminated(
     for ids, texts in _blocks(items, item_col, item_text_col):
 
         def search(batches: Iterable[pa.RecordBatch], ids=ids, texts=texts) -> Iterator[pa.RecordBatch]:
-            kind = items_type(ids)
+            kind, searcher = items_type(ids), _searcher(texts, error_rate)
             for batch in batches:
-                hits = [(n, i, d) for n, text in enumerate(batch.column(1)) for i, d in _searcher(texts, error_rate).find(text.as_py()).items()]
+                hits = [(n, i, d) for n, text in enumerate(batch.column(1)) for i, d in searcher.find(text.as_py()).items()]
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).take(pa.array([n for n, _, _ in hits], pa.int64())),
@@ -154,9 +192,10 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, error_rate: float = ERR
     for _, texts in _blocks(items, items.columns[0], text_col):
 
         def clean(batches: Iterable[pa.RecordBatch], texts=texts) -> Iterator[pa.RecordBatch]:
+            searcher = _searcher(texts, error_rate)
             for batch in batches:
                 column = batch.column(batch.schema.get_field_index(text_col))
-                yield batch.filter(pa.array([not _searcher(texts, error_rate).find(text.as_py()) for text in column], pa.bool_()))
+                yield batch.filter(pa.array([not searcher.find(text.as_py()) for text in column], pa.bool_()))
 
         docs = docs.mapInArrow(clean, docs.schema)
     return docs
