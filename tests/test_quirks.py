@@ -1,5 +1,6 @@
 """Small hand-built rows for the tricky corners of cleaning, decoding and indexing."""
 
+import gzip
 import os
 
 import pytest
@@ -144,3 +145,13 @@ def test_top_words_break_ties_in_code_point_order(spark):
     df = spark.createDataFrame([("éclat apple Zebra",), ("éclat apple Zebra mango",)], "value string")
     got = [(r["rank"], r["word"], r["count"]) for r in top_words(word_count(df, "value", 5), 10).collect()]
     assert got == [(1, "Zebra", 2), (2, "apple", 2), (3, "éclat", 2), (4, "mango", 1)]
+
+
+def test_headers_of_compressed_files_and_windows_line_ends(spark, scratch):
+    # Made-up flowers.
+    with gzip.open(os.path.join(scratch, "a.csv.gz"), "wb") as out:
+        out.write(b"flower_id,species\r\n1,rose\r\n")
+    with open(os.path.join(scratch, "b.csv"), "wb") as out:
+        out.write("species,flower_id\nvi\u00f6la,2".encode())
+    rows = csv_scan_typed(spark, scratch, "flower_id long, species string").collect()
+    assert sorted(map(tuple, rows)) == [(1, "rose"), (2, "vi\u00f6la")]
