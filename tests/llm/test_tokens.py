@@ -5,13 +5,14 @@ from __future__ import annotations
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tidewater.llm import perfect_hash
 from tidewater.llm.packing import pack_documents, piece_lengths, write_buckets
-from tidewater.llm.token_store import find_documents, read_digests, write_store
+from tidewater.llm.token_store import _index, find_documents, open_index, read_digests, write_store
 from tidewater.llm.tokens import encoder, tokenizer_path
 from tidewater.session import run_folder
 
@@ -99,3 +100,25 @@ def test_store_returns_ids_by_key_and_places_in_order(spark, odd_docs, no_docs):
     empty = run_folder(spark, "store")
     write_store(no_docs, empty, tokenizer_path(FILES[1]), end_id=2)
     assert read_digests(spark, empty).count() == 0
+
+
+def test_a_lookup_reads_as_little_of_a_large_index_as_of_a_small_one(tmp_path):
+    class Counted:
+        def __init__(self, file):
+            self.file, self.read_bytes = file, 0
+
+        def read_at(self, size, start):
+            self.read_bytes += size
+            return self.file.read_at(size, start)
+
+        def __getattr__(self, name):
+            return getattr(self.file, name)
+
+    for count in (1000, 300_000):
+        keys = list(range(0, 7 * count, 7))
+        (tmp_path / "index").write_bytes(_index(keys, list(range(1, count + 1)), 2))
+        with pa.OSFile(str(tmp_path / "index")) as file:
+            counted = Counted(file)
+            index = open_index(counted)
+            assert [int(perfect_hash.find(index, np.array([key]))[0]) for key in (0, 700, keys[-1])] == [0, 100, count - 1]
+            assert counted.read_bytes < 6000

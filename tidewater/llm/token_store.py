@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import io
 import uuid
+import zipfile
 import zlib
 from collections.abc import Iterator
 
@@ -29,6 +30,7 @@ from tidewater.sources.tables import read_table
 
 _MANIFEST = "shard long, file string, first_key long, last_key long, documents long, ids long"
 _READ_BYTES = 16 << 20
+_HEADER_BYTES = 256
 
 
 def _index(keys: list[int | None], ends: list[int], width: int) -> bytes:
@@ -88,20 +90,49 @@ def _load(store: fs.FileSystem, path: str, name: str) -> dict[str, np.ndarray]:
         return dict(np.load(io.BytesIO(file.read())))
 
 
+class StoredArray:
+    """An array of an index file, of which only the entries asked for are read."""
+
+    def __init__(self, file: pa.NativeFile, start: int):
+        """``start`` is the place of the array's own header, in NumPy's format."""
+        head = io.BytesIO(file.read_at(_HEADER_BYTES, start))
+        np.lib.format.read_magic(head)
+        shape, _, self._kind = np.lib.format.read_array_header_1_0(head)
+        self._file, self._start, self._length = file, start + head.tell(), int(np.prod(shape))
+
+    def __getitem__(self, at: np.ndarray | int) -> np.ndarray:
+        size = self._kind.itemsize
+        entries = b"".join(self._file.read_at(size, self._start + n * size) for n in np.ravel(at).tolist())
+        return np.frombuffer(entries, self._kind).reshape(np.shape(at))
+
+    def tolist(self) -> list:
+        return self[np.arange(self._length)].tolist()
+
+
+def open_index(file: pa.NativeFile) -> dict[str, StoredArray]:
+    """The arrays of an index, left in the file: a lookup reads some hundred bytes of each, however many keys there are."""
+    arrays = {}
+    for entry in zipfile.ZipFile(file).infolist():
+        # The archive is not compressed; an array follows its entry's name and extra field.
+        skipped = np.frombuffer(file.read_at(4, entry.header_offset + 26), "<u2").sum(dtype=int)
+        arrays[entry.filename.removesuffix(".npy")] = StoredArray(file, entry.header_offset + 30 + int(skipped))
+    return arrays
+
+
 def find_documents(spark: SparkSession, folder: str, key: int) -> list[np.ndarray]:
     """The ids stored under one key: an array for each document that has it, none for an unknown key."""
     store, path = fs.FileSystem.from_uri(folder)
     shards = spark.read.parquet(f"{folder}/manifest").where(F.lit(key).between(F.col("first_key"), F.col("last_key")))
     found = []
     for shard in shards.orderBy("shard").toLocalIterator():
-        index = _load(store, path, shard["file"])
-        at = int(perfect_hash.find(index, np.array([key]))[0])
-        if at < 0:
-            continue
-        width = int(index["width"])
-        with store.open_input_file(f"{path}/{shard['file']}.ids") as payload:
-            for row in range(index["first"][at], index["first"][at] + index["rows"][at]):
-                start, end = (index["offsets"][row : row + 2] * width).tolist()
+        with store.open_input_file(f"{path}/{shard['file']}.npz") as file, store.open_input_file(f"{path}/{shard['file']}.ids") as payload:
+            index = open_index(file)
+            at = int(perfect_hash.find(index, np.array([key]))[0])
+            if at < 0:
+                continue
+            width, first = int(index["width"][0]), int(index["first"][at])
+            for row in range(first, first + int(index["rows"][at])):
+                start, end = (index["offsets"][np.array([row, row + 1])] * width).tolist()
                 found.append(np.frombuffer(payload.read_at(end - start, start), f"<u{width}").astype("<u4"))
     return found
 
