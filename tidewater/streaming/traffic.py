@@ -1,10 +1,11 @@
-"""Requests per hour of a log that arrives as a stream, with late rows counted."""
+"""A request log that arrives as a stream: traffic per hour with late rows counted, and visits."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.operators.visits import PAUSE, visits
 from tidewater.streaming.runner import read_batches, run_available, write_batch
 
 _CLOSED = "hour_start timestamp, requests bigint, errors bigint"
@@ -40,3 +41,16 @@ def read_traffic(spark: SparkSession, folder: str) -> DataFrame:
     return arrived.where(F.col("hour_start") <= last).join(closed, "hour_start", "left").select(
         "hour_start", requests.alias("requests"), F.coalesce("errors", F.lit(0)).alias("errors"), (F.col("rows") - requests).alias("too_late")
     )
+
+
+def follow_visits(requests: DataFrame, folder: str, late: str = "10 minutes", pause: str = PAUSE, trigger: dict | None = None) -> None:
+    """Append each visit to ``folder/visits`` once it is over, that is, ``late`` after the pause that ends it.
+
+    ``requests`` is a stream with ``log_id``, ``clientip``, ``ts``, ``response``,
+    ``bytes`` and ``request``; rows with the same ``log_id`` and ``ts`` are copies and
+    count once, and a row without ``clientip`` only moves the clock.  The state holds
+    open visits and the log numbers of the last ``late``.  Requests that come later
+    than that stay out; the batch report over the stored log has them.
+    """
+    once = requests.withWatermark("ts", late).dropDuplicates(["log_id", "ts"])
+    run_available(visits(once, pause).writeStream.format("parquet"), f"{folder}/visits_checkpoint", f"{folder}/visits", trigger)
