@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.quality import held_out
+from tidewater.session import run_folder
 from tidewater.sources.tables import read_table
 
 SLOTS = 4096
@@ -49,6 +50,10 @@ def _normal(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
 
+def _stacked(counts: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(counts.to_pylist()), np.float32).reshape(-1, SLOTS)
+
+
 @dataclass
 class LanguageModel:
     languages: list[str]
@@ -81,12 +86,15 @@ def train_languages(
     docs: DataFrame, lang_col: str = "lang", id_col: str = "doc_id", text_col: str = "text",
     training_rows: int = TRAINING_ROWS, centroids: int = CENTROIDS,
 ) -> LanguageModel:
-    """Fit on at most ``training_rows`` texts of each language; rows without language or text are left out."""
+    """Fit on at most ``training_rows`` texts of each language; rows without language or text are left out.
+
+    Each language is clustered in a task of its own; only its centroids reach the driver.
+    """
     known = docs.select(F.col(lang_col).alias("lang"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     known = known.where("lang is not null and text is not null")
     # Rows with the lowest hashes are taken.  A share that holds about twice as many is
     # cut out before the shuffle, which so stays small however large the corpus.
-    sizes = F.broadcast(known.groupBy("lang").agg(F.count("*").alias("rows")))
+    sizes = known.groupBy("lang").agg(F.count("*").alias("rows"))
     low = known.withColumn("hash", F.xxhash64("id", "text")).join(sizes, "lang").where(
         (F.col("hash") / 2.0**64 + 0.5) * F.col("rows") <= 2 * training_rows
     )
@@ -95,23 +103,42 @@ def train_languages(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = [ngram_counts(text.as_py()).tobytes() for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.binary())], ["lang", "counts"])
+            counts = [ngram_counts(text.as_py()).tobytes() for text in batch.column(2)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(counts, pa.binary())], ["lang", "n", "counts"])
 
-    rows = sample.select("lang", "text").mapInArrow(count, "lang string, counts binary").collect()
-    counts = np.stack([np.frombuffer(r["counts"], np.float32) for r in rows]) if rows else np.zeros((0, SLOTS), np.float32)
-    langs = np.array([r["lang"] for r in rows], object)
-    idf = np.log((1 + len(rows)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
+    def documents_with(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, held = 0, np.zeros(SLOTS, np.int64)
+        for batch in batches:
+            rows += len(batch)
+            held += (_stacked(batch.column(0)) > 0).sum(axis=0)
+        yield pa.RecordBatch.from_arrays([pa.array([rows], pa.int64()), pa.array([held.tobytes()], pa.binary())], ["rows", "held"])
+
+    spark = docs.sparkSession
+    folder = run_folder(spark, "languages")
+    sample.select("lang", "n", "text").mapInArrow(count, "lang string, n int, counts binary").write.parquet(f"{folder}/sample")
+    sample = spark.read.parquet(f"{folder}/sample")
+    parts = sample.select("counts").mapInArrow(documents_with, "rows long, held binary").collect()
+    rows = sum(part["rows"] for part in parts)
+    held = sum((np.frombuffer(part["held"], np.int64) for part in parts), np.zeros(SLOTS, np.int64))
+    idf = np.log((1 + rows) / (1 + held)).astype(np.float32) + 1
     model = LanguageModel([], np.zeros((0, SLOTS), np.float32), np.zeros(0), idf)
-    vectors = model.vectors(counts)
-    for lang in sorted(set(langs)):
-        own = vectors[langs == lang]
+
+    def cluster(table: pa.Table) -> pa.Table:
+        own = model.vectors(_stacked(table.sort_by("n").column("counts")))
         centres = _cluster(own, centroids)
-        nearest = (own @ centres.T).max(axis=1)
-        model.languages += [lang] * len(centres)
-        model.centroids = np.concatenate([model.centroids, centres])
-        model.reach = np.concatenate([model.reach, np.full(len(centres), np.quantile(nearest, OUTSIDE))])
-    return model
+        reach = np.quantile((own @ centres.T).max(axis=1), OUTSIDE)
+        return pa.table({
+            "lang": table.column("lang")[: len(centres)],
+            "centroid": pa.array([centre.astype(np.float32).tobytes() for centre in centres], pa.binary()),
+            "reach": pa.array([float(reach)] * len(centres)),
+        })
+
+    found = sample.groupBy("lang").applyInArrow(cluster, "lang string, centroid binary, reach double").collect()
+    found.sort(key=lambda row: (row["lang"], row["centroid"]))
+    centres = [np.frombuffer(row["centroid"], np.float32) for row in found]
+    return LanguageModel(
+        [row["lang"] for row in found], np.array(centres, np.float32).reshape(-1, SLOTS), np.array([row["reach"] for row in found]), idf
+    )
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
