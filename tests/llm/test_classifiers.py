@@ -61,6 +61,21 @@ def test_license_families(spark, no_docs):
     assert found == {(0, "reserved-rights"), (1, "unknown"), (2, "unknown")}
 
 
+def test_wrapped_and_translated_notices(spark):
+    model = licenses.train_licenses(spark)
+    texts = [
+        "Some text.\nPermission is hereby granted, free of charge, to any person\nobtaining a copy of this software and associated\ndocumentation files, to deal in it.\nThe end.",
+        "# Licensed under the Apache License,\n# version 2.0 (the license).\nimport os",
+        "Lizenziert unter der Apache-Lizenz, Version 2.0.",
+        "Redistribution and use in source and binary forms, with or without\r\nmodification, are permitted.",
+        "The boat left the harbour,\nand nobody had a plan for the night.",
+        "word " * 200_000 + "\nReleased under the MIT License",
+    ]
+    docs = spark.createDataFrame([(n, text, 0.0, "x") for n, text in enumerate(texts)] * 2, "doc_id long, text string, probability double, words string")
+    found = sorted((r["doc_id"], r["paragraph"], r["family"]) for r in licenses.scan_licenses(docs, model).collect())
+    assert found == sorted([(0, 1, "mit"), (1, 0, "apache"), (2, 0, "apache"), (3, 0, "bsd"), (5, 1, "mit")] * 2)
+
+
 @pytest.fixture(scope="module")
 def verdicts(spark):
     urls = [

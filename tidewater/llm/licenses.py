@@ -1,7 +1,7 @@
 """Licence notices in documents: a trained paragraph classifier, confirmed by templates.
 
-A sparse logistic regression on word n-grams names the licence family of each
-paragraph.  Its least certain answers count as unknown, by a bound calibrated on
+A paragraph is a line together with the lines it was wrapped over.  A sparse
+logistic regression on word n-grams names its licence family.  Its least certain answers count as unknown, by a bound calibrated on
 paragraphs the model has not seen.  A family is reported only when the paragraph
 also holds most words of one of that family's templates; other notices of licences
 and rights are reported as unknown.
@@ -12,6 +12,8 @@ from __future__ import annotations
 import math
 import re
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -32,6 +34,9 @@ TEMPLATES = {
     "apache": [
         "Licensed under the Apache License, Version 2.0",
         "Apache Software License 2.0",
+        "Lizenziert unter der Apache-Lizenz, Version 2.0",
+        "Publié sous la licence Apache, version 2.0",
+        "Publicado bajo la licencia Apache, versión 2.0",
         "SPDX-License-Identifier: Apache-2.0",
     ],
     "bsd": [
@@ -53,6 +58,7 @@ TEMPLATES = {
     ],
     "mit": [
         "Released under the MIT License",
+        "Veröffentlicht unter der MIT-Lizenz",
         "SPDX-License-Identifier: MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
     ],
@@ -124,6 +130,16 @@ class LicenseModel:
 _WORD = r"©|[^\W_]+(?:[.-][^\W_]+)*"
 
 
+#: A line break inside a sentence, with the comment mark that may open the next line.
+_WRAP = r"""\n(?<=[\p{L}\p{N},)"'-][ \t\r]{0,2}\n)[ \t]*(?:(?:#+|//+|\*+|--+|;+|>+)[ \t]+)?(?=[\p{Ll}\p{N}("'])"""
+
+
+def _mentions(text: F.Column, words: list[str]) -> F.Column:
+    """Whether a text holds one of the words, also inside others: a cheap test before it is cut up."""
+    shortest = [word for word in words if not any(other != word and other in word for other in words)]
+    return F.exists(F.array(F.lower(text)), lambda lower: reduce(or_, [lower.contains(word) for word in shortest]))
+
+
 def _words(text: F.Column) -> F.Column:
     return F.regexp_extract_all(F.lower(text), F.lit("(?U)" + _WORD), F.lit(0))
 
@@ -168,12 +184,15 @@ def scan_licenses(docs: DataFrame, model: LicenseModel, templates: dict[str, lis
     """One row per notice of a licence or of rights: paragraph number, family, probability, likeness and text.
 
     For the family ``unknown`` the probability is that of being a notice at all,
-    and the likeness is 0.  Paragraphs are lines, counted from 0.  Null and empty texts have none;
-    repeated rows are reported once each.
+    and the likeness is 0.  Paragraphs are counted from 0; a line that goes on in the
+    next one is joined with it by a blank.  Null and empty texts have none; repeated
+    rows are reported once each.
     """
-    lines = docs.select(F.col(id_col), F.posexplode(F.split(F.col(text_col), "\n")).alias("paragraph", "notice"))
-    telling = F.array(*map(F.lit, sorted({*telling_words(templates), *NOTICE_WORDS})))
-    lines = lines.withColumn("words", _words(F.col("notice"))).where(F.arrays_overlap("words", telling))
+    telling = sorted({*telling_words(templates), *NOTICE_WORDS})
+    paragraphs = F.split(F.regexp_replace(F.col(text_col), F.lit(_WRAP), F.lit(" ")), "\n")
+    lines = docs.where(_mentions(F.col(text_col), telling)).select(F.col(id_col), F.posexplode(paragraphs).alias("paragraph", "notice"))
+    lines = lines.where(_mentions(F.col("notice"), telling)).withColumn("words", _words(F.col("notice")))
+    lines = lines.where(F.arrays_overlap("words", F.array(*map(F.lit, telling))))
     scored = model.steps.transform(_features(lines))
     families = F.array(*map(F.lit, model.families))
     chances = vector_to_array("probability")
