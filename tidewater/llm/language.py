@@ -92,9 +92,13 @@ def train_languages(
     """
     known = docs.select(F.col(lang_col).alias("lang"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     known = known.where("lang is not null and text is not null")
+    spark = docs.sparkSession
+    folder = run_folder(spark, "languages")
+    # Written first, so that Spark knows how small the table is before it moves any text.
+    known.groupBy("lang").agg(F.count("*").alias("rows")).write.parquet(f"{folder}/sizes")
+    sizes = spark.read.parquet(f"{folder}/sizes")
     # Rows with the lowest hashes are taken.  A share that holds about twice as many is
     # cut out before the shuffle, which so stays small however large the corpus.
-    sizes = known.groupBy("lang").agg(F.count("*").alias("rows"))
     low = known.withColumn("hash", F.xxhash64("id", "text")).join(sizes, "lang").where(
         (F.col("hash") / 2.0**64 + 0.5) * F.col("rows") <= 2 * training_rows
     )
@@ -113,8 +117,6 @@ def train_languages(
             held += (_stacked(batch.column(0)) > 0).sum(axis=0)
         yield pa.RecordBatch.from_arrays([pa.array([rows], pa.int64()), pa.array([held.tobytes()], pa.binary())], ["rows", "held"])
 
-    spark = docs.sparkSession
-    folder = run_folder(spark, "languages")
     sample.select("lang", "n", "text").mapInArrow(count, "lang string, n int, counts binary").write.parquet(f"{folder}/sample")
     sample = spark.read.parquet(f"{folder}/sample")
     parts = sample.select("counts").mapInArrow(documents_with, "rows long, held binary").collect()
