@@ -16,7 +16,7 @@ from tidewater.streaming.documents import (
     stream_index_sink,
 )
 from tidewater.streaming.quotes import FolderReceiver, decoded_bodies, json_push
-from tidewater.streaming.relay import line_stream_relay, read_batch_counts, stream_word_count
+from tidewater.streaming.relay import line_stream_relay, read_batch_counts, read_relayed, stream_word_count
 from tidewater.streaming.topics import latest_snapshot, stream_dish_stats
 
 
@@ -42,6 +42,20 @@ def test_relay_resumes_without_loss_or_repeats(spark, scratch):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_relays_side_by_side_share_the_lines(spark, scratch):
+    landing, sink, cp = (os.path.join(scratch, d) for d in ("landing", "sink", "cp"))
+    schema, seen = _lines(spark, 0, 1).schema, 0
+    for start, count in [(0, 6500), (6500, 10)]:
+        _lines(spark, start, count).coalesce(1).write.mode("append").parquet(landing)
+        _, *relays = line_stream_relay(spark, landing, schema, sink, cp, lanes=3)
+        sizes = [[p["numInputRows"] for p in q.recentProgress if p["numInputRows"]] for q in relays]
+        assert max(map(max, filter(None, sizes))) <= 1000 and sum(map(sum, sizes)) == count
+        if not seen:
+            assert sorted(map(len, sizes)) == [2, 2, 3]
+        seen += count
+        assert sorted(r["line_id"] for r in read_relayed(spark, schema, sink, 3).collect()) == list(range(seen))
+
+
 def test_word_count_batches_continue_after_restart(spark, scratch):
     landing, sink, cp = (os.path.join(scratch, d) for d in ("landing", "counts", "cp"))
     schema = "value string"
