@@ -90,6 +90,19 @@ def test_orders_are_told_once_over_stops(spark, scratch):
     assert [r["corrupt"] for r in spark.read.parquet(f"{scratch}/bad").collect()] == ["no json"]
 
 
+def test_watch_remembers_the_last_minutes_only(spark, scratch):
+    landing = Landing(spark, scratch, ENVELOPE)
+    for n in range(4):
+        sent = [_message(topic, 10 * n + i, 10 * n + i, {"order": 10 * n + i}) for i in range(10) for topic in ("orders", "payments")]
+        landing.add([*sent, _message("orders", 100 + n, 10 * n - 8, {"order": 1})] if n else sent)
+    watch_payments(landing.stream(), f"{scratch}/orders", f"{scratch}/bad", f"{scratch}/checkpoint")
+    known = spark.read.parquet(f"{scratch}/checkpoint/recent").where("topic <> 'clock'").groupBy("batch_id").count().collect()
+    assert [r["count"] for r in known] == [14] * 4, "seven minutes of orders and payments"
+    found = spark.read.parquet(f"{scratch}/orders").collect()
+    assert sorted(r["offset"] for r in found) == list(range(33)), "messages that come too late take no part"
+    assert all(r["paid_at"] == r["ordered_at"] for r in found)
+
+
 def test_ledger_remembers_the_last_minutes_only(spark, scratch):
     landing = Landing(spark, scratch, ENVELOPE)
     for n in range(12):
