@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from tidewater.llm import perfect_hash
 from tidewater.llm.packing import pack_documents, piece_lengths, write_buckets
 from tidewater.llm.token_store import _index, find_documents, open_index, read_digests, write_store
-from tidewater.llm.tokens import encoder, tokenizer_path
+from tidewater.llm.tokens import PieceEncoder, encoder, tokenizer_path
 from tidewater.session import run_folder
 
 FILES = ("word_bpe_49k.json", "byte_bpe_50k.json")
@@ -38,6 +38,16 @@ def test_pieces_give_the_ids_of_the_whole_text(texts):
         assert [np.frombuffer(ids, "<u4").tolist() for ids in got] == [ids_of(name, text) for text in texts]
 
 
+def test_new_words_reach_the_tokenizer_many_to_a_string(monkeypatch):
+    # A made-up text of 2,000 different words.
+    text, sent = " ".join(f"w{n}x" for n in range(2000)), []
+    found = PieceEncoder(tokenizer_path("byte_bpe_50k.json"))
+    plain = found._ids
+    monkeypatch.setattr(found, "_ids", lambda texts: sent.extend(texts) or plain(texts))
+    assert np.frombuffer(found.encode([text])[0], "<u4").tolist() == ids_of("byte_bpe_50k.json", text)
+    assert len(sent) < 10
+
+
 def test_marks_after_letters_that_normalise_to_a_combining_mark():
     # Made-up texts: a Turkish and a Hindi word, each before a mark.
     texts = ["x TAKS\u0130. y", "x TAKS\u0130, y", "x \u092a\u095c, y", "x \u092a\u095c. y"]

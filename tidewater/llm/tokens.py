@@ -49,12 +49,33 @@ class PieceEncoder:
         self.size = self._tokenizer.get_vocab_size(with_added_tokens=True)
         self._known: dict[str, bytes] = {}
         self._chars = 0
+        # In byte-level vocabularies this letter stands for a blank.
+        self._starts = np.zeros(self.size, bool)
+        self._starts[[number for token, number in self._tokenizer.get_vocab().items() if token.startswith("\u0120")]] = True
         self._marks = dict(zip(".,", self._ids([".", ","]), strict=True))
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(one.ids, "<u4").tobytes() for one in encoded]
 
+    def _ids_after_blank(self, pieces: list[str]) -> list[bytes]:
+        """The ids of each piece with a blank before it.
+
+        Many pieces go to the tokenizer as one string where the blanks tell them apart.
+        """
+        if not self._starts.any():
+            return self._ids([" " + piece for piece in pieces])
+        found = []
+        for start in range(0, len(pieces), JOINED_WORDS * 100):
+            part = pieces[start : start + JOINED_WORDS * 100]
+            ids = b"".join(self._ids([" " + " ".join(part[n : n + JOINED_WORDS]) for n in range(0, len(part), JOINED_WORDS)]))
+            places = (np.nonzero(self._starts[np.frombuffer(ids, "<u4")])[0] * ID_BYTES).tolist()
+            if len(places) == len(part):
+                found += [ids[a:b] for a, b in zip(places, [*places[1:], len(ids)], strict=True)]
+            else:
+                found += self._ids([" " + piece for piece in part])
+        return found
+
     def _keep(self, pieces: list[str], ids: list[bytes]) -> None:
         self._known.update(zip(pieces, ids, strict=True))
         self._chars += sum(map(len, pieces))
@@ -72,7 +93,7 @@ class PieceEncoder:
         """
         marked = {piece for piece in new if piece[-1] in self._marks and piece[:-1].isalpha() and piece[-2].isascii()}
         whole = list((new - marked).union(piece[:-1] for piece in marked).difference(self._known))
-        self._keep(whole, self._ids([" " + piece for piece in whole]))
+        self._keep(whole, self._ids_after_blank(whole))
         self._keep(list(marked), [self._known[piece[:-1]] + self._marks[piece[-1]] for piece in marked])
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
