@@ -16,7 +16,7 @@ from tidewater.streaming.documents import (
     stream_index_sink,
 )
 from tidewater.streaming.quotes import FolderReceiver, decoded_bodies, json_push
-from tidewater.streaming.relay import line_stream_relay, read_batch_counts, read_relayed, stream_word_count
+from tidewater.streaming.relay import count_batch_words, line_stream_relay, read_batch_counts, read_relayed, stream_word_count
 from tidewater.streaming.topics import latest_snapshot, stream_dish_stats
 
 
@@ -68,6 +68,16 @@ def test_word_count_batches_continue_after_restart(spark, scratch):
     assert got == [(0, "", 1), (0, "a", 1), (0, "b", 1), (1, "a", 1), (1, "a,", 1)]
 
 
+def test_words_of_a_small_batch_are_counted_without_a_shuffle(spark, scratch):
+    spark.createDataFrame([("a b",), ("a",)], "value string").coalesce(1).write.parquet(f"{scratch}/one")
+    spark.createDataFrame([("a",)], "value string").coalesce(1).write.parquet(f"{scratch}/two")
+    one = spark.read.parquet(f"{scratch}/one")
+    for batch, shuffled, count in [(one, False, 2), (one.unionAll(spark.read.parquet(f"{scratch}/two")), True, 3)]:
+        counts = count_batch_words(batch, "value", 7)
+        assert ("Exchange" in counts._jdf.queryExecution().executedPlan().toString()) == shuffled
+        assert sorted(map(tuple, counts.collect())) == [(7, "a", count), (7, "b", 1)]
+
+
 def test_csv_documents_ids_per_batch(spark, scratch):
     landing, sink, cp = (os.path.join(scratch, d) for d in ("landing", "docs", "cp"))
     columns = [["reading_id", "age"], ["age", "reading_id"]]
