@@ -190,6 +190,14 @@ def test_sketches_find_the_near_copies_of_all_pairs(spark, monkeypatch, width, p
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in rows)
 
 
+def test_sketches_of_a_family_are_compared_once(spark, monkeypatch):
+    met = [(band, n, 8, 0) for band in range(40) for n in range(20) if n in (0, band % 20) or (band + n) % 3]
+    members = spark.createDataFrame(met, "band long, id long, times int, least long")
+    assert sorted(r["id"] for r in hyperminhash.meetings(members).collect()) == list(range(20))
+    monkeypatch.setattr(hyperminhash, "MEETING", 19)
+    assert {(r["meeting"], r["id"]) for r in hyperminhash.meetings(members).collect()} == {row[:2] for row in met}
+
+
 def test_sketches_of_odd_rows(odd_docs, no_docs):
     rows = hyperminhash.sketched_groups(odd_docs).collect()
     got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows}

@@ -23,7 +23,7 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.clusters import linked_members, with_components
@@ -40,7 +40,7 @@ BAND = 6
 HASHES = 1024
 #: Standard deviations by which an estimate may fall short of the wanted similarity.
 SLACK = 5.0
-#: Documents that meet in one band and are compared by their sketches; more are taken for one family at once.
+#: Documents that meet and are compared by their sketches; if more meet in one band, they are taken for one family at once.
 MEETING = 2048
 
 _EMPTY = np.uint16(0xFFFF)
@@ -128,7 +128,7 @@ def sign(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
 
 def bands(sketched: DataFrame) -> DataFrame:
-    """``band``, a hash of a band's place, repeats and registers, for each band of ``id, times, registers``."""
+    """``band``, a hash of a band's place, repeats and registers, with ``id`` and ``times`` for each band of ``id, times, registers``."""
     count = BUCKETS // BAND
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,10 +139,22 @@ def bands(sketched: DataFrame) -> DataFrame:
             keys = np.arange(count, dtype=np.uint64)[None, :] + (batch.column(1).to_numpy().astype(np.uint64) << np.uint64(16))[:, None]
             for n in range(BAND):
                 keys = mix(keys * _STEP + found[:, n : count * BAND : BAND])
-            ids = np.repeat(batch.column(0).to_numpy(), count)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)), pa.array(ids)], ["band", "id"])
+            ids, times = (pa.array(np.repeat(batch.column(n).to_numpy(), count)) for n in (0, 1))
+            yield pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)), ids, times], ["band", "id", "times"])
 
-    return sketched.mapInArrow(work, "band long, id long")
+    return sketched.mapInArrow(work, "band long, id long, times int")
+
+
+def meetings(members: DataFrame) -> DataFrame:
+    """``meeting``, ``id`` and ``times`` of the sketches to compare, from ``band, id, times, least``.
+
+    A family of copies meets in most of its bands, each time without some of its
+    documents.  Bands with the same ``least`` document are put together, so that each
+    sketch is compared once with all it met there, unless more than ``MEETING`` would meet.
+    """
+    met = members.select("least", "times", "id").distinct().groupBy("least", "times").agg(F.count("*").alias("together"))
+    place = F.when(F.col("together") <= MEETING, F.xxhash64("least", "times")).otherwise(F.col("band"))
+    return members.join(met, ["least", "times"]).select(place.alias("meeting"), "id", "times").distinct()
 
 
 def candidate_links(sketched: DataFrame, percent: int, folder: str) -> DataFrame:
@@ -152,13 +164,14 @@ def candidate_links(sketched: DataFrame, percent: int, folder: str) -> DataFrame
     than ``MEETING`` do, they are linked untested: the exact comparison sorts them out.
     """
     spark = sketched.sparkSession
-    bands(sketched.select("id", "times", "registers")).write.parquet(f"{folder}/bands")
-    dealt = spark.read.parquet(f"{folder}/bands")
-    met = dealt.groupBy("band").agg(
-        F.count("*").alias("n"), F.min("id").alias("least"), F.bit_xor(F.xxhash64("id")).alias("who")
-    ).where("n > 1")
-    met.groupBy("n", "least", "who").agg(F.min("band").alias("band")).write.parquet(f"{folder}/met")
-    members = dealt.join(spark.read.parquet(f"{folder}/met").select("band", "n", "least"), "band")
+    band = Window.partitionBy("band")
+    bands(sketched.select("id", "times", "registers")).select(
+        "*", F.count("*").over(band).alias("n"), F.min("id").over(band).alias("least"), F.bit_xor(F.xxhash64("id")).over(band).alias("who")
+    ).where("n > 1").write.parquet(f"{folder}/met")
+    met = spark.read.parquet(f"{folder}/met")
+    once = met.groupBy("n", "least", "who").agg(F.min("band").alias("band")).select("band")
+    met.join(once, "band").write.parquet(f"{folder}/meeting")
+    members = spark.read.parquet(f"{folder}/meeting")
     crowd = members.where(F.col("n") > MEETING).select(F.col("least").alias("a"), F.col("id").alias("b")).distinct()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,10 +183,8 @@ def candidate_links(sketched: DataFrame, percent: int, folder: str) -> DataFrame
             kept = first != ids
             yield pa.RecordBatch.from_arrays([pa.array(first[kept]), pa.array(ids[kept])], ["a", "b"])
 
-    # A band belongs to one number of repeats, but its hash does not tell which.
-    few = members.where(F.col("n") <= MEETING).select("band", "id").join(sketched, "id")
-    few = few.select(F.xxhash64("band", "times").alias("band"), "id", "size", "registers")
-    tested = few.repartition("band").sortWithinPartitions("band", "id").mapInArrow(compare, "a long, b long")
+    few = meetings(members.where(F.col("n") <= MEETING)).join(sketched, ["id", "times"]).select("meeting", "id", "size", "registers")
+    tested = few.repartition("meeting").sortWithinPartitions("meeting", "id").mapInArrow(compare, "a long, b long")
     return tested.unionByName(crowd.where("a <> b"))
 
 
