@@ -11,6 +11,7 @@ import pytest
 from tidewater.llm import clusters, exact_dedup, hyperminhash, near_duplicates
 from tidewater.llm.components import connected_components
 from tidewater.llm.decontaminate import Searcher, contaminated, drop_contaminated, normalize
+from tidewater.llm.prefilter import likely_matches
 
 
 def grouped(links, ids):
@@ -206,6 +207,26 @@ def test_sketches_of_odd_rows(odd_docs, no_docs):
     assert hyperminhash.sketched_groups(no_docs).count() == 0
 
 
+def test_filter_keeps_every_wanted_row_and_few_others(spark):
+    rows = spark.range(200_000).selectExpr("if(id = 9, null, id) AS id", "'text' AS text")
+    rows = rows.unionByName(rows.where("id % 1000 = 0"))
+    wanted = spark.range(0, 200_000, 50).union(spark.range(0, 200_000, 100))
+    kept = likely_matches(rows, wanted, "id")
+    assert kept.columns == rows.columns
+    assert kept.where("id % 50 = 0").count() == 4000 + 200
+    assert kept.where("id % 50 <> 0 or id is null").count() < 400
+    assert likely_matches(rows, wanted.limit(0), "id").count() == 0
+
+
+def test_only_sketches_and_texts_that_may_match_are_joined(spark, scratch):
+    docs = spark.range(3).selectExpr("id", "'a b c d e f g h i' AS text")
+    sketched = hyperminhash.sign(docs, 4, 80).selectExpr("id", "size", "inline(sketches)")
+    placed = spark.range(2).selectExpr("id", "0L AS cluster", "0L AS own", "1L AS reach")
+    for links in (hyperminhash.candidate_links(sketched, 80, scratch), clusters._links(docs, placed, 4, 80)):
+        assert "getbit" in links._jdf.queryExecution().executedPlan().toString()
+        assert {(r["a"], r["b"]) for r in links.collect()} >= {(0, 1)}
+
+
 def test_estimates_are_near_the_similarity_of_sets():
     rng = np.random.default_rng(3)
     for size, common in ((10, 8), (100, 90), (900, 700), (1100, 1000), (20_000, 15_000)):

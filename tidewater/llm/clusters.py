@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.components import connected_components
+from tidewater.llm.prefilter import likely_matches
 from tidewater.llm.shingles import shingle_set
 
 #: Documents and shingles in a block; two blocks are compared at once.  A longer document is a block of its own.
@@ -118,7 +119,8 @@ def _links(docs: DataFrame, placed: DataFrame, width: int, percent: int) -> Data
             pairs = [(block[f]["id"], row["id"]) for f, row in zip(first, block, strict=True) if block[f] is not row]
             yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in pairs], pa.int64()) for i in (0, 1)], ["a", "b"])
 
-    chosen = docs.join(placed, "id").select("id", "cluster", F.col("own").cast("long"), F.col("reach").cast("long"), "text")
+    chosen = likely_matches(docs, placed, "id").join(placed, "id")
+    chosen = chosen.select("id", "cluster", F.col("own").cast("long"), F.col("reach").cast("long"), "text")
     found = chosen.mapInArrow(sets, "id long, cluster long, own long, reach long, shingles binary")
     routed = found.withColumn("other", F.explode(F.expr("sequence(0L, reach - 1)")))
     routed = routed.select("cluster", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "id", "shingles")

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.clusters import linked_members, with_components
 from tidewater.llm.components import connected_components
+from tidewater.llm.prefilter import likely_matches
 from tidewater.llm.shingles import mix, shingle_set
 from tidewater.session import run_folder
 from tidewater.sources.tables import read_table
@@ -183,7 +184,9 @@ def candidate_links(sketched: DataFrame, percent: int, folder: str) -> DataFrame
             kept = first != ids
             yield pa.RecordBatch.from_arrays([pa.array(first[kept]), pa.array(ids[kept])], ["a", "b"])
 
-    few = meetings(members.where(F.col("n") <= MEETING)).join(sketched, ["id", "times"]).select("meeting", "id", "size", "registers")
+    tried = members.where(F.col("n") <= MEETING)
+    # Most documents meet no other: their sketches stay where they are.
+    few = meetings(tried).join(likely_matches(sketched, tried, "id"), ["id", "times"]).select("meeting", "id", "size", "registers")
     tested = few.repartition("meeting").sortWithinPartitions("meeting", "id").mapInArrow(compare, "a long, b long")
     return tested.unionByName(crowd.where("a <> b"))
 
