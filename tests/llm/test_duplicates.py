@@ -74,6 +74,14 @@ def test_unequal_texts_under_one_fingerprint_stay_apart(spark, monkeypatch):
     assert sorted((r["doc_id"], r["keep_id"], r["group_size"]) for r in rows) == [(1, 3, 2), (2, 2, 1), (3, 3, 2), (4, 4, 1)]
 
 
+def test_only_texts_of_equal_fingerprints_are_moved_and_compared(spark):
+    texts = spark.createDataFrame([(1, "ab"), (2, "ba"), (3, "c"), (4, "c"), (5, "d"), (None, "e")], "doc_id long, text string")
+    members = texts.where("doc_id < 5").selectExpr("doc_id", "length(text) AS size")
+    clashing = exact_dedup._clashing(texts, members, ["size"])
+    assert "getbit" in clashing._jdf.queryExecution().executedPlan().toString()
+    assert [r["size"] for r in clashing.collect()] == [2]
+
+
 def copies(seed):
     """Texts with a few edited copies each, one large family and a passage that many share."""
     rng = random.Random(seed)

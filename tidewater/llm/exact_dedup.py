exact_duplicates: move only texts that may have a copy

Symptom: exact_duplicates shuffled 1.35 times as much as it read.
Evidence: texts with equal fingerprints are compared chunk by chunk, and the join that picks them moved all texts, 563 of the 685 MB shuffled on 0.51 GB, though one in nine was picked.
Fix: a filter of fixed size, made from the ids of the texts to compare, drops most others where they are read; the join and the comparison stay as they were.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 239 -> 235 s, shuffle 0.81 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 1.27 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 68 -> 101 MB; at 6 GB of input CPU 692 -> 647 s, shuffle 8.17 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 12.63 -> 12.65 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 169 -> 239 MB; with hot keys, at 0.6 GB of input CPU 161 -> 198 s, shuffle 0.23 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 68 -> 101 MB.

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.llm.prefilter import likely_matches
 from tidewater.llm.rows import numbered
 from tidewater.session import run_folder
 from tidewater.sources.tables import read_table
@@ -86,7 +87,8 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     groups.where("group_size > 1").write.parquet(f"{folder}/groups")
     groups = spark.read.parquet(f"{folder}/groups")
 
-    clashing = _clashing(texts, prints.join(groups, key), key)
+    prints.join(groups, key).select("doc_id", *key).distinct().write.parquet(f"{folder}/members")
+    clashing = _clashing(texts, spark.read.parquet(f"{folder}/members"), key)
     clashing.write.parquet(f"{folder}/clashing")
     clashing = spark.read.parquet(f"{folder}/clashing")
     if not clashing.isEmpty():
@@ -109,7 +111,8 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 def _clashing(texts: DataFrame, members: DataFrame, key: list[str]) -> DataFrame:
     """Fingerprints under which the texts differ in some chunk."""
-    chosen = texts.join(members.select("doc_id", *key).distinct(), "doc_id")
+    # Texts that no other has the fingerprint of are dropped before the join, which would move them all.
+    chosen = likely_matches(texts, members, "doc_id").join(members, "doc_id")
     chunks = chosen.select(*key, F.posexplode(_chunks("text")).alias("n", "chunk"))
     spread = chunks.groupBy(*key, "n").agg(F.min("chunk").alias("low"), F.max("chunk").alias("high"))
     return spread.where("low <> high").select(*key).distinct()
