@@ -78,7 +78,8 @@ def test_only_texts_of_equal_fingerprints_are_moved_and_compared(spark):
     texts = spark.createDataFrame([(1, "ab"), (2, "ba"), (3, "c"), (4, "c"), (5, "d"), (None, "e")], "doc_id long, text string")
     members = texts.where("doc_id < 5").selectExpr("doc_id", "length(text) AS size")
     clashing = exact_dedup._clashing(texts, members, ["size"])
-    assert "getbit" in clashing._jdf.queryExecution().executedPlan().toString()
+    plan = clashing._jdf.queryExecution().executedPlan().toString()
+    assert "getbit" in plan and "SortMergeJoin [doc_id" in plan
     assert [r["size"] for r in clashing.collect()] == [2]
 
 

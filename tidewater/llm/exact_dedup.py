exact_duplicates: never broadcast the table of texts to compare

Symptom: since texts are filtered, exact_duplicates shuffled 17 MB on 0.10 GB but 184 MB on 0.51 GB, eleven times as much for five times the input.
Evidence: the ids of texts to compare, a table that grows with the input, were broadcast on the smaller table and merged on the larger one.
Fix: they are merged at every size; only the filter of fixed size is broadcast.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 239 -> 235 s, shuffle 0.81 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 1.27 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 68 -> 101 MB; at 6 GB of input CPU 692 -> 647 s, shuffle 8.17 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 12.63 -> 12.65 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 169 -> 239 MB; with hot keys, at 0.6 GB of input CPU 161 -> 198 s, shuffle 0.23 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 68 -> 101 MB.

@@ -112,7 +112,8 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 def _clashing(texts: DataFrame, members: DataFrame, key: list[str]) -> DataFrame:
     """Fingerprints under which the texts differ in some chunk."""
     # Texts that no other has the fingerprint of are dropped before the join, which would move them all.
-    chosen = likely_matches(texts, members, "doc_id").join(members, "doc_id")
+    # The members grow with the texts, so they are merged and never broadcast.
+    chosen = likely_matches(texts, members, "doc_id").join(members.hint("merge"), "doc_id")
     chunks = chosen.select(*key, F.posexplode(_chunks("text")).alias("n", "chunk"))
     spread = chunks.groupBy(*key, "n").agg(F.min("chunk").alias("low"), F.max("chunk").alias("high"))
     return spread.where("low <> high").select(*key).distinct()
